@@ -96,7 +96,7 @@ SELECT CAST(w AS INTEGER) AS width_seconds, ticker,
        CAST(sum(volume) AS BIGINT) AS total_volume,
        to_timestamp(floor(epoch_us(arrival_time) / (w * 1000000)) * w) AS window_start,
        to_timestamp(floor(epoch_us(arrival_time) / (w * 1000000)) * w + w) AS window_end
-FROM tick_history, (VALUES (1), (5), (60), (3600)) AS widths(w)
+FROM tick_history, (VALUES (1::BIGINT), (5::BIGINT), (60::BIGINT), (3600::BIGINT)) AS widths(w)
 GROUP BY w, ticker, floor(epoch_us(arrival_time) / (w * 1000000))
 """
 

@@ -1,0 +1,59 @@
+"""Micro-batch sinks with replay protection.
+
+``foreachBatch`` may run a batch again after a failure. Each sink records
+the ids of the batches it finished in a small commit folder beside its
+table and skips a batch it already finished. A crash between the write and
+the commit record can still repeat a batch, so sinks are at-least-once;
+window rows are keyed by (ticker, window_start), which the metrics dedup
+job uses to remove such repeats.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _done(spark: SparkSession, commits: str, batch_id: int) -> bool:
+    try:
+        spark.read.parquet(f"{commits}/batch={batch_id}").limit(1).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
+def _mark(spark: SparkSession, commits: str, batch_id: int) -> None:
+    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(f"{commits}/batch={batch_id}")
+
+
+def once_per_batch(commits: str, write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Wrap ``write`` so a replayed micro-batch that already finished is skipped."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if _done(spark, commits, batch_id):
+            return
+        write(batch, batch_id)
+        _mark(spark, commits, batch_id)
+
+    return run
+
+
+def fan_out(*writers: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Send one micro-batch to several sinks, computing it once.
+
+    The batch is persisted so every sink reads the same rows without
+    recomputing the stateful plan.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for w in writers:
+                w(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
