@@ -28,7 +28,7 @@ def _metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def busiest(df: DataFrame) -> str:
     """The ticker with the most rows (ties: smallest in code-point order); one value to the driver."""
-    row = df.groupBy("ticker").count().orderBy(F.desc("count"), F.asc("ticker")).select("ticker").first()
+    row = df.where(F.col("ticker").isNotNull()).groupBy("ticker").count().orderBy(F.desc("count"), F.asc("ticker")).select("ticker").first()
     if row is None:
         raise ValueError("the table has no rows")
     return row[0]

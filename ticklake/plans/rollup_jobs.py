@@ -22,14 +22,15 @@ from ticklake.operators.rollup import ROLLUP_COLUMNS, refresh_range, refreshed_r
 from ticklake.plans.table_jobs import replace_days
 from ticklake.schemas import ROLLUP
 
-ROLLUP_ORDER = [F.col("day"), F.col("ticker"), F.col("bucket")]
+def rollup_order() -> list:
+    return [F.col("day"), F.col("ticker"), F.col("bucket")]
 ROLLUP_TABLE = StructType(ROLLUP.fields + [StructField("day", DateType())])
 
 
 def write_rollup(rollup: DataFrame, table: str) -> None:
     """Create the rollup table from rows (overwriting whatever was there)."""
     rows = rollup.select(*ROLLUP_COLUMNS).withColumn("day", utc_date(F.col("bucket")))
-    rows.repartitionByRange(*ROLLUP_ORDER).sortWithinPartitions(*ROLLUP_ORDER).write.mode(
+    rows.repartitionByRange(*rollup_order()).sortWithinPartitions(*rollup_order()).write.mode(
         "overwrite"
     ).partitionBy("day").parquet(table)
 
@@ -64,7 +65,7 @@ def refresh_rollup(
     current = read_rollup(spark, table).where(F.col("day").isin(days))
     window_metrics = metrics.where((F.col("time") >= F.lit(lo)) & (F.col("time") < F.lit(hi)))
     new_rows = refreshed_rollup(window_metrics, current, lo, hi).withColumn("day", utc_date(F.col("bucket")))
-    replace_days(spark, new_rows, table, staging_root, ROLLUP_ORDER)
+    replace_days(spark, new_rows, table, staging_root, rollup_order())
     return lo, hi
 
 

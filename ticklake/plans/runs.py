@@ -20,7 +20,9 @@ from ticklake.operators.producer import encode_ticks, synthetic_ticks
 from ticklake.plans import partials_jobs as PJ
 from ticklake.plans import rollup_jobs as RJ
 from ticklake.plans import table_jobs as TJ
-from ticklake.plans.metric_reports import busiest
+from ticklake.plans.metric_reports import _COMPLETE as COMPLETE_SQL
+from ticklake.plans.metric_reports import METRICS_DEDUP_SQL, busiest
+from ticklake.plans.tick_reports import replay_sql
 from ticklake.schemas import METRIC_COLUMNS
 from ticklake.session import run_folder
 from ticklake.sources import topic as TOPIC
@@ -46,6 +48,11 @@ def _stored_metrics(spark: SparkSession, folder: str, run: str) -> str:
     return table
 
 
+METRICS_STORE_SQL = f"""
+SELECT *, CAST(timezone('UTC', time) AS DATE) AS day FROM vwap_metrics WHERE {COMPLETE_SQL}
+"""
+
+
 def metrics_compaction_run(spark: SparkSession, folder: str) -> DataFrame:
     """Store the metrics, then rewrite every day deduplicated and ordered for reads."""
     run = run_folder(spark, "metrics_compaction")
@@ -54,6 +61,11 @@ def metrics_compaction_run(spark: SparkSession, folder: str) -> DataFrame:
     return TJ.read_metrics_table(spark, table)
 
 
+METRICS_COMPACTION_SQL = f"""
+SELECT *, CAST(timezone('UTC', time) AS DATE) AS day FROM ({METRICS_DEDUP_SQL})
+"""
+
+
 TICKER_SERIES_RANGE = (_ts(2026, 3, 2, 20), _ts(2026, 3, 2, 21))
 
 
@@ -65,6 +77,15 @@ def ticker_series_run(spark: SparkSession, folder: str) -> DataFrame:
     return M.ticker_series(table, ticker, *TICKER_SERIES_RANGE)
 
 
+TICKER_SERIES_SQL = f"""
+WITH t AS (SELECT ticker FROM vwap_metrics WHERE ticker IS NOT NULL GROUP BY ticker ORDER BY count(*) DESC, ticker LIMIT 1)
+SELECT time, ticker, vwap, total_volume, window_start, window_end FROM vwap_metrics
+WHERE {COMPLETE_SQL} AND ticker = (SELECT ticker FROM t)
+  AND time >= TIMESTAMPTZ '2026-03-02 20:00:00+00' AND time < TIMESTAMPTZ '2026-03-02 21:00:00+00'
+ORDER BY time DESC
+"""
+
+
 BACKFILL_RANGE = (_ts(2026, 3, 2, 20), _ts(2026, 3, 2, 22))
 
 
@@ -86,12 +107,42 @@ def metrics_backfill_merge_run(spark: SparkSession, folder: str) -> DataFrame:
     return TJ.read_metrics_table(spark, table).select(*METRIC_COLUMNS)
 
 
+METRICS_BACKFILL_MERGE_SQL = f"""
+WITH stored AS (SELECT * FROM vwap_metrics WHERE {COMPLETE_SQL}),
+r AS ({replay_sql("arrival_time >= TIMESTAMPTZ '2026-03-02 20:00:00+00' AND arrival_time < TIMESTAMPTZ '2026-03-02 22:00:00+00'")})
+SELECT * FROM stored s
+WHERE NOT (s.window_start < s.window_end
+           AND EXISTS (SELECT 1 FROM r WHERE r.ticker = s.ticker AND r.window_start = s.window_start))
+UNION ALL
+SELECT * FROM r
+"""
+
+
 def metric_rows_emit_report(spark: SparkSession, folder: str) -> DataFrame:
     """5-second results shaped as the older live job stored them (bounds = stamp time)."""
     results = V.tumbling_vwap(read_table(spark, folder, "tick_history"), "arrival_time", 5)
     return M.metric_rows(results, F.col("window_end"), bounds="emit")
 
 
+METRIC_ROWS_EMIT_SQL = f"""
+SELECT time, ticker, vwap, total_volume, time AS window_start, time AS window_end FROM ({replay_sql("TRUE")})
+"""
+
+
+def refresh_sql(lo: str, hi: str) -> str:
+    """The stored rollup with buckets in [lo, hi) recomputed from the metric rows inserted then."""
+    return f"""
+SELECT bucket, ticker, avg_vwap, total_volume FROM rollup_minutes
+WHERE NOT (bucket >= TIMESTAMPTZ '{lo}' AND bucket < TIMESTAMPTZ '{hi}')
+UNION ALL
+SELECT to_timestamp(floor(epoch_us(time) / 60000000) * 60) AS bucket, ticker, avg(vwap) AS avg_vwap,
+       CAST(sum(total_volume) AS BIGINT) AS total_volume
+FROM vwap_metrics
+WHERE {COMPLETE_SQL} AND time >= TIMESTAMPTZ '{lo}' AND time < TIMESTAMPTZ '{hi}'
+GROUP BY 1, 2
+"""
+
+
 def _rollup_run(spark: SparkSession, folder: str, job: str) -> tuple[str, str, DataFrame]:
     run = run_folder(spark, job)
     table = f"{run}/rollup"
@@ -111,6 +162,9 @@ def rollup_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
     return _rollup_result(spark, table)
 
 
+ROLLUP_REFRESH_SQL = refresh_sql("2026-03-02 23:30:00+00", "2026-03-03 00:29:00+00")
+
+
 def rollup_backfill_run(spark: SparkSession, folder: str) -> DataFrame:
     """A refresh with a 24-hour start offset, rebuilding a whole session's buckets."""
     run, table, metrics = _rollup_run(spark, folder, "rollup_backfill")
@@ -120,6 +174,8 @@ def rollup_backfill_run(spark: SparkSession, folder: str) -> DataFrame:
     return _rollup_result(spark, table)
 
 
+ROLLUP_BACKFILL_SQL = refresh_sql("2026-03-02 06:30:00+00", "2026-03-03 06:29:00+00")
+
 SEQUENCE_TIMES = (_ts(2026, 3, 2, 19), _ts(2026, 3, 3, 7))
 
 
@@ -131,6 +187,10 @@ def rollup_refresh_sequence_run(spark: SparkSession, folder: str) -> DataFrame:
     return _rollup_result(spark, table)
 
 
+# Every bucket from 18:00 through 06:58 ends up recomputed from all its metric rows.
+ROLLUP_REFRESH_SEQUENCE_SQL = refresh_sql("2026-03-02 18:00:00+00", "2026-03-03 06:59:00+00")
+
+
 def vwap_partials_from_ticks_run(spark: SparkSession, folder: str) -> DataFrame:
     """Per-minute partial sums from ticks, stored partitioned by day of window start."""
     run = run_folder(spark, "vwap_partials_from_ticks")
@@ -152,6 +212,13 @@ def partials_upsert_run(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(PJ.PARTIALS_TABLE).parquet(f"{run}/partials").drop("day")
 
 
+PARTIALS_UPSERT_SQL = """
+SELECT ticker, window_start, window_end, count(*) AS partials, sum(notional) AS notional,
+       CAST(sum(total_volume) AS BIGINT) AS total_volume,
+       CASE WHEN sum(total_volume) > 0 THEN sum(notional) / sum(total_volume) ELSE 0.0 END AS vwap
+FROM (SELECT DISTINCT * FROM vwap_partials) GROUP BY 1, 2, 3
+"""
+
 PRODUCER_TICKS = 1_000_000
 PRODUCER_EPOCH_SECOND = 1772496000
 PRODUCER_SEED = 20260303

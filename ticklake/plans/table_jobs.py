@@ -22,7 +22,9 @@ from ticklake.schemas import METRIC, METRIC_COLUMNS
 
 METRIC_TABLE = StructType(METRIC.fields + [StructField("day", DateType())])
 
-TABLE_ORDER = [F.col("day"), F.col("ticker"), F.desc("time")]
+def metrics_order() -> list:
+    """Stored order of the metrics table: day, then ticker, then newest first."""
+    return [F.col("day"), F.col("ticker"), F.desc("time")]
 
 
 def ordered_for_reads(rows: DataFrame, order=None) -> DataFrame:
@@ -33,7 +35,7 @@ def ordered_for_reads(rows: DataFrame, order=None) -> DataFrame:
     sorted run, so Parquet row-group statistics on ticker and time let
     readers skip most of a day.
     """
-    order = order or TABLE_ORDER
+    order = order or metrics_order()
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 

@@ -50,6 +50,18 @@ FROM tick_history WHERE {extra_where} GROUP BY ticker, {b}
 """
 
 
+def replay_sql(where: str) -> str:
+    """5-second results on arrival time as metric rows stamped at window end."""
+    b = _bucket("arrival_time", 5)
+    return f"""
+SELECT {b} + INTERVAL '5 seconds' AS time, ticker,
+       CASE WHEN sum(volume) > 0 THEN sum(price * volume) / sum(volume) ELSE 0.0 END AS vwap,
+       CAST(sum(volume) AS BIGINT) AS total_volume,
+       {b} AS window_start, {b} + INTERVAL '5 seconds' AS window_end
+FROM tick_history WHERE {where} GROUP BY ticker, {b}
+"""
+
+
 def hourly_vwap_report(spark: SparkSession, folder: str) -> DataFrame:
     return V.tumbling_vwap(_history(spark, folder), "arrival_time", 3600)
 

@@ -6,7 +6,8 @@ drained topic has no more rows, the last windows would stay open. Each job
 therefore unions its input with a small control stream; writing one marker
 row there with an event time far in the future moves the watermark beyond
 every open window, and the next micro-batch emits them. Marker rows carry
-null keys and are dropped after the watermark, before any aggregation.
+null keys; the jobs drop their group after the aggregation, because a filter
+placed before it would be pushed below the watermark and hide the marker.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 END_OF_STREAM = datetime(9000, 1, 1, tzinfo=timezone.utc)
@@ -32,6 +32,3 @@ def write_end_marker(spark: SparkSession, folder: str, schema: StructType, time_
     row[time_column] = END_OF_STREAM
     spark.createDataFrame([tuple(row[f.name] for f in schema.fields)], schema).write.mode("append").parquet(folder)
 
-
-def not_marker(key: str) -> F.Column:
-    return F.col(key).isNotNull()

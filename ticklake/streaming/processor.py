@@ -49,6 +49,29 @@ class JobPaths:
         return f"{self.root}/{name}"
 
 
+def keyed_window_vwap(rows: DataFrame, time: str, seconds: int) -> DataFrame:
+    """5-second-style VWAP per ticker and window, leaving out groups without a ticker.
+
+    Marker and heartbeat rows have no ticker; they must reach the watermark,
+    so they are not filtered before the aggregation (Catalyst would push such
+    a filter below the watermark). Their group is dropped by a test on an
+    aggregate, which cannot move below the aggregation.
+    """
+    window = F.window(F.col(time), f"{seconds} seconds")
+    agg = rows.groupBy("ticker", window.alias("w")).agg(*V.vwap_sums(), F.count("ticker").alias("_n"))
+    return (
+        V.with_vwap(agg)
+        .where(F.col("_n") > 0)
+        .select(
+            "ticker",
+            "vwap",
+            "total_volume",
+            F.col("w.start").alias("window_start"),
+            F.col("w.end").alias("window_end"),
+        )
+    )
+
+
 def _start(df: DataFrame, checkpoint: str, trigger: dict, **writer) -> StreamingQuery:
     w = df.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
     if "foreach_batch" in writer:
@@ -111,9 +134,8 @@ def start_tick_processor(
         ticks.unionByName(markers)
         .withWatermark("arrival_time", watermark)
         .dropDuplicates(["partition", "offset", "arrival_time"])
-        .where(closing.not_marker("ticker"))
     )
-    results = V.tumbling_vwap(deduped, "arrival_time", seconds)
+    results = keyed_window_vwap(deduped, "arrival_time", seconds)
     rows = M.metric_rows(results, F.current_timestamp())
     sink = sinks.fan_out(
         metrics_sink(paths.metrics, paths.metrics_quarantine, paths.metrics_commits),
@@ -133,8 +155,8 @@ def start_replay(
 ) -> list[StreamingQuery]:
     """Replay stored ticks with ``arrival_time`` as the clock; rows are stamped at window end."""
     markers = closing.control_stream(spark, paths.control, ticks.schema)
-    clocked = ticks.unionByName(markers).withWatermark("arrival_time", watermark).where(closing.not_marker("ticker"))
-    rows = M.metric_rows(V.tumbling_vwap(clocked, "arrival_time", seconds), F.col("window_end"))
+    clocked = ticks.unionByName(markers).withWatermark("arrival_time", watermark)
+    rows = M.metric_rows(keyed_window_vwap(clocked, "arrival_time", seconds), F.col("window_end"))
     sink = metrics_sink(paths.metrics, paths.metrics_quarantine, paths.metrics_commits)
     return [_start(rows, paths.checkpoint, trigger, foreach_batch=sink)]
 
@@ -166,19 +188,7 @@ def start_processing_time_vwap(
         .select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in ticks.schema.fields])
     )
     seen = ticks.unionByName(beats).withColumn("seen", F.current_timestamp()).withWatermark("seen", "0 seconds")
-    window = F.window("seen", f"{seconds} seconds")
-    agg = seen.groupBy("ticker", window.alias("w")).agg(*V.vwap_sums())
-    results = (
-        V.with_vwap(agg)
-        .where(closing.not_marker("ticker"))
-        .select(
-            "ticker",
-            "vwap",
-            "total_volume",
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-        )
-    )
+    results = keyed_window_vwap(seen, "seen", seconds)
     return [_start(results, paths.checkpoint, {"processingTime": every}, path=paths.results)]
 
 
@@ -188,11 +198,11 @@ def start_minute_rollup(
     """Per-minute rollup of the metrics stream; each bucket is written once it closes."""
     complete = M.complete_rows(metrics)
     markers = closing.control_stream(spark, paths.control, METRIC)
-    timed = complete.unionByName(markers).withWatermark("time", watermark).where(closing.not_marker("ticker"))
+    timed = complete.unionByName(markers).withWatermark("time", watermark)
     agg = timed.groupBy(F.window("time", "60 seconds").alias("w"), "ticker").agg(
-        F.avg("vwap").alias("avg_vwap"), F.sum("total_volume").alias("total_volume")
+        F.avg("vwap").alias("avg_vwap"), F.sum("total_volume").alias("total_volume"), F.count("ticker").alias("_n")
     )
-    rollup = agg.select(F.col("w.start").alias("bucket"), *ROLLUP_COLUMNS[1:])
+    rollup = agg.where(F.col("_n") > 0).select(F.col("w.start").alias("bucket"), *ROLLUP_COLUMNS[1:])
     rollup = rollup.withColumn("day", utc_date(F.col("bucket")))
     return [_start(rollup, paths.checkpoint, trigger, path=paths.rollup, partition_by=["day"])]
 
@@ -213,9 +223,8 @@ def start_event_time_vwap(
         ticks.unionByName(markers)
         .withWatermark("event_time", watermark)
         .dropDuplicates(["partition", "offset", "event_time"])
-        .where(closing.not_marker("ticker"))
     )
-    results = V.tumbling_vwap(timed, "event_time", seconds)
+    results = keyed_window_vwap(timed, "event_time", seconds)
     return [_start(results, paths.checkpoint, trigger, path=paths.results)]
 
 

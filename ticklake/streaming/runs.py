@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ticklake.operators.decode import TICK_RECORD
 from ticklake.operators.rollup import ROLLUP_COLUMNS
 from ticklake.plans.table_jobs import read_metrics_table
+from ticklake.plans.tick_reports import replay_sql
 from ticklake.schemas import MESSAGE, METRIC, METRIC_COLUMNS, TICK_HISTORY
 from ticklake.session import run_folder
 from ticklake.sources.tables import stream_table
@@ -46,6 +47,12 @@ def tick_stream_vwap_run(spark: SparkSession, folder: str) -> DataFrame:
     return read_metrics_table(spark, paths.metrics).select(*METRIC_COLUMNS)
 
 
+TICK_TOPIC_LANDING_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", CAST(timezone('UTC', "timestamp") AS DATE) AS day
+FROM tick_messages
+"""
+
+
 def tick_replay_vwap_run(spark: SparkSession, folder: str) -> DataFrame:
     """Stored ticks replayed as a stream on arrival time; returns the stored metric rows."""
     paths = P.JobPaths(run_folder(spark, "tick_replay_vwap"))
@@ -57,6 +64,9 @@ def tick_replay_vwap_run(spark: SparkSession, folder: str) -> DataFrame:
     return read_metrics_table(spark, paths.metrics).select(*METRIC_COLUMNS)
 
 
+TICK_REPLAY_VWAP_SQL = replay_sql("TRUE")
+
+
 def tick_topic_landing_run(spark: SparkSession, folder: str) -> DataFrame:
     """Raw topic records landed by day; returns the landed rows."""
     paths = P.JobPaths(run_folder(spark, "tick_topic_landing"))
@@ -86,16 +96,50 @@ def event_time_vwap_stream_run(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(paths.results)
 
 
+def _iso_micros(text: str) -> int:
+    from datetime import datetime
+
+    return int(datetime.fromisoformat(text.replace("Z", "+00:00")).timestamp() * 1_000_000)
+
+
+def wait_for_closed_windows(query, seconds: int, timeout: float = 300.0, poll: float = 0.5) -> None:
+    """Block until the ticks are drained and the window of the last data batch has been emitted.
+
+    ``processAllAvailable`` never returns while a ``rate`` heartbeat keeps
+    adding rows, so this follows the query's progress instead: once the tick
+    source reports no new rows, it waits for the watermark to pass the end
+    of the last data batch's window and for one further batch, which emits it.
+    """
+    deadline = time.time() + timeout
+    data_seen = last_window_end = None
+    while time.time() < deadline:
+        if query.exception() is not None:
+            raise query.exception()
+        for p in query.recentProgress:
+            ticks_in = p["sources"][0]["numInputRows"]
+            if ticks_in > 0:
+                data_seen = p["batchId"]
+                batch_time = _iso_micros(p["eventTime"]["max"])
+                width = seconds * 1_000_000
+                last_window_end = (batch_time // width + 1) * width
+        progress = query.lastProgress
+        if data_seen is not None and progress and progress["batchId"] > data_seen:
+            wm = progress.get("eventTime", {}).get("watermark")
+            if progress["sources"][0]["numInputRows"] == 0 and wm and _iso_micros(wm) >= last_window_end:
+                emitted_in = progress["batchId"] + 1
+                while time.time() < deadline and (query.lastProgress or {}).get("batchId", -1) < emitted_in:
+                    time.sleep(poll)
+                return
+        time.sleep(poll)
+    raise TimeoutError("windows did not close in time")
+
+
 def processing_time_vwap_run(spark: SparkSession, folder: str, seconds: int = 5) -> DataFrame:
     """Stored ticks windowed on the wall clock; waits for the last window to close."""
     paths = P.JobPaths(run_folder(spark, "processing_time_vwap"))
     (query,) = P.start_processing_time_vwap(spark, stream_table(spark, folder, "tick_history"), paths, seconds)
     try:
-        query.processAllAvailable()
-        time.sleep(seconds + 4)
-        query.processAllAvailable()
+        wait_for_closed_windows(query, seconds)
     finally:
         query.stop()
-    if query.exception() is not None:
-        raise query.exception()
     return spark.read.parquet(paths.results)
