@@ -1,7 +1,8 @@
 """Keeping the stored per-minute rollup current with bounded refreshes.
 
 The rollup is a small Parquet table partitioned by the UTC day of its
-bucket. A refresh recomputes the buckets wholly inside
+bucket; it holds one row per minute and ticker of a bounded horizon, so each
+day is written as one sorted file. A refresh recomputes the buckets wholly inside
 [now - start_offset, now - end_offset) from the metric rows inserted in that
 range, keeps every other row, and replaces only the days it touches, staging
 the new rows before the swap. Repeating a refresh at the same ``now`` writes
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from ticklake.functions.timecols import utc_date
-from ticklake.operators.rollup import ROLLUP_COLUMNS, refresh_range, refreshed_rollup
+from ticklake.operators.rollup import ROLLUP_COLUMNS, refresh_range, refreshed_rollup, rollup_metrics
 from ticklake.plans.table_jobs import replace_days
 from ticklake.schemas import ROLLUP
 
@@ -30,7 +31,7 @@ ROLLUP_TABLE = StructType(ROLLUP.fields + [StructField("day", DateType())])
 def write_rollup(rollup: DataFrame, table: str) -> None:
     """Create the rollup table from rows (overwriting whatever was there)."""
     rows = rollup.select(*ROLLUP_COLUMNS).withColumn("day", utc_date(F.col("bucket")))
-    rows.repartitionByRange(*rollup_order()).sortWithinPartitions(*rollup_order()).write.mode(
+    rows.repartition("day").sortWithinPartitions(*rollup_order()).write.mode(
         "overwrite"
     ).partitionBy("day").parquet(table)
 
@@ -56,16 +57,27 @@ def refresh_rollup(
     now: datetime,
     start_offset: timedelta = timedelta(hours=1),
     end_offset: timedelta = timedelta(minutes=1),
+    per_bucket: DataFrame | None = None,
 ) -> tuple[datetime, datetime]:
-    """One refresh of the stored rollup at ``now``; returns the refreshed [lo, hi)."""
+    """One refresh of the stored rollup at ``now``; returns the refreshed [lo, hi).
+
+    ``per_bucket`` may hold the rollup of all visible metric rows computed
+    beforehand (see ``refresh_schedule``); otherwise the refreshed range is
+    aggregated from ``metrics`` here.
+    """
     lo, hi = refresh_range(now, start_offset, end_offset)
     if hi <= lo:
         return lo, hi
     days = _days_between(lo, hi)
     current = read_rollup(spark, table).where(F.col("day").isin(days))
-    window_metrics = metrics.where((F.col("time") >= F.lit(lo)) & (F.col("time") < F.lit(hi)))
-    new_rows = refreshed_rollup(window_metrics, current, lo, hi).withColumn("day", utc_date(F.col("bucket")))
-    replace_days(spark, new_rows, table, staging_root, rollup_order())
+    if per_bucket is None:
+        window_metrics = metrics.where((F.col("time") >= F.lit(lo)) & (F.col("time") < F.lit(hi)))
+        new_rows = refreshed_rollup(window_metrics, current, lo, hi)
+    else:
+        inside = (F.col("bucket") >= F.lit(lo)) & (F.col("bucket") < F.lit(hi))
+        new_rows = current.where(~inside).select(*ROLLUP_COLUMNS).unionByName(per_bucket.where(inside))
+    new_rows = new_rows.withColumn("day", utc_date(F.col("bucket")))
+    replace_days(spark, new_rows, table, staging_root, rollup_order(), by_range=False)
     return lo, hi
 
 
@@ -77,15 +89,57 @@ def refresh_schedule(
     times: Iterable[datetime],
     start_offset: timedelta = timedelta(hours=1),
     end_offset: timedelta = timedelta(minutes=1),
+    cut_every: int = 25,
 ) -> None:
     """Run the refresh at each time in order, persisting the rollup after every one.
 
-    At each ``now`` only metric rows inserted before ``now`` are visible, as
-    they would be on a live schedule.
+    At each ``now`` only metric rows inserted before ``now`` are visible.
+    Refreshed buckets end at least ``end_offset`` before ``now``, so all of
+    their rows are visible by then, and the per-bucket rollup of the rows
+    inserted before the last ``now`` serves every refresh; it is computed
+    once and cached (one row per minute and ticker).
+
+    The rollup itself is carried as a DataFrame whose lineage is cut with
+    ``checkpoint()`` (reliable, in the shared checkpoint folder), so it does
+    not read the table it overwrites. Each refresh splices its range into that
+    state and overwrites the touched days in one write; the state is
+    checkpointed again every ``cut_every`` refreshes to keep its plan short.
+    A restart can resume from the table, which holds the state after the
+    last finished refresh.
     """
-    for now in times:
-        visible = metrics.where(F.col("time") < F.lit(now))
-        refresh_rollup(spark, visible, table, staging_root, now, start_offset, end_offset)
+    times = sorted(times)
+    if not times:
+        return
+    if end_offset < timedelta(0):
+        for now in times:
+            visible = metrics.where(F.col("time") < F.lit(now))
+            refresh_rollup(spark, visible, table, staging_root, now, start_offset, end_offset)
+        return
+    first_lo, _ = refresh_range(times[0], start_offset, end_offset)
+    visible = metrics.where((F.col("time") < F.lit(times[-1])) & (F.col("time") >= F.lit(first_lo)))
+    per_bucket = rollup_metrics(visible).select(*ROLLUP_COLUMNS).cache()
+    state = read_rollup(spark, table).select(*ROLLUP_COLUMNS).checkpoint()
+    try:
+        for i, now in enumerate(times, 1):
+            lo, hi = refresh_range(now, start_offset, end_offset)
+            if hi <= lo:
+                continue
+            inside = (F.col("bucket") >= F.lit(lo)) & (F.col("bucket") < F.lit(hi))
+            state = state.where(~inside).unionByName(per_bucket.where(inside))
+            days = _days_between(lo, hi)
+            touched = state.withColumn("day", utc_date(F.col("bucket"))).where(F.col("day").isin(days))
+            (
+                touched.repartition("day")
+                .sortWithinPartitions(*rollup_order())
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("day")
+                .parquet(table)
+            )
+            if i % cut_every == 0:
+                state = state.checkpoint()
+    finally:
+        per_bucket.unpersist()
 
 
 def minutes(start: datetime, end: datetime) -> list[datetime]:

@@ -27,7 +27,7 @@ def metrics_order() -> list:
     return [F.col("day"), F.col("ticker"), F.desc("time")]
 
 
-def ordered_for_reads(rows: DataFrame, order=None) -> DataFrame:
+def ordered_for_reads(rows: DataFrame, order=None, by_range: bool = True) -> DataFrame:
     """Lay rows out for per-ticker, newest-first reads.
 
     A range shuffle on (day, ticker, time desc) splits a large day over many
@@ -36,6 +36,8 @@ def ordered_for_reads(rows: DataFrame, order=None) -> DataFrame:
     readers skip most of a day.
     """
     order = order or metrics_order()
+    if not by_range:
+        return rows.repartition("day").sortWithinPartitions(*order)
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
@@ -55,14 +57,17 @@ def read_metrics_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(METRIC_TABLE).parquet(table)
 
 
-def replace_days(spark: SparkSession, rows: DataFrame, table: str, staging_root: str, order=None) -> None:
+def replace_days(
+    spark: SparkSession, rows: DataFrame, table: str, staging_root: str, order=None, by_range: bool = True
+) -> None:
     """Replace the day partitions present in ``rows`` with exactly ``rows``.
 
     ``rows`` is written to a fresh staging folder first; only then are the
-    matching partitions overwritten from the staged copy.
+    matching partitions overwritten from the staged copy. ``by_range=False``
+    suits small tables (one sorted file per day, no sampling pass).
     """
     staging = f"{staging_root}/stage-{uuid.uuid4().hex}"
-    ordered_for_reads(rows, order).write.partitionBy("day").parquet(staging)
+    ordered_for_reads(rows, order, by_range).write.partitionBy("day").parquet(staging)
     staged = spark.read.schema(rows.schema).parquet(staging)
     (
         staged.write.mode("overwrite")
