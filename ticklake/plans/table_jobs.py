@@ -41,7 +41,7 @@ def ordered_for_reads(rows: DataFrame, order=None, by_range: bool = True) -> Dat
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def store_metrics(metrics: DataFrame, table: str, quarantine: str) -> None:
+def store_metrics(metrics: DataFrame, table: str, quarantine: str, by_range: bool = True) -> None:
     """Append complete metric rows to ``table`` by day; rows with nulls go to ``quarantine``.
 
     The input is checked once: rows are tagged with their null columns and
@@ -49,7 +49,7 @@ def store_metrics(metrics: DataFrame, table: str, quarantine: str) -> None:
     """
     tagged = null_columns(metrics)
     good = with_day(tagged.where(F.col("error").isNull()).select(*METRIC_COLUMNS))
-    ordered_for_reads(good).write.mode("append").partitionBy("day").parquet(table)
+    ordered_for_reads(good, by_range=by_range).write.mode("append").partitionBy("day").parquet(table)
     tagged.where(F.col("error").isNotNull()).write.mode("append").parquet(quarantine)
 
 

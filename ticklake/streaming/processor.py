@@ -86,7 +86,7 @@ def metrics_sink(metrics_table: str, quarantine: str, commits: str) -> Callable[
     """Validate and append metric rows; rows with a null go to the quarantine table."""
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        store_metrics(batch, metrics_table, quarantine)
+        store_metrics(batch, metrics_table, quarantine, by_range=False)
 
     return sinks.once_per_batch(commits, write)
 
@@ -157,7 +157,7 @@ def start_replay(
     markers = closing.control_stream(spark, paths.control, ticks.schema)
     clocked = ticks.unionByName(markers).withWatermark("arrival_time", watermark)
     rows = M.metric_rows(keyed_window_vwap(clocked, "arrival_time", seconds), F.col("window_end"))
-    sink = metrics_sink(paths.metrics, paths.metrics_quarantine, paths.metrics_commits)
+    sink = sinks.fan_out(metrics_sink(paths.metrics, paths.metrics_quarantine, paths.metrics_commits))
     return [_start(rows, paths.checkpoint, trigger, foreach_batch=sink)]
 
 

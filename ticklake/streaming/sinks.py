@@ -45,12 +45,15 @@ def fan_out(*writers: Callable[[DataFrame, int], None]) -> Callable[[DataFrame,
     """Send one micro-batch to several sinks, computing it once.
 
     The batch is persisted so every sink reads the same rows without
-    recomputing the stateful plan.
+    recomputing the stateful plan; an empty batch (a batch that only moved
+    the watermark) writes nothing.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            if batch.isEmpty():
+                return
             for w in writers:
                 w(batch, batch_id)
         finally:
