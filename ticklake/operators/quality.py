@@ -50,7 +50,9 @@ def activity_gaps(history: DataFrame, window_seconds: int = 5, chunk_seconds: in
     ``chunk_seconds``, then between consecutive non-empty chunks.
     """
     instants = history.groupBy("ticker", "arrival_time").agg(F.count(F.lit(1)).alias("n"))
-    instants = instants.withColumn("chunk", floor_to(F.col("arrival_time"), chunk_seconds))
+    instants = instants.withColumn("chunk", floor_to(F.col("arrival_time"), chunk_seconds)).where(
+        F.col("ticker").isNotNull() & F.col("arrival_time").isNotNull() & F.col("chunk").isNotNull()
+    )
     inner = Window.partitionBy("ticker", "chunk").orderBy("arrival_time")
     gaps_in = instants.withColumn("gap", seconds_between(F.col("arrival_time"), F.lag("arrival_time").over(inner)))
     chunks = gaps_in.groupBy("ticker", "chunk").agg(
@@ -96,6 +98,9 @@ def watermark_drops(history: DataFrame, delays: Sequence[int] = (0, 10, 60, 3600
     inst = inst.withColumn("sec", floor_to(F.col("arrival_time"), 1)).withColumn(
         "hour", floor_to(F.col("arrival_time"), 3600)
     )
+    # Explicit non-null keys keep the three uses of ``inst`` identical, so
+    # Spark reuses one scan and shuffle instead of inferring different filters.
+    inst = inst.where(F.col("arrival_time").isNotNull() & F.col("sec").isNotNull() & F.col("hour").isNotNull())
     secs = inst.groupBy("hour", "sec").agg(F.max("inst_max").alias("sec_max"))
     hours = secs.groupBy("hour").agg(F.max("sec_max").alias("hour_max"))
     earlier = Window.unboundedPreceding

@@ -147,6 +147,12 @@ def cumulative_vwap(ticks: DataFrame, time: str = "arrival_time", chunk_seconds:
     per_instant = per_instant.withColumn("day", utc_date(F.col("arrival_time"))).withColumn(
         "chunk", floor_to(F.col("arrival_time"), chunk_seconds)
     )
+    # Both branches below start from this aggregate. Stating the join keys'
+    # non-null constraint here keeps the branches identical, so Spark reuses
+    # one scan and shuffle for both instead of inferring different filters.
+    per_instant = per_instant.where(
+        F.col("ticker").isNotNull() & F.col("day").isNotNull() & F.col("chunk").isNotNull()
+    )
     chunk_totals = per_instant.groupBy("ticker", "day", "chunk").agg(
         F.sum("notional").alias("chunk_notional"), F.sum("total_volume").alias("chunk_volume")
     )
