@@ -81,6 +81,23 @@ def refresh_rollup(
     return lo, hi
 
 
+def _merge(intervals: list[tuple[datetime, datetime]]) -> list[tuple[datetime, datetime]]:
+    merged: list[tuple[datetime, datetime]] = []
+    for lo, hi in sorted(intervals):
+        if merged and lo <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(merged[-1][1], hi))
+        else:
+            merged.append((lo, hi))
+    return merged
+
+
+def _within(intervals: list[tuple[datetime, datetime]]):
+    cond = F.lit(False)
+    for lo, hi in intervals:
+        cond = cond | ((F.col("bucket") >= F.lit(lo)) & (F.col("bucket") < F.lit(hi)))
+    return cond
+
+
 def refresh_schedule(
     spark: SparkSession,
     metrics: DataFrame,
@@ -89,23 +106,20 @@ def refresh_schedule(
     times: Iterable[datetime],
     start_offset: timedelta = timedelta(hours=1),
     end_offset: timedelta = timedelta(minutes=1),
-    cut_every: int = 25,
 ) -> None:
     """Run the refresh at each time in order, persisting the rollup after every one.
 
-    At each ``now`` only metric rows inserted before ``now`` are visible.
-    Refreshed buckets end at least ``end_offset`` before ``now``, so all of
-    their rows are visible by then, and the per-bucket rollup of the rows
-    inserted before the last ``now`` serves every refresh; it is computed
-    once and cached (one row per minute and ticker).
-
-    The rollup itself is carried as a DataFrame whose lineage is cut with
-    ``checkpoint()`` (reliable, in the shared checkpoint folder), so it does
-    not read the table it overwrites. Each refresh splices its range into that
-    state and overwrites the touched days in one write; the state is
-    checkpointed again every ``cut_every`` refreshes to keep its plan short.
-    A restart can resume from the table, which holds the state after the
-    last finished refresh.
+    At each ``now`` only metric rows inserted before ``now`` are visible. A
+    refreshed bucket ends at least ``end_offset`` before ``now``, so all its
+    rows are visible by then and its refreshed value is its full recompute,
+    whichever refresh wrote it last. After the k-th refresh the rollup is
+    therefore: the starting rows outside the ranges refreshed so far, and the
+    recomputed buckets inside them. The recomputed buckets (one row per minute
+    and ticker) are aggregated once and cached, the starting rollup is cut
+    from its table with ``checkpoint()`` (reliable, in the shared checkpoint
+    folder), and each refresh overwrites just the days its range touches in
+    one write. A restart can resume from the table, which holds the state
+    after the last finished refresh.
     """
     times = sorted(times)
     if not times:
@@ -118,26 +132,27 @@ def refresh_schedule(
     first_lo, _ = refresh_range(times[0], start_offset, end_offset)
     visible = metrics.where((F.col("time") < F.lit(times[-1])) & (F.col("time") >= F.lit(first_lo)))
     per_bucket = rollup_metrics(visible).select(*ROLLUP_COLUMNS).cache()
-    state = read_rollup(spark, table).select(*ROLLUP_COLUMNS).checkpoint()
+    start = read_rollup(spark, table).select(*ROLLUP_COLUMNS).checkpoint()
+    covered: list[tuple[datetime, datetime]] = []
     try:
-        for i, now in enumerate(times, 1):
+        for now in times:
             lo, hi = refresh_range(now, start_offset, end_offset)
             if hi <= lo:
                 continue
-            inside = (F.col("bucket") >= F.lit(lo)) & (F.col("bucket") < F.lit(hi))
-            state = state.where(~inside).unionByName(per_bucket.where(inside))
+            covered = _merge(covered + [(lo, hi)])
+            inside = _within(covered)
+            state = start.where(~inside).unionByName(per_bucket.where(inside))
             days = _days_between(lo, hi)
             touched = state.withColumn("day", utc_date(F.col("bucket"))).where(F.col("day").isin(days))
+            # At most two days of a bounded table: one task, no shuffle.
             (
-                touched.repartition("day")
+                touched.coalesce(1)
                 .sortWithinPartitions(*rollup_order())
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("day")
                 .parquet(table)
             )
-            if i % cut_every == 0:
-                state = state.checkpoint()
     finally:
         per_bucket.unpersist()
 
