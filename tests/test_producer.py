@@ -65,3 +65,34 @@ def test_republish_round_trip(spark, odd):
         got.sort_values(key).reset_index(drop=True), want.sort_values(key).reset_index(drop=True)
     )
     assert msgs.where(F.col("key").isNull()).count() == history.where(F.col("ticker").isNull()).count()
+
+
+def test_live_producer_writes_decodable_messages(spark, tmp_path):
+    import time as _time
+
+    from ticklake.streaming.processor import JobPaths, start_producer
+
+    paths = JobPaths(str(tmp_path / "producer"))
+    (q,) = start_producer(spark, SYMBOLS, paths, rows_per_second=200, seed=5)
+    try:
+        deadline = _time.time() + 60
+        while _time.time() < deadline and not any(p["numInputRows"] > 0 for p in q.recentProgress):
+            _time.sleep(0.5)
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    landed = spark.read.parquet(paths.topic)
+    msgs = _as_messages(spark, landed)
+    assert msgs.count() > 0
+    assert D.decode_quarantine(msgs).count() == 0
+
+
+def test_validate_fail_mode(spark, odd):
+    import pytest
+
+    from ticklake.operators.metrics import validate_metrics
+    from ticklake.schemas import METRIC
+
+    metrics = spark.read.schema(METRIC).parquet(os.path.join(odd, "vwap_metrics.parquet"))
+    with pytest.raises(Exception, match="metric row with null columns"):
+        validate_metrics(metrics, on_error="fail").collect()

@@ -26,6 +26,23 @@ def null_columns(metrics: DataFrame) -> DataFrame:
     return metrics.select(*METRIC_COLUMNS, F.when(listed != "", listed).alias("error"))
 
 
+def validate_metrics(metrics: DataFrame, on_error: str = "quarantine") -> DataFrame:
+    """Check the storage rule that no metric column is null.
+
+    ``quarantine`` adds ``error`` (see ``null_columns``); ``fail`` raises
+    inside the tasks at the first incomplete row, so nothing is written.
+    """
+    if on_error == "quarantine":
+        return null_columns(metrics)
+    if on_error != "fail":
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
+    tagged = null_columns(metrics)
+    check = F.when(
+        F.col("error").isNotNull(), F.raise_error(F.concat(F.lit("metric row with null columns: "), F.col("error")))
+    ).otherwise(F.lit(True))
+    return tagged.where(check.cast("boolean")).select(*METRIC_COLUMNS)
+
+
 def metric_rows(results: DataFrame, time, bounds: str = "window") -> DataFrame:
     """Project window results to metric rows stamped with ``time``.
 

@@ -228,6 +228,29 @@ def start_event_time_vwap(
     return [_start(results, paths.checkpoint, trigger, path=paths.results)]
 
 
+def start_producer(
+    spark: SparkSession,
+    symbols: list[str],
+    paths: JobPaths,
+    rows_per_second: int = 10000,
+    seed: int = 1,
+    kafka: tuple[str, str] | None = None,
+) -> list[StreamingQuery]:
+    """Publish random ticks at a fixed rate, keyed by ticker, to Kafka or a topic folder.
+
+    ``kafka`` is (bootstrap servers, topic); without it messages land in
+    ``paths.topic``. A failed send fails the query.
+    """
+    from ticklake.operators.producer import encode_ticks, tick_stream
+    from ticklake.sources.topic import kafka_write_options
+
+    messages = encode_ticks(tick_stream(spark, rows_per_second, symbols, seed))
+    w = messages.writeStream.option("checkpointLocation", paths.producer_checkpoint)
+    if kafka is not None:
+        return [w.format("kafka").options(**kafka_write_options(*kafka)).start()]
+    return [w.format("parquet").start(paths.topic)]
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     for q in queries:
         q.awaitTermination()
