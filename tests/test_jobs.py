@@ -1,4 +1,4 @@
-"""Table and streaming jobs: results equal their reference SQL, and re-running changes nothing."""
+"""Table and streaming jobs: results equal the SQL statement of them, and re-running changes nothing."""
 
 from __future__ import annotations
 

@@ -47,3 +47,32 @@ def test_forecast_beats_naive_on_held_out_windows(spark, sf001):
     assert out["ticker"].is_unique and (out["forecast_volume"] >= 0).all()
     model, naive = out["holdout_mae"].iloc[0], out["naive_mae"].iloc[0]
     assert model < naive
+
+
+def test_processor_restart_loses_nothing(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+
+    from ticklake.operators import decode as D
+    from ticklake.operators import vwap as V
+    from ticklake.operators.decode import TICK_RECORD
+    from ticklake.schemas import MESSAGE
+    from ticklake.streaming import processor as P
+
+    msgs = spark.read.schema(MESSAGE).parquet(os.path.join(odd, "tick_messages.parquet"))
+    cut = msgs.selectExpr("percentile_approx(timestamp, 0.5)").first()[0]
+    topic = str(tmp_path / "topic")
+    msgs.where(F.col("timestamp") < F.lit(cut)).coalesce(1).write.parquet(f"{topic}/early")
+    paths = P.JobPaths(str(tmp_path / "job"))
+
+    def start(trigger):
+        stream = spark.readStream.schema(MESSAGE).option("recursiveFileLookup", "true").parquet(topic)
+        return P.start_tick_processor(spark, stream, paths, trigger, lines_to=paths.lines)
+
+    P.await_all(start({"availableNow": True}))
+    msgs.where(F.col("timestamp") >= F.lit(cut)).coalesce(1).write.parquet(f"{topic}/late")
+    P.close_and_drain(spark, start, paths.control, TICK_RECORD, "arrival_time")
+    stored = spark.read.parquet(paths.metrics).drop("time", "day")
+    batch = V.tumbling_vwap(D.decode_ticks(msgs), "arrival_time", 5)
+    assert_frames_match(spark_frame(stored.select(*batch.columns)), spark_frame(batch), ["ticker", "window_start"])
+    lines = spark.read.text(paths.lines)
+    assert lines.count() == stored.count()
