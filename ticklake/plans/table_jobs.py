@@ -27,7 +27,7 @@ def metrics_order() -> list:
     return [F.col("day"), F.col("ticker"), F.desc("time")]
 
 
-def ordered_for_reads(rows: DataFrame, order=None, by_range: bool = True) -> DataFrame:
+def ordered_for_reads(rows: DataFrame, order=None, by_range: bool | str = True) -> DataFrame:
     """Lay rows out for per-ticker, newest-first reads.
 
     A range shuffle on (day, ticker, time desc) splits a large day over many
@@ -36,12 +36,14 @@ def ordered_for_reads(rows: DataFrame, order=None, by_range: bool = True) -> Dat
     readers skip most of a day.
     """
     order = order or metrics_order()
+    if by_range == "hash":
+        return rows.repartition("day", "ticker").sortWithinPartitions(*order)
     if not by_range:
         return rows.repartition("day").sortWithinPartitions(*order)
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def store_metrics(metrics: DataFrame, table: str, quarantine: str, by_range: bool = True) -> None:
+def store_metrics(metrics: DataFrame, table: str, quarantine: str, by_range: bool | str = True) -> None:
     """Append complete metric rows to ``table`` by day; rows with nulls go to ``quarantine``.
 
     The input is checked once: rows are tagged with their null columns and

@@ -86,7 +86,7 @@ def metrics_sink(metrics_table: str, quarantine: str, commits: str) -> Callable[
     """Validate and append metric rows; rows with a null go to the quarantine table."""
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        store_metrics(batch, metrics_table, quarantine, by_range=False)
+        store_metrics(batch, metrics_table, quarantine, by_range="hash")
 
     return sinks.once_per_batch(commits, write)
 
@@ -104,32 +104,48 @@ def lines_sink(target: str | None, commits: str) -> Callable[[DataFrame, int], N
     return sinks.once_per_batch(commits, write)
 
 
-def start_tick_processor(
+def start_decoder(spark: SparkSession, messages: DataFrame, paths: JobPaths, trigger: dict) -> list[StreamingQuery]:
+    """Stage one of the processor: decode each micro-batch of topic records once.
+
+    Decoded ticks go to ``paths.ticks`` and failing records (raw text and
+    reason) to ``paths.quarantine``, both partitioned by the UTC day of
+    arrival. The stage keeps no state, so its cost is the parse itself; a
+    replayed batch can append its rows again, which the windowing stage
+    removes with its (partition, offset) dedup.
+    """
+
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        # Decode inside the batch: a micro-batch read from a few large row
+        # groups is spread over every core first.
+        classified = D.classify_records(D.spread(batch)).persist()
+        ticks = D.decoded_records(classified).withColumn("day", utc_date(F.col("arrival_time")))
+        bad = D.quarantined_stream(classified).withColumn("day", utc_date(F.col("arrival_time")))
+        ticks.write.mode("append").partitionBy("day").parquet(paths.ticks)
+        bad.write.mode("append").partitionBy("day").parquet(paths.quarantine)
+        classified.unpersist()
+
+    sink = sinks.fan_out(sinks.once_per_batch(paths.decoder_commits, write))
+    return [_start(messages, paths.decoder_checkpoint, trigger, foreach_batch=sink)]
+
+
+def start_windowing(
     spark: SparkSession,
-    messages: DataFrame,
     paths: JobPaths,
     trigger: dict,
     seconds: int = 5,
     watermark: str = "10 minutes",
     lines_to: str | None = None,
 ) -> list[StreamingQuery]:
-    """The processor job over a stream of topic records; returns its two queries.
+    """Stage two: 5-second VWAP over the decoded ticks, stored as validated metric rows.
 
     Copies of a record (same partition and offset, hence the same broker
     timestamp) are dropped with ``dropDuplicates`` keyed on the timestamp too,
     so the dedup state expires with the watermark. ``watermark`` must exceed
     how far broker timestamps run out of order.
     """
-    classified = D.classify_records(messages)
-    bad = (
-        D.quarantined_stream(classified)
-        .withWatermark("arrival_time", watermark)
-        .dropDuplicates(["partition", "offset", "arrival_time"])
-        .withColumn("day", utc_date(F.col("arrival_time")))
-    )
-    q_bad = _start(bad, paths.quarantine_checkpoint, trigger, path=paths.quarantine, partition_by=["day"])
-    ticks = D.decoded_records(classified)
-    markers = closing.control_stream(spark, paths.control, ticks.schema)
+    spark.createDataFrame([], D.TICK_RECORD).write.mode("append").parquet(paths.ticks)  # the folder must exist
+    ticks = spark.readStream.schema(D.TICK_RECORD).option("recursiveFileLookup", "true").parquet(paths.ticks)
+    markers = closing.control_stream(spark, paths.control, D.TICK_RECORD)
     deduped = (
         ticks.unionByName(markers)
         .withWatermark("arrival_time", watermark)
@@ -141,8 +157,29 @@ def start_tick_processor(
         metrics_sink(paths.metrics, paths.metrics_quarantine, paths.metrics_commits),
         lines_sink(lines_to, paths.lines_commits),
     )
-    q_main = _start(rows, paths.checkpoint, trigger, foreach_batch=sink)
-    return [q_bad, q_main]
+    return [_start(rows, paths.checkpoint, trigger, foreach_batch=sink)]
+
+
+def start_tick_processor(
+    spark: SparkSession,
+    messages: DataFrame,
+    paths: JobPaths,
+    trigger: dict,
+    seconds: int = 5,
+    watermark: str = "10 minutes",
+    lines_to: str | None = None,
+) -> list[StreamingQuery]:
+    """The processor job over a stream of topic records; returns its two queries.
+
+    The decoder and the windowing stage run side by side: each body is
+    parsed once, and the stateful windowing reads narrow typed ticks. With an
+    ``availableNow`` trigger the decoder drains first, so the windowing run
+    sees every decoded tick.
+    """
+    decoder = start_decoder(spark, messages, paths, trigger)
+    if trigger.get("availableNow"):
+        await_all(decoder)
+    return decoder + start_windowing(spark, paths, trigger, seconds, watermark, lines_to)
 
 
 def start_replay(
