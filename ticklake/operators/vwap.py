@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions.timecols import MICROS_PER_SECOND, add_seconds, epoch_second_time, floor_to
-from ticklake.functions.vwap import guarded_vwap, notional, vwap_sums
+from ticklake.functions.vwap import guarded_vwap, vwap_sums
 
 RESULT_COLUMNS = ["ticker", "vwap", "total_volume", "window_start", "window_end"]
 

@@ -9,41 +9,45 @@ swap leaves the old days intact and untouched days are never rewritten.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ticklake.functions.timecols import utc_date
 from ticklake.operators.metrics import complete_rows, dedup_metrics, null_columns, with_day
-from pyspark.sql.types import DateType, StructField, StructType
-
 from ticklake.schemas import METRIC, METRIC_COLUMNS
 
 METRIC_TABLE = StructType(METRIC.fields + [StructField("day", DateType())])
 
+
 def metrics_order() -> list:
     """Stored order of the metrics table: day, then ticker, then newest first."""
     return [F.col("day"), F.col("ticker"), F.desc("time")]
 
 
-def ordered_for_reads(rows: DataFrame, order=None, by_range: bool | str = True) -> DataFrame:
+def ordered_for_reads(rows: DataFrame, order=None, layout: str = "range") -> DataFrame:
     """Lay rows out for per-ticker, newest-first reads.
 
-    A range shuffle on (day, ticker, time desc) splits a large day over many
-    tasks instead of sending each day to one task; every task writes one
-    sorted run, so Parquet row-group statistics on ticker and time let
-    readers skip most of a day.
+    ``range`` (tables of any size): a range shuffle on (day, ticker, time
+    desc) splits a large day over many tasks instead of sending each day to
+    one task; every task writes one sorted run, so Parquet row-group
+    statistics on ticker and time let readers skip most of a day.
+    ``hash`` (bounded inputs such as one micro-batch): a hash shuffle on
+    (day, ticker) with sorted files, without the sampling pass.
+    ``day`` (small tables): one sorted file per day.
     """
     order = order or metrics_order()
-    if by_range == "hash":
+    if layout == "hash":
         return rows.repartition("day", "ticker").sortWithinPartitions(*order)
-    if not by_range:
+    if layout == "day":
         return rows.repartition("day").sortWithinPartitions(*order)
+    if layout != "range":
+        raise ValueError("layout must be 'range', 'hash' or 'day'")
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def store_metrics(metrics: DataFrame, table: str, quarantine: str, by_range: bool | str = True) -> None:
+def store_metrics(metrics: DataFrame, table: str, quarantine: str, layout: str = "range") -> None:
     """Append complete metric rows to ``table`` by day; rows with nulls go to ``quarantine``.
 
     The input is checked once: rows are tagged with their null columns and
@@ -51,7 +55,7 @@ def store_metrics(metrics: DataFrame, table: str, quarantine: str, by_range: boo
     """
     tagged = null_columns(metrics)
     good = with_day(tagged.where(F.col("error").isNull()).select(*METRIC_COLUMNS))
-    ordered_for_reads(good, by_range=by_range).write.mode("append").partitionBy("day").parquet(table)
+    ordered_for_reads(good, layout=layout).write.mode("append").partitionBy("day").parquet(table)
     tagged.where(F.col("error").isNotNull()).write.mode("append").parquet(quarantine)
 
 
@@ -60,16 +64,16 @@ def read_metrics_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def replace_days(
-    spark: SparkSession, rows: DataFrame, table: str, staging_root: str, order=None, by_range: bool = True
+    spark: SparkSession, rows: DataFrame, table: str, staging_root: str, order=None, layout: str = "range"
 ) -> None:
     """Replace the day partitions present in ``rows`` with exactly ``rows``.
 
     ``rows`` is written to a fresh staging folder first; only then are the
-    matching partitions overwritten from the staged copy. ``by_range=False``
-    suits small tables (one sorted file per day, no sampling pass).
+    matching partitions overwritten from the staged copy. ``layout`` is
+    passed to ``ordered_for_reads``.
     """
     staging = f"{staging_root}/stage-{uuid.uuid4().hex}"
-    ordered_for_reads(rows, order, by_range).write.partitionBy("day").parquet(staging)
+    ordered_for_reads(rows, order, layout).write.partitionBy("day").parquet(staging)
     staged = spark.read.schema(rows.schema).parquet(staging)
     (
         staged.write.mode("overwrite")

@@ -86,7 +86,7 @@ def metrics_sink(metrics_table: str, quarantine: str, commits: str) -> Callable[
     """Validate and append metric rows; rows with a null go to the quarantine table."""
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        store_metrics(batch, metrics_table, quarantine, by_range="hash")
+        store_metrics(batch, metrics_table, quarantine, layout="hash")
 
     return sinks.once_per_batch(commits, write)
 
