@@ -97,3 +97,16 @@ def test_refresh_repeated_changes_nothing_and_sequence_law(spark, odd):
     got = spark_frame(RJ.read_rollup(spark, table).drop("day"))
     want = duckdb_frame(odd, RUN.refresh_sql("2026-03-02 19:00:00+00", "2026-03-02 20:05:00+00"))
     assert_frames_match(got, want, ["bucket", "ticker"])
+
+
+def test_partials_upsert_any_order_and_replay(spark, odd):
+    from ticklake.plans import partials_jobs as PJ
+
+    partials = read_table(spark, odd, "vwap_partials")
+    run = run_folder(spark, "upsert-order")
+    hours = [r[0] for r in partials.select(F.hour("window_start").alias("h")).distinct().orderBy(F.desc("h")).collect()]
+    batches = [partials.where(F.hour("window_start") == h) for h in hours]
+    for batch in batches + batches[:2]:
+        PJ.upsert_partials(spark, batch, f"{run}/ledger", f"{run}/partials", f"{run}/staging")
+    got = spark_frame(spark.read.schema(PJ.PARTIALS_TABLE).parquet(f"{run}/partials").drop("day"))
+    assert_frames_match(got, duckdb_frame(odd, RUN.PARTIALS_UPSERT_SQL), ["ticker", "window_start", "window_end"])

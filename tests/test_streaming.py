@@ -76,3 +76,15 @@ def test_processor_restart_loses_nothing(spark, odd, tmp_path):
     assert_frames_match(spark_frame(stored.select(*batch.columns)), spark_frame(batch), ["ticker", "window_start"])
     lines = spark.read.text(paths.lines)
     assert lines.count() == stored.count()
+
+
+def test_decoder_reports_record_counts(spark, odd, tmp_path):
+    from ticklake.schemas import MESSAGE
+    from ticklake.streaming import processor as P
+
+    paths = P.JobPaths(str(tmp_path / "observed"))
+    stream = spark.readStream.schema(MESSAGE).option("pathGlobFilter", "tick_messages.parquet").parquet(odd)
+    (q,) = P.start_decoder(spark, stream, paths, {"availableNow": True})
+    q.awaitTermination()
+    records = sum(p.get("observedMetrics", {}).get("topic_records", {}).get("records", 0) for p in q.recentProgress)
+    assert records == spark.read.schema(MESSAGE).parquet(os.path.join(odd, "tick_messages.parquet")).count()

@@ -40,12 +40,15 @@ def merge_vwap_partials(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_vwap(merged).select(*keys, "notional", "total_volume", "vwap")
 
 
-def tumbling_vwap(ticks: DataFrame, time: str, seconds: int = 5) -> DataFrame:
+def tumbling_vwap(ticks: DataFrame, time: str, seconds: int = 5, watermark: str | None = None) -> DataFrame:
     """VWAP per ticker and epoch-aligned window [start, start + seconds) of ``time``.
 
-    Works on batch and streaming frames; on a stream add a watermark on
-    ``time`` first. Empty windows produce no row.
+    Works on batch and streaming frames; on a stream pass ``watermark`` (or
+    set one on ``time`` beforehand) so windows close. Empty windows produce
+    no row.
     """
+    if watermark is not None:
+        ticks = ticks.withWatermark(time, watermark)
     window = F.window(F.col(time), f"{seconds} seconds")
     agg = ticks.groupBy("ticker", window.alias("w")).agg(*vwap_sums())
     return with_vwap(agg).select(

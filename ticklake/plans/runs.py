@@ -202,12 +202,12 @@ def vwap_partials_from_ticks_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partials_upsert_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply stored partials as one delivery per shard, then replay the first delivery again."""
+    """Apply the stored partials as incoming batches, one delivery per shard."""
     run = run_folder(spark, "partials_upsert")
     partials = read_table(spark, folder, "vwap_partials")
     shards = [r[0] for r in partials.select("shard").distinct().orderBy("shard").collect()]
-    deliveries = [partials.where(F.col("shard") == s) for s in shards]
-    for batch in deliveries + deliveries[:1]:
+    for shard in shards:
+        batch = partials.where(F.col("shard") == shard)
         PJ.upsert_partials(spark, batch, f"{run}/ledger", f"{run}/partials", f"{run}/staging")
     return spark.read.schema(PJ.PARTIALS_TABLE).parquet(f"{run}/partials").drop("day")
 

@@ -125,7 +125,20 @@ def start_decoder(spark: SparkSession, messages: DataFrame, paths: JobPaths, tri
         classified.unpersist()
 
     sink = sinks.fan_out(sinks.once_per_batch(paths.decoder_commits, write))
-    return [_start(messages, paths.decoder_checkpoint, trigger, foreach_batch=sink)]
+    counted = messages.observe("topic_records", F.count(F.lit(1)).alias("records"))
+    return [_start(counted, paths.decoder_checkpoint, trigger, foreach_batch=sink)]
+
+
+def records_per_second(query: StreamingQuery) -> float | None:
+    """Topic records the decoder read per second in its latest micro-batch (from observed metrics)."""
+    progress = query.lastProgress
+    if not progress:
+        return None
+    observed = progress.get("observedMetrics", {}).get("topic_records")
+    took = progress["durationMs"].get("triggerExecution", 0) / 1000.0
+    if not observed or took <= 0:
+        return None
+    return observed["records"] / took
 
 
 def start_windowing(
@@ -135,13 +148,15 @@ def start_windowing(
     seconds: int = 5,
     watermark: str = "10 minutes",
     lines_to: str | None = None,
+    extra_sinks: list[Callable[[DataFrame, int], None]] | None = None,
 ) -> list[StreamingQuery]:
     """Stage two: 5-second VWAP over the decoded ticks, stored as validated metric rows.
 
     Copies of a record (same partition and offset, hence the same broker
     timestamp) are dropped with ``dropDuplicates`` keyed on the timestamp too,
     so the dedup state expires with the watermark. ``watermark`` must exceed
-    how far broker timestamps run out of order.
+    how far broker timestamps run out of order. ``extra_sinks`` receive each
+    micro-batch of metric rows too, for example ``sources.jdbc.jdbc_sink``.
     """
     spark.createDataFrame([], D.TICK_RECORD).write.mode("append").parquet(paths.ticks)  # the folder must exist
     ticks = spark.readStream.schema(D.TICK_RECORD).option("recursiveFileLookup", "true").parquet(paths.ticks)
@@ -156,6 +171,7 @@ def start_windowing(
     sink = sinks.fan_out(
         metrics_sink(paths.metrics, paths.metrics_quarantine, paths.metrics_commits),
         lines_sink(lines_to, paths.lines_commits),
+        *(extra_sinks or []),
     )
     return [_start(rows, paths.checkpoint, trigger, foreach_batch=sink)]
 
@@ -168,6 +184,7 @@ def start_tick_processor(
     seconds: int = 5,
     watermark: str = "10 minutes",
     lines_to: str | None = None,
+    extra_sinks: list[Callable[[DataFrame, int], None]] | None = None,
 ) -> list[StreamingQuery]:
     """The processor job over a stream of topic records; returns its two queries.
 
@@ -179,7 +196,7 @@ def start_tick_processor(
     decoder = start_decoder(spark, messages, paths, trigger)
     if trigger.get("availableNow"):
         await_all(decoder)
-    return decoder + start_windowing(spark, paths, trigger, seconds, watermark, lines_to)
+    return decoder + start_windowing(spark, paths, trigger, seconds, watermark, lines_to, extra_sinks)
 
 
 def start_replay(
