@@ -86,5 +86,9 @@ def test_decoder_reports_record_counts(spark, odd, tmp_path):
     stream = spark.readStream.schema(MESSAGE).option("pathGlobFilter", "tick_messages.parquet").parquet(odd)
     (q,) = P.start_decoder(spark, stream, paths, {"availableNow": True})
     q.awaitTermination()
-    records = sum(p.get("observedMetrics", {}).get("topic_records", {}).get("records", 0) for p in q.recentProgress)
+    records = 0
+    for p in q.recentProgress:
+        observed = p["observedMetrics"] if "observedMetrics" in p else {}
+        if "topic_records" in observed:
+            records += observed["topic_records"]["records"]
     assert records == spark.read.schema(MESSAGE).parquet(os.path.join(odd, "tick_messages.parquet")).count()

@@ -134,11 +134,11 @@ def records_per_second(query: StreamingQuery) -> float | None:
     progress = query.lastProgress
     if not progress:
         return None
-    observed = progress.get("observedMetrics", {}).get("topic_records")
-    took = progress["durationMs"].get("triggerExecution", 0) / 1000.0
-    if not observed or took <= 0:
+    observed = progress["observedMetrics"] if "observedMetrics" in progress else {}
+    took = progress["durationMs"]["triggerExecution"] / 1000.0
+    if "topic_records" not in observed or took <= 0:
         return None
-    return observed["records"] / took
+    return observed["topic_records"]["records"] / took
 
 
 def start_windowing(
