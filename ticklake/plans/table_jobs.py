@@ -17,6 +17,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from ticklake.functions.timecols import utc_date
 from ticklake.operators.metrics import complete_rows, dedup_metrics, null_columns, with_day
 from ticklake.schemas import METRIC, METRIC_COLUMNS
+from ticklake.session import remove_own_folder
 
 METRIC_TABLE = StructType(METRIC.fields + [StructField("day", DateType())])
 
@@ -69,7 +70,8 @@ def replace_days(
     """Replace the day partitions present in ``rows`` with exactly ``rows``.
 
     ``rows`` is written to a fresh staging folder first; only then are the
-    matching partitions overwritten from the staged copy. ``layout`` is
+    matching partitions overwritten from the staged copy, and the staging
+    folder (created here) is removed. ``layout`` is
     passed to ``ordered_for_reads``.
     """
     staging = f"{staging_root}/stage-{uuid.uuid4().hex}"
@@ -81,6 +83,7 @@ def replace_days(
         .partitionBy("day")
         .parquet(table)
     )
+    remove_own_folder(spark, staging)
 
 
 def compact_metrics(spark: SparkSession, table: str, staging_root: str) -> None:
