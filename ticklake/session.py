@@ -20,10 +20,26 @@ UTC_SETTINGS = {
 }
 
 
+# Streaming state (dedup keys, open windows) kept in RocksDB off the JVM heap,
+# with changelog checkpoints so each micro-batch uploads only what changed.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings every job here assumes (UTC, AQE)."""
+    """Apply the runtime settings every job here assumes (UTC, AQE), and RocksDB
+    streaming state unless the cluster already chose a state store."""
     for key, value in UTC_SETTINGS.items():
         spark.conf.set(key, value)
+    default_provider = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    current = spark.conf.get("spark.sql.streaming.stateStore.providerClass", default_provider)
+    if current == default_provider:
+        for key, value in STATE_STORE_SETTINGS.items():
+            spark.conf.set(key, value)
     return spark
 
 
