@@ -8,6 +8,7 @@ temporary folder would lose data when an executor goes away.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,14 +47,19 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the cluster names none: jobs that write must not fall back to
-    a machine-local folder.
+    Raises when a cluster names none: jobs that write must not fall back to a
+    machine-local folder there. A local-mode session without the setting gets
+    a temporary folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own temporary folder serves.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ticklake-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set; name a shared folder for tables and checkpoints"
