@@ -78,6 +78,14 @@ def test_processor_restart_loses_nothing(spark, odd, tmp_path):
     assert lines.count() == stored.count()
 
 
+def quarantined_count(spark, folder):
+    from ticklake.operators import decode as D
+    from ticklake.schemas import MESSAGE
+
+    msgs = spark.read.schema(MESSAGE).parquet(os.path.join(folder, "tick_messages.parquet"))
+    return D.quarantined_stream(D.classify_records(msgs)).count()
+
+
 def test_decoder_reports_record_counts(spark, odd, tmp_path):
     from ticklake.schemas import MESSAGE
     from ticklake.streaming import processor as P
@@ -86,6 +94,7 @@ def test_decoder_reports_record_counts(spark, odd, tmp_path):
     stream = spark.readStream.schema(MESSAGE).option("pathGlobFilter", "tick_messages.parquet").parquet(odd)
     (q,) = P.start_decoder(spark, stream, paths, {"availableNow": True})
     q.awaitTermination()
+    assert P.quarantine_table(spark, paths).count() == quarantined_count(spark, odd)
     records = 0
     for p in q.recentProgress:
         observed = p["observedMetrics"] if "observedMetrics" in p else {}

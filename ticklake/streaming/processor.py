@@ -34,6 +34,7 @@ from ticklake.operators import vwap as V
 from ticklake.operators.rollup import ROLLUP_COLUMNS
 from ticklake.plans.table_jobs import store_metrics
 from ticklake.schemas import METRIC
+from ticklake.session import ensure_folder
 from ticklake.streaming import closing, sinks
 
 
@@ -104,29 +105,63 @@ def lines_sink(target: str | None, commits: str) -> Callable[[DataFrame, int], N
     return sinks.once_per_batch(commits, write)
 
 
-def start_decoder(spark: SparkSession, messages: DataFrame, paths: JobPaths, trigger: dict) -> list[StreamingQuery]:
-    """Stage one of the processor: decode each micro-batch of topic records once.
+RECORD_COLUMNS = ["partition", "offset", "arrival_time", "ticker", "price", "volume", "timestamp", "value", "error"]
 
-    Decoded ticks go to ``paths.ticks`` and failing records (raw text and
-    reason) to ``paths.quarantine``, both partitioned by the UTC day of
-    arrival. The stage keeps no state, so its cost is the parse itself; a
-    replayed batch can append its rows again, which the windowing stage
-    removes with its (partition, offset) dedup.
-    """
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        # Decode inside the batch: a micro-batch read from a few large row
-        # groups is spread over every core first.
-        classified = D.classify_records(D.spread(batch)).persist()
-        ticks = D.decoded_records(classified).withColumn("day", utc_date(F.col("arrival_time")))
-        bad = D.quarantined_stream(classified).withColumn("day", utc_date(F.col("arrival_time")))
-        ticks.write.mode("append").partitionBy("day").parquet(paths.ticks)
-        bad.write.mode("append").partitionBy("day").parquet(paths.quarantine)
-        classified.unpersist()
-
-    sink = sinks.fan_out(sinks.once_per_batch(paths.decoder_commits, write))
+def decoded_record_schema():
+    """Schema of the processor's records table: decoded fields, raw text of failures, outcome and day."""
+    from pyspark.sql.types import DateType, StringType, StructField, StructType
+
+    return StructType(
+        D.TICK_RECORD.fields
+        + [
+            StructField("value", StringType()),
+            StructField("error", StringType()),
+            StructField("outcome", StringType()),
+            StructField("day", DateType()),
+        ]
+    )
+
+
+def start_decoder(
+    spark: SparkSession, messages: DataFrame, paths: JobPaths, trigger: dict, spread_to: int | None = None
+) -> list[StreamingQuery]:
+    """Stage one of the processor: decode every topic record once, keeping no state.
+
+    Each record is written to the records table at ``paths.records`` with its
+    typed tick or its raw text and rejection reason, partitioned by outcome
+    (``ok`` or ``quarantine``) and UTC day of arrival. Spark's file sink
+    commits each micro-batch exactly once and keeps a log of its files, so
+    the windowing stage reads new files from that log instead of listing
+    the folder. ``spread_to`` round-robins records over that many tasks
+    before decoding, for sources with fewer partitions than cores (for
+    Kafka prefer the source's ``minPartitions``).
+    """
+    if spread_to:
+        messages = messages.repartition(spread_to)
     counted = messages.observe("topic_records", F.count(F.lit(1)).alias("records"))
-    return [_start(counted, paths.decoder_checkpoint, trigger, foreach_batch=sink)]
+    classified = D.classify_records(counted)
+    ok = F.col("error").isNull()
+    records = classified.select(
+        *[c for c in RECORD_COLUMNS if c != "value"],
+        F.when(~ok, F.col("value")).alias("value"),
+        F.when(ok, F.lit("ok")).otherwise(F.lit("quarantine")).alias("outcome"),
+        utc_date(F.col("arrival_time")).alias("day"),
+    ).select(*[f.name for f in decoded_record_schema().fields])
+    return [_start(records, paths.decoder_checkpoint, trigger, path=paths.records, partition_by=["outcome", "day"])]
+
+
+def decoded_ticks_stream(spark: SparkSession, paths: JobPaths) -> DataFrame:
+    """Stream of decoded ticks from the records table (the ``outcome=ok`` partitions)."""
+    ensure_folder(spark, paths.records)  # the decoder may not have committed its first batch yet
+    records = spark.readStream.schema(decoded_record_schema()).parquet(paths.records)
+    return records.where(F.col("outcome") == "ok").select(*D.TICK_COLUMNS)
+
+
+def quarantine_table(spark: SparkSession, paths: JobPaths) -> DataFrame:
+    """Records that failed decoding, with raw text and reason, read from the records table."""
+    records = spark.read.schema(decoded_record_schema()).parquet(paths.records)
+    return records.where(F.col("outcome") == "quarantine").select(*D.QUARANTINE_COLUMNS, "day")
 
 
 def records_per_second(query: StreamingQuery) -> float | None:
@@ -158,8 +193,7 @@ def start_windowing(
     how far broker timestamps run out of order. ``extra_sinks`` receive each
     micro-batch of metric rows too, for example ``sources.jdbc.jdbc_sink``.
     """
-    spark.createDataFrame([], D.TICK_RECORD).write.mode("append").parquet(paths.ticks)  # the folder must exist
-    ticks = spark.readStream.schema(D.TICK_RECORD).option("recursiveFileLookup", "true").parquet(paths.ticks)
+    ticks = decoded_ticks_stream(spark, paths)
     markers = closing.control_stream(spark, paths.control, D.TICK_RECORD)
     deduped = (
         ticks.unionByName(markers)
@@ -185,6 +219,7 @@ def start_tick_processor(
     watermark: str = "10 minutes",
     lines_to: str | None = None,
     extra_sinks: list[Callable[[DataFrame, int], None]] | None = None,
+    spread_to: int | None = None,
 ) -> list[StreamingQuery]:
     """The processor job over a stream of topic records; returns its two queries.
 
@@ -193,7 +228,7 @@ def start_tick_processor(
     ``availableNow`` trigger the decoder drains first, so the windowing run
     sees every decoded tick.
     """
-    decoder = start_decoder(spark, messages, paths, trigger)
+    decoder = start_decoder(spark, messages, paths, trigger, spread_to)
     if trigger.get("availableNow"):
         await_all(decoder)
     return decoder + start_windowing(spark, paths, trigger, seconds, watermark, lines_to, extra_sinks)

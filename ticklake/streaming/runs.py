@@ -41,7 +41,8 @@ def tick_stream_vwap_run(spark: SparkSession, folder: str) -> DataFrame:
 
     def start(trigger: dict):
         messages = stream_table(spark, folder, "tick_messages")
-        return P.start_tick_processor(spark, messages, paths, trigger, lines_to=paths.lines)
+        cores = spark.sparkContext.defaultParallelism
+        return P.start_tick_processor(spark, messages, paths, trigger, lines_to=paths.lines, spread_to=cores)
 
     P.close_and_drain(spark, start, paths.control, TICK_RECORD, "arrival_time")
     return read_metrics_table(spark, paths.metrics).select(*METRIC_COLUMNS)
