@@ -101,3 +101,14 @@ def test_decoder_reports_record_counts(spark, odd, tmp_path):
         if "topic_records" in observed:
             records += observed["topic_records"]["records"]
     assert records == spark.read.schema(MESSAGE).parquet(os.path.join(odd, "tick_messages.parquet")).count()
+
+
+def test_replayed_batch_is_skipped(spark, tmp_path):
+    from ticklake.streaming.sinks import once_per_batch
+
+    calls = []
+    write = once_per_batch(str(tmp_path / "commits"), lambda batch, batch_id: calls.append(batch_id))
+    df = spark.range(3)
+    for batch_id in (0, 1, 1, 2, 2):
+        write(df, batch_id)
+    assert calls == [0, 1, 2]

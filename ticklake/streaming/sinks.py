@@ -1,11 +1,12 @@
 """Micro-batch sinks with replay protection.
 
-``foreachBatch`` may run a batch again after a failure. Each sink records
-the ids of the batches it finished in a small commit folder beside its
-table and skips a batch it already finished. A crash between the write and
-the commit record can still repeat a batch, so sinks are at-least-once;
-window rows are keyed by (ticker, window_start), which the metrics dedup
-job uses to remove such repeats.
+``foreachBatch`` may run a batch again after a failure; batch ids only grow,
+and only the latest batch is ever run again. Each sink therefore keeps one
+small record of the last batch it finished (overwritten every batch, so it
+does not grow) and skips a batch whose id is not newer. A crash between the
+write and the record can still repeat a batch, so sinks are at-least-once;
+window rows are keyed by (ticker, window_start), which the metrics dedup job
+uses to remove such repeats.
 """
 
 from __future__ import annotations
@@ -16,16 +17,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _done(spark: SparkSession, commits: str, batch_id: int) -> bool:
+def _last_finished(spark: SparkSession, commits: str) -> int | None:
     try:
-        spark.read.parquet(f"{commits}/batch={batch_id}").limit(1).collect()
-        return True
+        row = spark.read.schema("batch_id long").parquet(commits).agg({"batch_id": "max"}).first()
     except AnalysisException:
-        return False
+        return None
+    return row[0] if row else None
 
 
 def _mark(spark: SparkSession, commits: str, batch_id: int) -> None:
-    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(f"{commits}/batch={batch_id}")
+    spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("overwrite").parquet(commits)
 
 
 def once_per_batch(commits: str, write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
@@ -33,7 +34,8 @@ def once_per_batch(commits: str, write: Callable[[DataFrame, int], None]) -> Cal
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if _done(spark, commits, batch_id):
+        last = _last_finished(spark, commits)
+        if last is not None and batch_id <= last:
             return
         write(batch, batch_id)
         _mark(spark, commits, batch_id)
