@@ -70,7 +70,11 @@ TICKER_SERIES_RANGE = (_ts(2026, 3, 2, 20), _ts(2026, 3, 2, 21))
 
 
 def ticker_series_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Dashboard read of the busiest ticker's stored rows over one hour, newest first."""
+    """Dashboard read of the busiest ticker's stored rows over one hour, newest first.
+
+    The metric rows are stored first as the day-partitioned table the
+    processor maintains, so the read prunes to the days the range touches.
+    """
     run = run_folder(spark, "ticker_series")
     table = TJ.read_metrics_table(spark, _stored_metrics(spark, folder, run))
     ticker = busiest(read_table(spark, folder, "vwap_metrics"))
