@@ -22,6 +22,7 @@ from ticklake.functions.timecols import utc_date
 from ticklake.operators.rollup import ROLLUP_COLUMNS, refresh_range, refreshed_rollup, rollup_metrics
 from ticklake.plans.table_jobs import replace_days
 from ticklake.schemas import ROLLUP
+from ticklake.session import checkpoint_root
 
 def rollup_order() -> list:
     return [F.col("day"), F.col("ticker"), F.col("bucket")]
@@ -132,6 +133,7 @@ def refresh_schedule(
     first_lo, _ = refresh_range(times[0], start_offset, end_offset)
     visible = metrics.where((F.col("time") < F.lit(times[-1])) & (F.col("time") >= F.lit(first_lo)))
     per_bucket = rollup_metrics(visible).select(*ROLLUP_COLUMNS).cache()
+    checkpoint_root(spark)  # checkpoints go to the shared folder the session names
     start = read_rollup(spark, table).select(*ROLLUP_COLUMNS).checkpoint()
     covered: list[tuple[datetime, datetime]] = []
     try:
