@@ -284,7 +284,12 @@ def start_processing_time_vwap(
 def start_minute_rollup(
     spark: SparkSession, metrics: DataFrame, paths: JobPaths, trigger: dict, watermark: str = "1 hour"
 ) -> list[StreamingQuery]:
-    """Per-minute rollup of the metrics stream; each bucket is written once it closes."""
+    """Per-minute rollup of the metrics stream; each bucket is written once it closes.
+
+    A bucket closes when the watermark (the newest insert time seen, minus
+    ``watermark``) passes its end; a metric row arriving later than that is
+    too late for its bucket and is left to the scheduled refresh.
+    """
     complete = M.complete_rows(metrics)
     markers = closing.control_stream(spark, paths.control, METRIC)
     timed = complete.unionByName(markers).withWatermark("time", watermark)
