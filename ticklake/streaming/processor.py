@@ -1,9 +1,10 @@
 """The streaming jobs.
 
-* ``start_tick_processor``: topic records -> decoded ticks (failures to a
-  quarantine table) -> 5-second VWAP per ticker on arrival time -> validated
-  metric rows in the day-partitioned metrics table, plus one text line per
-  result.
+* ``start_tick_processor``: topic records -> a records table of decoded
+  ticks and quarantined failures (``start_decoder``) -> 5-second VWAP per
+  ticker on arrival time -> validated metric rows in the day-partitioned
+  metrics table, plus one text line per result (``start_windowing``).
+* ``start_producer``: random ticks published at a fixed rate.
 * ``start_replay``: stored ticks replayed with ``arrival_time`` as the clock.
 * ``start_landing``: raw topic records landed unchanged by day.
 * ``start_processing_time_vwap``: windows on the wall clock at which the job
