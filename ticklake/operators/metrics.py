@@ -65,14 +65,16 @@ def dedup_metrics(metrics: DataFrame) -> DataFrame:
     """One row per (ticker, window_start) for true windows; identical rows collapse otherwise.
 
     Kept row: earliest ``time``, then smallest ``vwap``, then smallest
-    ``total_volume``. Groups are a window's retried inserts, so the window
-    partitions stay small even for a busy ticker.
+    ``total_volume``. Identical rows are collapsed first with a
+    partial-aggregated ``distinct`` (so even a flood of copies reaches the
+    shuffle as one row per task); what remains per window are its distinct
+    retried inserts, which the ranking window sorts.
     """
-    rows = complete_rows(metrics)
+    rows = complete_rows(metrics).distinct()
     windowed = rows.where(F.col("window_start") < F.col("window_end"))
     order = Window.partitionBy("ticker", "window_start").orderBy("time", "vwap", "total_volume", "window_end")
     kept = windowed.withColumn("_n", F.row_number().over(order)).where(F.col("_n") == 1).drop("_n")
-    stamped = rows.where(~(F.col("window_start") < F.col("window_end"))).distinct()
+    stamped = rows.where(~(F.col("window_start") < F.col("window_end")))
     return kept.unionByName(stamped)
 
 

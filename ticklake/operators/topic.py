@@ -20,26 +20,61 @@ def record_positions(messages: DataFrame) -> DataFrame:
     return messages.select("partition", "offset", "timestamp", "key").distinct()
 
 
-def retry_duplicates(messages: DataFrame, within_seconds: float = 1.0) -> DataFrame:
+def retry_duplicates(messages: DataFrame, within_seconds: float = 1.0, chunk_offsets: int = 1_000_000) -> DataFrame:
     """Records written twice by a producer retry: same partition, key and body within a second.
 
     Bodies are compared through their SHA-256 digest, so the shuffle carries
-    32 bytes per record instead of the body text.
+    32 bytes per record instead of the body text. Each record's predecessor
+    in its (partition, key, body) group is found within chunks of
+    ``chunk_offsets`` offsets; the first record of a chunk takes the last
+    record of the nearest earlier chunk of its group, from one summary row
+    per chunk. A group of many retries thus never lands in one task.
     """
     recs = (
         messages.where(F.col("value").isNotNull())
-        .select("partition", "offset", "timestamp", "key", F.unhex(F.sha2("value", 256)).alias("digest"))
+        .select(
+            "partition",
+            "offset",
+            "timestamp",
+            "key",
+            F.unhex(F.sha2("value", 256)).alias("digest"),
+            F.floor(F.col("offset") / F.lit(chunk_offsets)).alias("chunk"),
+        )
         .distinct()
     )
-    order = Window.partitionBy("partition", "key", "digest").orderBy("offset")
-    prev_offset = F.lag("offset").over(order)
-    prev_time = F.lag("timestamp").over(order)
-    flagged = recs.select(
-        "partition", "offset", "key", "timestamp", prev_offset.alias("original_offset"), prev_time.alias("_pt")
+    group = ["partition", "key", "digest"]
+    inner = Window.partitionBy(*group, "chunk").orderBy("offset")
+    linked = recs.select(
+        *group,
+        "chunk",
+        "offset",
+        "timestamp",
+        F.lag("offset").over(inner).alias("prev_offset"),
+        F.lag("timestamp").over(inner).alias("prev_time"),
     )
-    close = F.abs(seconds_between(F.col("timestamp"), F.col("_pt"))) <= within_seconds
-    return flagged.where(F.col("original_offset").isNotNull() & close).select(
-        "partition", "offset", "original_offset", "key", "timestamp"
+    last = F.max(F.struct("offset", "timestamp"))
+    chunks = recs.groupBy(*group, "chunk").agg(last.alias("last"))
+    across = Window.partitionBy(*group).orderBy("chunk")
+    carry = chunks.select(
+        *group,
+        "chunk",
+        F.lag(F.col("last.offset")).over(across).alias("carry_offset"),
+        F.lag(F.col("last.timestamp")).over(across).alias("carry_time"),
+    )
+    firsts = linked.where(F.col("prev_offset").isNull()).join(carry, [*group, "chunk"], "left").select(
+        *group, "offset", "timestamp", F.col("carry_offset").alias("prev_offset"), F.col("carry_time").alias("prev_time")
+    )
+    rest = linked.where(F.col("prev_offset").isNotNull()).select(
+        *group, "offset", "timestamp", "prev_offset", "prev_time"
+    )
+    pairs = rest.unionByName(firsts)
+    close = F.abs(seconds_between(F.col("timestamp"), F.col("prev_time"))) <= within_seconds
+    return pairs.where(F.col("prev_offset").isNotNull() & close).select(
+        "partition",
+        "offset",
+        F.col("prev_offset").alias("original_offset"),
+        "key",
+        "timestamp",
     )
 
 
