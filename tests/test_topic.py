@@ -17,3 +17,17 @@ def test_retry_duplicates_any_chunk(spark, odd, chunk):
     msgs = spark.read.schema(MESSAGE).parquet(os.path.join(odd, "tick_messages.parquet"))
     got = spark_frame(T.retry_duplicates(msgs, chunk_offsets=chunk))
     assert_frames_match(got, duckdb_frame(odd, PRODUCER_RETRY_DUPLICATES_SQL), ["partition", "offset"])
+
+
+@pytest.mark.parametrize("chunk", [1, 7, 3600])
+def test_chunked_tick_reports_any_chunk(spark, odd, chunk):
+    from ticklake.operators import quality as Q
+    from ticklake.operators import vwap as V
+    from ticklake.plans import tick_reports as TR
+    from ticklake.schemas import TICK_HISTORY
+
+    history = spark.read.schema(TICK_HISTORY).parquet(os.path.join(odd, "tick_history.parquet"))
+    cum = spark_frame(V.cumulative_vwap(history, "arrival_time", chunk_seconds=chunk))
+    assert_frames_match(cum, duckdb_frame(odd, TR.INTRADAY_CUMULATIVE_VWAP_SQL), ["ticker", "arrival_time"])
+    gaps = spark_frame(Q.activity_gaps(history, chunk_seconds=chunk))
+    assert_frames_match(gaps, duckdb_frame(odd, TR.TICKER_ACTIVITY_GAPS_SQL), ["ticker"])
