@@ -253,8 +253,11 @@ def tick_producer_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def tick_republish_run(spark: SparkSession, folder: str) -> DataFrame:
     """Encode stored ticks as messages keyed by ticker and publish them in arrival order per ticker."""
-    history = read_table(spark, folder, "tick_history")
-    ordered = history.repartitionByRange("ticker", "arrival_time").sortWithinPartitions("ticker", "arrival_time")
+    # A row id breaks ties among identical copies, so range partitioning can
+    # split even a flood of copies of one tick; their mutual order is free.
+    history = read_table(spark, folder, "tick_history").withColumn("_row", F.monotonically_increasing_id())
+    order = ["ticker", "arrival_time", "_row"]
+    ordered = history.repartitionByRange(*order).sortWithinPartitions(*order)
     topic = f"{run_folder(spark, 'tick_republish')}/topic"
     TOPIC.land_messages(encode_ticks(ordered), topic, "market.ticks")
     return spark.read.parquet(topic).select("key", "value")
