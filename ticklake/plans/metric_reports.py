@@ -12,7 +12,8 @@ from ticklake.operators import rollup as R
 from ticklake.operators import vwap as V
 from ticklake.sources.tables import read_table
 
-_COMPLETE = (
+# Metric rows storage accepts: no column is null.
+COMPLETE_ROWS_SQL = (
     "time IS NOT NULL AND ticker IS NOT NULL AND vwap IS NOT NULL AND total_volume IS NOT NULL "
     "AND window_start IS NOT NULL AND window_end IS NOT NULL"
 )
@@ -42,7 +43,7 @@ def _rollup_sql(seconds: int) -> str:
     return f"""
 SELECT {_minute('time', seconds)} AS bucket, ticker, avg(vwap) AS avg_vwap,
        CAST(sum(total_volume) AS BIGINT) AS total_volume
-FROM vwap_metrics WHERE {_COMPLETE} GROUP BY 1, 2
+FROM vwap_metrics WHERE {COMPLETE_ROWS_SQL} GROUP BY 1, 2
 """
 
 
@@ -64,7 +65,7 @@ WEIGHTED_MINUTE_VWAP_SQL = f"""
 SELECT {_minute('time')} AS bucket, ticker, count(*) AS windows,
        CAST(sum(total_volume) AS BIGINT) AS total_volume,
        CASE WHEN sum(total_volume) > 0 THEN sum(vwap * total_volume) / sum(total_volume) ELSE 0.0 END AS vwap
-FROM vwap_metrics WHERE {_COMPLETE} GROUP BY 1, 2
+FROM vwap_metrics WHERE {COMPLETE_ROWS_SQL} GROUP BY 1, 2
 """
 
 
@@ -116,7 +117,7 @@ def metrics_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 METRICS_DEDUP_SQL = f"""
-WITH c AS (SELECT * FROM vwap_metrics WHERE {_COMPLETE}),
+WITH c AS (SELECT * FROM vwap_metrics WHERE {COMPLETE_ROWS_SQL}),
 k AS (
   SELECT *, row_number() OVER (PARTITION BY ticker, window_start ORDER BY time, vwap, total_volume, window_end) AS n
   FROM c WHERE window_start < window_end
@@ -136,7 +137,7 @@ SELECT ticker, count(*) AS rows,
        count(*) FILTER (WHERE (epoch_us(time) - epoch_us(window_end)) / 1e6 > 60) AS late_rows,
        max((epoch_us(time) - epoch_us(window_end)) / 1e6) AS max_lag_seconds,
        avg((epoch_us(time) - epoch_us(window_end)) / 1e6) AS mean_lag_seconds
-FROM vwap_metrics WHERE {_COMPLETE} AND window_start < window_end GROUP BY ticker
+FROM vwap_metrics WHERE {COMPLETE_ROWS_SQL} AND window_start < window_end GROUP BY ticker
 """
 
 
@@ -148,7 +149,7 @@ TICKER_LATEST_VWAP_SQL = f"""
 SELECT time, ticker, vwap, total_volume, window_start, window_end FROM (
   SELECT *, row_number() OVER (PARTITION BY ticker
                                ORDER BY time DESC, window_end DESC, vwap DESC, total_volume DESC) AS n
-  FROM vwap_metrics WHERE {_COMPLETE}
+  FROM vwap_metrics WHERE {COMPLETE_ROWS_SQL}
 ) WHERE n = 1
 """
 

@@ -20,7 +20,7 @@ from ticklake.operators.producer import encode_ticks, synthetic_ticks
 from ticklake.plans import partials_jobs as PJ
 from ticklake.plans import rollup_jobs as RJ
 from ticklake.plans import table_jobs as TJ
-from ticklake.plans.metric_reports import _COMPLETE as COMPLETE_SQL
+from ticklake.plans.metric_reports import COMPLETE_ROWS_SQL as COMPLETE_SQL
 from ticklake.plans.metric_reports import METRICS_DEDUP_SQL, busiest
 from ticklake.plans.tick_reports import replay_sql
 from ticklake.schemas import METRIC_COLUMNS
