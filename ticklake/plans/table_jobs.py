@@ -57,7 +57,9 @@ def store_metrics(metrics: DataFrame, table: str, quarantine: str, layout: str =
     tagged = null_columns(metrics)
     good = with_day(tagged.where(F.col("error").isNull()).select(*METRIC_COLUMNS))
     ordered_for_reads(good, layout=layout).write.mode("append").partitionBy("day").parquet(table)
-    tagged.where(F.col("error").isNotNull()).write.mode("append").parquet(quarantine)
+    rejected = tagged.where(F.col("error").isNotNull())
+    if not rejected.isEmpty():  # no empty files for batches without rejects
+        rejected.write.mode("append").parquet(quarantine)
 
 
 def read_metrics_table(spark: SparkSession, table: str) -> DataFrame:
