@@ -96,3 +96,12 @@ def test_validate_fail_mode(spark, odd):
     metrics = spark.read.schema(METRIC).parquet(os.path.join(odd, "vwap_metrics.parquet"))
     with pytest.raises(Exception, match="metric row with null columns"):
         validate_metrics(metrics, on_error="fail").collect()
+
+
+def test_round_cents_edges(spark):
+    from ticklake.operators.producer import round_cents
+
+    values = [1.005, 0.125, -0.125, 349.996, 50.0, 349.994]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r.c for r in df.select(round_cents(F.col("x")).alias("c")).collect()]
+    assert got == [1.0, 0.13, -0.12, 350.0, 50.0, 349.99]
