@@ -105,3 +105,14 @@ def test_round_cents_edges(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r.c for r in df.select(round_cents(F.col("x")).alias("c")).collect()]
     assert got == [1.0, 0.13, -0.12, 350.0, 50.0, 349.99]
+
+
+def test_producer_rejects_empty_list_and_low_rate(spark):
+    import pytest
+
+    from ticklake.operators.producer import tick_stream
+
+    with pytest.raises(ValueError):
+        synthetic_ticks(spark, 10, [], seed=1, epoch_second=0)
+    with pytest.raises(ValueError):
+        tick_stream(spark, 0, SYMBOLS, seed=1)
