@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from tests.compare import assert_frames_match, spark_frame
 from ticklake.plans import forecast as FC
@@ -112,3 +113,29 @@ def test_replayed_batch_is_skipped(spark, tmp_path):
     for batch_id in (0, 1, 1, 2, 2):
         write(df, batch_id)
     assert calls == [0, 1, 2]
+
+
+def test_producer_to_processor(spark, tmp_path):
+    from ticklake.operators import vwap as V
+    from ticklake.operators.decode import TICK_RECORD
+    from ticklake.operators.producer import encode_ticks, synthetic_ticks
+    from ticklake.schemas import MESSAGE
+    from ticklake.sources.topic import land_messages
+    from ticklake.streaming import processor as P
+
+    topic = str(tmp_path / "topic")
+    ticks = synthetic_ticks(spark, 20000, ["AAA", "BBB", "CCC"], seed=9, epoch_second=1772496000)
+    land_messages(encode_ticks(ticks), topic, "market.ticks")
+    paths = P.JobPaths(str(tmp_path / "processor"))
+
+    def start(trigger):
+        return P.start_tick_processor(spark, spark.readStream.schema(MESSAGE).parquet(topic), paths, trigger)
+
+    P.close_and_drain(spark, start, paths.control, TICK_RECORD, "arrival_time")
+    stored = spark.read.parquet(paths.metrics)
+    landed = spark.read.schema(MESSAGE).parquet(topic)
+    assert P.quarantine_table(spark, paths).count() == 0
+    by_ticker = {r.ticker: r.v for r in stored.groupBy("ticker").agg(F.sum("total_volume").alias("v")).collect()}
+    want = {r.ticker: r.total_volume for r in V.vwap_by_key(ticks).collect()}
+    assert by_ticker == want
+    assert landed.select("partition", "offset").distinct().count() == 20000

@@ -56,9 +56,21 @@ def write_tick_topic(messages: DataFrame, servers: str, topic: str) -> None:
 
 
 def land_messages(messages: DataFrame, folder: str, topic: str, partitions: int = 8) -> None:
-    """Append messages to a folder topic, spread over ``partitions`` by key hash like a keyed producer."""
+    """Append messages to a folder topic with the broker's record columns.
+
+    Records are spread over ``partitions`` by key hash like a keyed producer,
+    get unique increasing offsets (not contiguous) and the landing time as
+    their timestamp, so the processor can read the folder like the topic.
+    """
     part = F.when(F.col("key").isNull(), F.lit(0)).otherwise(F.pmod(F.hash("key"), F.lit(partitions)))
-    rows = messages.select("key", "value", F.lit(topic).alias("topic"), part.cast("int").alias("partition"))
+    rows = messages.select(
+        "key",
+        "value",
+        F.lit(topic).alias("topic"),
+        part.cast("int").alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+    )
     rows.write.mode("append").parquet(folder)
 
 
