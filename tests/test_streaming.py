@@ -139,3 +139,16 @@ def test_producer_to_processor(spark, tmp_path):
     want = {r.ticker: r.total_volume for r in V.vwap_by_key(ticks).collect()}
     assert by_ticker == want
     assert landed.select("partition", "offset").distinct().count() == 20000
+
+
+def test_records_per_second_from_progress():
+    from ticklake.streaming.processor import records_per_second
+
+    class Progress:  # stand-in for a query's last progress report
+        lastProgress = {"observedMetrics": {"topic_records": {"records": 500}}, "durationMs": {"triggerExecution": 250}}
+
+    class Idle:
+        lastProgress = None
+
+    assert records_per_second(Progress()) == 2000.0
+    assert records_per_second(Idle()) is None
