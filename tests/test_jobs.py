@@ -110,3 +110,19 @@ def test_partials_upsert_any_order_and_replay(spark, odd):
         PJ.upsert_partials(spark, batch, f"{run}/ledger", f"{run}/partials", f"{run}/staging")
     got = spark_frame(spark.read.schema(PJ.PARTIALS_TABLE).parquet(f"{run}/partials").drop("day"))
     assert_frames_match(got, duckdb_frame(odd, RUN.PARTIALS_UPSERT_SQL), ["ticker", "window_start", "window_end"])
+
+
+def test_stored_days_are_ordered_for_reads(spark, sf001):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    run = run_folder(spark, "layout")
+    TJ.store_metrics(read_table(spark, sf001, "vwap_metrics"), f"{run}/m", f"{run}/q")
+    folder = f"{run}/m".replace("file:", "")
+    for day in glob.glob(f"{folder}/day=*"):
+        keys = []
+        for path in sorted(glob.glob(f"{day}/*.parquet")):
+            t = pq.read_table(path, columns=["ticker", "time"]).to_pylist()
+            keys.extend((r["ticker"], -r["time"].timestamp()) for r in t)
+        assert keys == sorted(keys), day
