@@ -126,3 +126,13 @@ def test_stored_days_are_ordered_for_reads(spark, sf001):
             t = pq.read_table(path, columns=["ticker", "time"]).to_pylist()
             keys.extend((r["ticker"], -r["time"].timestamp()) for r in t)
         assert keys == sorted(keys), day
+
+
+def test_ticker_series_limit_keeps_newest(spark, sf001):
+    run = run_folder(spark, "series-limit")
+    TJ.store_metrics(read_table(spark, sf001, "vwap_metrics"), f"{run}/m", f"{run}/q")
+    table = TJ.read_metrics_table(spark, f"{run}/m")
+    ticker = RUN.busiest(read_table(spark, sf001, "vwap_metrics"))
+    full = [r.time for r in M.ticker_series(table, ticker, *RUN.TICKER_SERIES_RANGE).collect()]
+    top = [r.time for r in M.ticker_series(table, ticker, *RUN.TICKER_SERIES_RANGE, limit=5).collect()]
+    assert top == full[:5] and len(top) == min(5, len(full))
