@@ -136,3 +136,10 @@ def test_ticker_series_limit_keeps_newest(spark, sf001):
     full = [r.time for r in M.ticker_series(table, ticker, *RUN.TICKER_SERIES_RANGE).collect()]
     top = [r.time for r in M.ticker_series(table, ticker, *RUN.TICKER_SERIES_RANGE, limit=5).collect()]
     assert top == full[:5] and len(top) == min(5, len(full))
+
+
+def test_rollup_series_oldest_first(spark, sf001):
+    from ticklake.plans import metric_reports as MR
+
+    buckets = [r.bucket for r in MR.rollup_series_report(spark, sf001).collect()]
+    assert buckets and buckets == sorted(buckets)
