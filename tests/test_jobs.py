@@ -120,12 +120,20 @@ def test_stored_days_are_ordered_for_reads(spark, sf001):
     run = run_folder(spark, "layout")
     TJ.store_metrics(read_table(spark, sf001, "vwap_metrics"), f"{run}/m", f"{run}/q")
     folder = f"{run}/m".replace("file:", "")
-    for day in glob.glob(f"{folder}/day=*"):
-        keys = []
-        for path in sorted(glob.glob(f"{day}/*.parquet")):
-            t = pq.read_table(path, columns=["ticker", "time"]).to_pylist()
-            keys.extend((r["ticker"], -r["time"].timestamp()) for r in t)
-        assert keys == sorted(keys), day
+
+    def check():
+        days = glob.glob(f"{folder}/day=*")
+        assert days
+        for day in days:
+            keys = []
+            for path in sorted(glob.glob(f"{day}/*.parquet")):
+                t = pq.read_table(path, columns=["ticker", "time"]).to_pylist()
+                keys.extend((r["ticker"], -r["time"].timestamp()) for r in t)
+            assert keys == sorted(keys), day
+
+    check()
+    TJ.compact_metrics(spark, f"{run}/m", f"{run}/s")
+    check()
 
 
 def test_ticker_series_limit_keeps_newest(spark, sf001):
