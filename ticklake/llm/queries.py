@@ -4,14 +4,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ticklake.llm import decontamination, line_dedup, packing, shards, url_filter
+from ticklake.llm import decontamination, language_model, line_dedup, near_duplicates, packing, shards, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def near_duplicates_by_document(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each document is in, and which one of it stays."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return near_duplicates.near_duplicate_classes(documents).select("doc_id", "class_id", "kept")
+
+
 def even_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 24 shards of nearly equal bytes."""
     return shards.shard_by_bytes(_table(spark, folder, "documents"), 24)
@@ -35,3 +42,8 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 1024 tokens."""
     return packing.pack_documents(_table(spark, folder, "documents"), with_ids=False)
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability under a language model of four fifths of them."""
+    return language_model.score_documents(_table(spark, folder, "documents"), language_model.held_out_fold(F.col("doc_id"), 5, 1))
