@@ -115,9 +115,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def link_texts(texts: DataFrame, stage: Stage, threshold: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """``node`` and ``component`` of all texts (``node``, ``text``) that link with a different one.
 
-    In each band, every text is compared with one other, never with all. Where a band still
-    holds several components, one text of each is compared with another's, again and again
-    until that gives no new link.
+    In each band, every text is compared with one other, never with all. While a band holds
+    several components, a text of each is compared with one of another, until a turn gives
+    no new link.
     """
     signed = texts.mapInArrow(_bands(bands, rows), "node long, bands array<bigint>").dropDuplicates(["node"])
     member = stage.keep(signed).select("node", F.explode("bands").alias("band"))
@@ -125,25 +125,27 @@ def link_texts(texts: DataFrame, stage: Stage, threshold: float = SIMILARITY, ba
     member = stage.keep(member.join(shared.select("band"), "band"))
     involved = member.select("node").distinct()
     known = stage.keep(texts.join(involved, "node", "left_semi").dropDuplicates(["node"]))
-    tested = links = components = None
+    text = lambda side: known.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}"))
+    component, tested, links, turn = F.col("node"), None, None, 0
     while True:
-        if components is None:
-            labelled = member.withColumn("component", F.col("node"))
-        else:
-            labelled = member.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        heads = labelled.groupBy("band", "component").agg(F.min("node").alias("node"))
-        pivot = heads.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-        pairs = heads.join(pivot, "band").where("node <> a").select("a", F.col("node").alias("b")).distinct()
+        # Each band has its own order of texts, another one each time, so that a text meets many of a large group.
+        place = F.struct(F.xxhash64("node", "band", F.lit(turn)).alias("order"), F.col("node"))
+        heads = member.withColumn("component", component).groupBy("band", "component").agg(F.min(place).alias("head"))
+        pivot = heads.groupBy("band").agg(F.min("head").alias("pivot"), F.count("*").alias("n")).where("n > 1")
+        apart = heads.join(pivot, "band").where("head <> pivot").select(F.col("head.node").alias("x"), F.col("pivot.node").alias("y"))
+        pairs = apart.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        text = lambda side: known.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}"))
-        checked = stage.keep(pairs.join(text("b"), "b").join(text("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(_compare, "a long, b long, similarity double"))
+        texts_of = pairs.join(text("b"), "b").join(text("a"), "a").select("a", "b", "text_a", "text_b")
+        checked = stage.keep(texts_of.mapInArrow(_compare, "a long, b long, similarity double"))
         new = checked.where(F.col("similarity") >= threshold).select("a", "b")
-        if components is not None and not new.limit(1).count():
+        if turn and not new.limit(1).count():
             return components
         tested = checked.select("a", "b") if tested is None else tested.union(checked.select("a", "b"))
         links = new if links is None else links.union(new)
         components = connected_components(links, stage)
+        member = stage.keep(member.select("node", "band").join(components, "node", "left"))
+        component, turn = F.coalesce("component", "node"), turn + 1
 
 
 def near_duplicate_classes(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
