@@ -15,7 +15,7 @@ def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
     own, so a chain's length halves. Minima have a partial step in each task: a node with
     most of the links is no more than one row from each.
     """
-    both = stage.keep(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct())
+    both = stage.keep(links.select("a", "b").union(links.select("b", "a")).where("a <> b"))
     labels = stage.keep(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least")).select("node", F.least("node", "least").alias("component")))
     while True:
         near = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near"))

@@ -128,8 +128,10 @@ def link_texts(texts: DataFrame, stage: Stage, threshold: float = SIMILARITY, ba
     text = lambda side: known.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}"))
     component, tested, links, turn = F.col("node"), None, None, 0
     while True:
-        # Each band has its own order of texts, another one each time, so that a text meets many of a large group.
-        place = F.struct(F.xxhash64("node", "band", F.lit(turn)).alias("order"), F.col("node"))
+        # First one order of texts for all bands, so that copies meet the same text in most of them. Then each band has
+        # its own order, another one each turn, so that a text left over meets many of a large group.
+        order = F.xxhash64("node", "band", F.lit(turn)) if turn else F.xxhash64("node")
+        place = F.struct(order.alias("order"), F.col("node"))
         heads = member.withColumn("component", component).groupBy("band", "component").agg(F.min(place).alias("head"))
         pivot = heads.groupBy("band").agg(F.min("head").alias("pivot"), F.count("*").alias("n")).where("n > 1")
         apart = heads.join(pivot, "band").where("head <> pivot").select(F.col("head.node").alias("x"), F.col("pivot.node").alias("y"))
