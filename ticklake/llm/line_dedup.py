@@ -54,14 +54,14 @@ def _merged(windows: Column) -> Column:
     return F.aggregate(windows, F.array().cast("array<struct<start:int,end:int>>"), add)
 
 
-def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS, drop_emptied: bool = False) -> DataFrame:
     """The documents with every column as it was, but ``text`` without passages that occur earlier.
 
     Three lines in a row that stand in another place before count as repeated; a passage of
     merged windows goes when it has ``min_words`` words or more, so short stock phrases stay.
     Null texts, texts of under three lines and rows without ``doc_id`` stay as they are. Rows
     with one ``doc_id`` count as one document: equal ones stay equal. A document of which
-    nothing is left has an empty text.
+    nothing is left has an empty text, or goes if ``drop_emptied``.
     """
     found = repeated_windows(documents).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("windows").alias("_windows"))
     joined = documents.join(found.hint("shuffle_hash"), (F.col("doc_id") == F.col("_id")) & (F.hash("text") == F.col("_hash")), "left")
@@ -84,4 +84,7 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -
     begin = lambda k: F.when(k == 0, 0).otherwise(F.get("_gone", k - 1)["end"])
     end = lambda k: F.when(k == n, F.length("text")).otherwise(F.get("_gone", k)["start"])
     kept = F.array_join(F.transform(F.sequence(F.lit(0), n), lambda k: F.substr("text", begin(k) + 1, end(k) - begin(k))), "")
-    return gone.withColumn("text", F.when(n > 0, kept).otherwise(F.col("text"))).select(*documents.columns)
+    left = gone.withColumn("text", F.when(n > 0, kept).otherwise(F.col("text")))
+    if drop_emptied:
+        left = left.where(F.coalesce((n <= 0) | (F.btrim("text", F.lit(" \n\r\t")) != ""), F.lit(True)))
+    return left.select(*documents.columns)

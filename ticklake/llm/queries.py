@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.llm import decontamination, language_model, line_dedup, near_duplicates, packing, shards, url_filter
+from ticklake.llm import decontamination, language_model, line_dedup, near_duplicates, packing, personal_data, shards, toxicity, url_filter, vector_duplicates
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,11 +19,21 @@ def near_duplicates_by_document(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicate_classes(documents).select("doc_id", "class_id", "kept")
 
 
+def personal_data_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document names e-mail and IP addresses, card numbers and phone numbers."""
+    return personal_data.find_personal_data(_table(spark, folder, "documents"))
+
+
 def even_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 24 shards of nearly equal bytes."""
     return shards.shard_by_bytes(_table(spark, folder, "documents"), 24)
 
 
+def vector_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each embedding is in."""
+    return vector_duplicates.vector_duplicates(_table(spark, folder, "embeddings"))
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document stands in the benchmark's questions and answers."""
     return decontamination.benchmark_overlap(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
@@ -34,6 +44,12 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge_urls(_table(spark, folder, "pages"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by a classifier that a third of the labels is held back from."""
+    fold = language_model.held_out_fold(F.col("doc_id"), 3, 1)
+    return toxicity.score_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"), fold)
+
+
 def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the passages that an earlier document holds."""
     return line_dedup.remove_repeated_passages(_table(spark, folder, "documents"))
