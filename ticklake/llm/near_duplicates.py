@@ -151,27 +151,30 @@ def link_texts(texts: DataFrame, stage: Stage, threshold: float = SIMILARITY, ba
 
 
 def near_duplicate_classes(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
-    """The documents with ``class_id``, the smallest ``doc_id`` of their group, and ``kept``.
+    """The documents with ``class_id``, the smallest ``doc_id`` of their group, ``kept`` and ``repeats``.
 
     Equal texts are one group, and so are texts linked by a similarity of ``threshold`` or
     more over shingles of five lower-case words (a shorter text is one shingle). Null texts
-    count as empty, and texts without words equal only their own copies. ``kept`` marks one
-    row of each group: with repeated ids, one of the rows with the smallest. Existing
-    columns of these two names are replaced.
+    count as empty, and texts without words equal only their own copies. ``kept`` marks the
+    rows that hold the smallest id, and ``repeats`` tells how many rows share a row's id and
+    text. Existing columns of these names are replaced.
     """
     stage = Stage(documents.sparkSession, "near-duplicates")
     text = F.coalesce("text", F.lit(""))
-    nodes = documents.select(F.xxhash64(text).alias("node"), text.alias("text"))
-    components = link_texts(nodes, stage, threshold)
+    components = link_texts(documents.select(F.xxhash64(text).alias("node"), text.alias("text")), stage, threshold)
     # Ids of 64 bits: among a billion different texts, one wrong pair in 37 such corpora.
-    rows = documents.drop("class_id", "kept").withColumn("_node", F.xxhash64(text))
-    least = documents.select("doc_id", F.xxhash64(text).alias("_node")).groupBy("_node").agg(F.min("doc_id").alias("least"))
+    rows = documents.drop("class_id", "kept", "repeats").withColumn("_node", F.xxhash64(text))
+    ids = documents.select(F.xxhash64(text).alias("_node"), F.col("doc_id").alias("_id")).groupBy("_node", "_id").agg(F.count("*").alias("repeats"))
+    least = ids.groupBy("_node").agg(F.min("_id").alias("least"), F.max("repeats").alias("repeats"))
     member = stage.keep(least.join(components.withColumnRenamed("node", "_node"), "_node", "left").withColumn("component", F.coalesce("component", "_node")))
     classes = member.groupBy("component").agg(F.min("least").alias("class_id"))
-    class_of = member.join(classes, "component").select("_node", "class_id")
+    class_of = member.join(classes, "component").select("_node", "class_id", "repeats")
     return rows.join(class_of, "_node").drop("_node").withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
 
 
 def drop_near_duplicates(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """One document of each group of near duplicates, with its columns as they were."""
-    return near_duplicate_classes(documents, threshold).where("kept").select(*documents.columns)
+    kept = near_duplicate_classes(documents, threshold).where("kept")
+    # Only rows that repeat need a shuffle to leave one of them.
+    once = kept.where("repeats > 1").dropDuplicates(["class_id"])
+    return kept.where("repeats = 1").union(once).select(*documents.columns)
