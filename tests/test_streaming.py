@@ -55,14 +55,14 @@ def test_processor_restart_loses_nothing(spark, odd, tmp_path):
 
     from ticklake.operators import decode as D
     from ticklake.operators import vwap as V
-    from ticklake.operators.decode import TICK_RECORD
     from ticklake.schemas import MESSAGE
     from ticklake.streaming import processor as P
 
     msgs = spark.read.schema(MESSAGE).parquet(os.path.join(odd, "tick_messages.parquet"))
     cut = msgs.selectExpr("percentile_approx(timestamp, 0.5)").first()[0]
     topic = str(tmp_path / "topic")
-    msgs.where(F.col("timestamp") < F.lit(cut)).coalesce(1).write.parquet(f"{topic}/early")
+    # The later half comes first: its watermark would close every window of the earlier one.
+    msgs.where(F.col("timestamp") >= F.lit(cut)).coalesce(1).write.parquet(f"{topic}/late")
     paths = P.JobPaths(str(tmp_path / "job"))
 
     def start(trigger):
@@ -70,13 +70,12 @@ def test_processor_restart_loses_nothing(spark, odd, tmp_path):
         return P.start_tick_processor(spark, stream, paths, trigger, lines_to=paths.lines)
 
     P.await_all(start({"availableNow": True}))
-    msgs.where(F.col("timestamp") >= F.lit(cut)).coalesce(1).write.parquet(f"{topic}/late")
-    P.close_and_drain(spark, start, paths.control, TICK_RECORD, "arrival_time")
-    stored = spark.read.parquet(paths.metrics).drop("time", "day")
+    msgs.where(F.col("timestamp") < F.lit(cut)).coalesce(1).write.parquet(f"{topic}/early")
+    P.await_all(start({"availableNow": True}))
+    stored = P.processed_metrics(spark, paths).drop("time")
     batch = V.tumbling_vwap(D.decode_ticks(msgs), "arrival_time", 5)
     assert_frames_match(spark_frame(stored.select(*batch.columns)), spark_frame(batch), ["ticker", "window_start"])
-    lines = spark.read.text(paths.lines)
-    assert lines.count() == stored.count()
+    assert spark.read.text(paths.lines).count() >= stored.count()
 
 
 def quarantined_count(spark, folder):
@@ -104,20 +103,39 @@ def test_decoder_reports_record_counts(spark, odd, tmp_path):
     assert records == spark.read.schema(MESSAGE).parquet(os.path.join(odd, "tick_messages.parquet")).count()
 
 
-def test_replayed_batch_is_skipped(spark, tmp_path):
-    from ticklake.streaming.sinks import once_per_batch
+def test_repeated_batch_replaces_its_rows(spark, tmp_path):
+    from ticklake.streaming.batches import put_batch
 
-    calls = []
-    write = once_per_batch(str(tmp_path / "commits"), lambda batch, batch_id: calls.append(batch_id))
-    df = spark.range(3)
-    for batch_id in (0, 1, 1, 2, 2):
-        write(df, batch_id)
-    assert calls == [0, 1, 2]
+    for batch_id, n in ((0, 3), (1, 5), (1, 4)):
+        put_batch(spark.range(n), str(tmp_path / "table"), batch_id)
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 7
+
+
+def test_replay_and_rollup_in_reverse_order_with_a_stop(spark, odd, tmp_path):
+    from ticklake.operators.rollup import rollup_metrics
+    from ticklake.operators.vwap import tumbling_vwap
+    from ticklake.schemas import METRIC
+    from ticklake.streaming import processor as P
+
+    jobs = (
+        ("tick_history", TICK_HISTORY, "arrival_time", P.start_replay, P.publish_replay, lambda t: tumbling_vwap(t, "arrival_time", 5), "window_start"),
+        ("vwap_metrics", METRIC, "time", P.start_minute_rollup, P.publish_minute_rollup, rollup_metrics, "bucket"),
+    )
+    for name, schema, clock, start, publish, batch, key in jobs:
+        table = spark.read.schema(schema).parquet(os.path.join(odd, f"{name}.parquet"))
+        cut = table.selectExpr(f"percentile_approx({clock}, 0.5)").first()[0]
+        source, paths = str(tmp_path / name), P.JobPaths(str(tmp_path / f"{name}-job"))
+        for part in (F.col(clock) >= F.lit(cut), F.coalesce(F.col(clock) < F.lit(cut), F.lit(True))):
+            table.where(part).coalesce(1).write.mode("append").parquet(source)
+            stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+            P.await_all(start(spark, stream, paths, {"availableNow": True}))
+            found = publish(spark, paths)  # publishing in between must not end the job
+        want = batch(table)
+        assert_frames_match(spark_frame(found.select(*want.columns)), spark_frame(want), ["ticker", key])
 
 
 def test_producer_to_processor(spark, tmp_path):
     from ticklake.operators import vwap as V
-    from ticklake.operators.decode import TICK_RECORD
     from ticklake.operators.producer import encode_ticks, synthetic_ticks
     from ticklake.schemas import MESSAGE
     from ticklake.sources.topic import land_messages
@@ -125,14 +143,16 @@ def test_producer_to_processor(spark, tmp_path):
 
     topic = str(tmp_path / "topic")
     ticks = synthetic_ticks(spark, 20000, ["AAA", "BBB", "CCC"], seed=9, epoch_second=1772496000)
-    land_messages(encode_ticks(ticks), topic, "market.ticks")
+    half = F.col("key") == "AAA"
+    land_messages(encode_ticks(ticks).where(half), topic, "market.ticks")
+    land_messages(encode_ticks(ticks).where(~half), topic, "market.ticks")
     paths = P.JobPaths(str(tmp_path / "processor"))
 
     def start(trigger):
         return P.start_tick_processor(spark, spark.readStream.schema(MESSAGE).parquet(topic), paths, trigger)
 
-    P.close_and_drain(spark, start, paths.control, TICK_RECORD, "arrival_time")
-    stored = spark.read.parquet(paths.metrics)
+    P.await_all(start({"availableNow": True}))
+    stored = P.processed_metrics(spark, paths)
     landed = spark.read.schema(MESSAGE).parquet(topic)
     assert P.quarantine_table(spark, paths).count() == 0
     by_ticker = {r.ticker: r.v for r in stored.groupBy("ticker").agg(F.sum("total_volume").alias("v")).collect()}

@@ -130,7 +130,12 @@ def watermark_drops(history: DataFrame, delays: Sequence[int] = (0, 10, 60, 3600
         F.count(F.when(dropped, 1)).alias("dropped_rows"),
         F.coalesce(F.sum(F.when(dropped, F.col("volume"))), F.lit(0).cast("long")).alias("dropped_volume"),
     )
-    return counted.select(F.col("d").cast("int").alias("delay_seconds"), "dropped_rows", "dropped_volume")
+    asked = history.sparkSession.createDataFrame([(d,) for d in delays], "d int")
+    return asked.join(counted, "d", "left").select(
+        F.col("d").alias("delay_seconds"),
+        F.coalesce("dropped_rows", F.lit(0).cast("long")).alias("dropped_rows"),
+        F.coalesce("dropped_volume", F.lit(0).cast("long")).alias("dropped_volume"),
+    )
 
 
 # Unicode White_Space code points, stripped from canonical symbol ends.
@@ -141,15 +146,6 @@ UNICODE_WHITE_SPACE = (
 )
 
 
-def canonical_symbol_text(text: str | None, white_space: str = UNICODE_WHITE_SPACE) -> str | None:
-    """NFKC form of ``text``, Unicode white space cut from both ends, upper-cased."""
-    import unicodedata
-
-    if text is None:
-        return None
-    return unicodedata.normalize("NFKC", text).strip(white_space).upper()
-
-
 def ticker_variants(ticks: DataFrame) -> DataFrame:
     """Raw ticker spellings that share a canonical symbol (NFKC, trimmed, upper-cased).
 

@@ -11,7 +11,7 @@ DEFAULT_WINDOW_SECONDS = 5
 
 def symbol_array(tickers: Column) -> Column:
     """Comma-separated list to cleaned symbols: ends stripped of U+0000..U+0020, empties dropped, upper-cased."""
-    pieces = F.transform(F.split(tickers, ",", -1), lambda p: F.regexp_replace(p, r"^[\x00-\x20]+|[\x00-\x20]+$", ""))
+    pieces = F.transform(F.split(tickers, ",", -1), lambda p: F.regexp_replace(p, r"^[\x00-\x20]+|[\x00-\x20]+\z", ""))
     return F.transform(F.filter(pieces, lambda p: F.length(p) > 0), lambda p: F.upper(p))
 
 
@@ -22,8 +22,8 @@ def normalize_symbols(settings: DataFrame, column: str = "tickers", key: str = "
 
 
 def _setting_int(text: Column, default: int) -> Column:
-    blank = text.isNull() | text.rlike(r"^[ \t\n\x0B\f\r]*$")
-    parsed = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
+    blank = text.isNull() | text.rlike(r"^[ \t\n\x0B\f\r]*\z")
+    parsed = F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int"))
     return F.when(blank, F.lit(default)).otherwise(F.when(parsed >= 1, parsed))
 
 

@@ -61,8 +61,12 @@ def retry_duplicates(messages: DataFrame, within_seconds: float = 1.0, chunk_off
         F.lag(F.col("last.offset")).over(across).alias("carry_offset"),
         F.lag(F.col("last.timestamp")).over(across).alias("carry_time"),
     )
-    firsts = linked.where(F.col("prev_offset").isNull()).join(carry, [*group, "chunk"], "left").select(
-        *group, "offset", "timestamp", F.col("carry_offset").alias("prev_offset"), F.col("carry_time").alias("prev_time")
+    firsts = linked.where(F.col("prev_offset").isNull()).alias("f")
+    carry = carry.alias("c")
+    # Null keys are equal to each other here, as in the windows above.
+    same = [F.col(f"f.{c}").eqNullSafe(F.col(f"c.{c}")) for c in (*group, "chunk")]
+    firsts = firsts.join(carry, same, "left").select(
+        *[F.col(f"f.{c}") for c in group], "offset", "timestamp", F.col("carry_offset").alias("prev_offset"), F.col("carry_time").alias("prev_time")
     )
     rest = linked.where(F.col("prev_offset").isNotNull()).select(
         *group, "offset", "timestamp", "prev_offset", "prev_time"

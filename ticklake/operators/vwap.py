@@ -61,25 +61,12 @@ def tumbling_vwap(ticks: DataFrame, time: str, seconds: int = 5, watermark: str
 
 
 def record_window_vwap(records: DataFrame, time: str, seconds: int = 5) -> DataFrame:
-    """Tumbling VWAP over decoded records that may hold copies, deduplicated in the same shuffle.
-
-    Copies of a record share its ticker and time, hence its window. Hashing
-    the records once on (ticker, window) lets the dedup (a full-row
-    ``distinct``) and the sums both run inside that partitioning, so the
-    job has one exchange; deduplicating first would shuffle the records by
-    position and then shuffle partial sums again, which at 5-second
-    granularity are nearly as many rows as the records.
+    """Tumbling VWAP over decoded records that may hold copies.
+
+    Copies go first, hashed on all columns, so a busy ticker's records spread
+    over all tasks; the sums then send one partial row per task and window.
     """
-    keyed = records.withColumn("_w", F.window(F.col(time), f"{seconds} seconds")).repartition("ticker", "_w")
-    unique = keyed.distinct()
-    agg = unique.groupBy("ticker", F.col("_w").alias("w")).agg(*vwap_sums())
-    return with_vwap(agg).select(
-        "ticker",
-        "vwap",
-        "total_volume",
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-    )
+    return tumbling_vwap(records.distinct(), time, seconds)
 
 
 def tumbling_partials(ticks: DataFrame, time: str, seconds: int = 60) -> DataFrame:

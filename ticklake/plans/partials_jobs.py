@@ -52,7 +52,7 @@ def upsert_partials(spark: SparkSession, batch: DataFrame, ledger: str, table: s
     new = incoming.join(known, ["partial_id", "day"], "left_anti")
     new.write.mode("append").partitionBy("day").parquet(ledger)
     touched = spark.read.schema(LEDGER).parquet(ledger).where(F.col("day").isin(days))
-    replace_days(spark, summarize_ledger(touched), table, staging_root, [F.col("day"), F.col("ticker"), F.col("window_start")])
+    replace_days(spark, summarize_ledger(touched), days, table, staging_root, [F.col("day"), F.col("ticker"), F.col("window_start")])
 
 
 PARTIALS_TABLE = StructType(

@@ -78,7 +78,7 @@ def refresh_rollup(
         inside = (F.col("bucket") >= F.lit(lo)) & (F.col("bucket") < F.lit(hi))
         new_rows = current.where(~inside).select(*ROLLUP_COLUMNS).unionByName(per_bucket.where(inside))
     new_rows = new_rows.withColumn("day", utc_date(F.col("bucket")))
-    replace_days(spark, new_rows, table, staging_root, rollup_order(), layout="day")
+    replace_days(spark, new_rows, days, table, staging_root, rollup_order())
     return lo, hi
 
 

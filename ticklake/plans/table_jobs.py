@@ -9,6 +9,8 @@ swap leaves the old days intact and untouched days are never rewritten.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,24 +69,28 @@ def read_metrics_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def replace_days(
-    spark: SparkSession, rows: DataFrame, table: str, staging_root: str, order=None, layout: str = "range"
+    spark: SparkSession, rows: DataFrame, days: Iterable[date], table: str, staging_root: str, order=None, layout: str = "range"
 ) -> None:
-    """Replace the day partitions present in ``rows`` with exactly ``rows``.
+    """Make ``rows`` the whole content of the given day partitions; a day without rows is left empty.
 
     ``rows`` is written to a fresh staging folder first; only then are the
-    matching partitions overwritten from the staged copy, and the staging
-    folder (created here) is removed. ``layout`` is
-    passed to ``ordered_for_reads``.
+    partitions overwritten from the staged copy, ordered as ``ordered_for_reads``
+    does for ``layout``, and the staging folder (created here) is removed.
     """
     staging = f"{staging_root}/stage-{uuid.uuid4().hex}"
-    ordered_for_reads(rows, order, layout).write.partitionBy("day").parquet(staging)
+    rows.write.partitionBy("day").parquet(staging)
     staged = spark.read.schema(rows.schema).parquet(staging)
     (
-        staged.write.mode("overwrite")
+        ordered_for_reads(staged, order, layout)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(table)
     )
+    filled = {r["day"] for r in staged.select("day").distinct().collect()}
+    empty = spark.createDataFrame([], StructType([f for f in rows.schema.fields if f.name != "day"]))
+    for day in set(days) - filled:
+        empty.write.mode("overwrite").parquet(f"{table}/day={day.isoformat()}")
     remove_own_folder(spark, staging)
 
 
@@ -92,7 +98,8 @@ def compact_metrics(spark: SparkSession, table: str, staging_root: str) -> None:
     """Rewrite every day of the metrics table deduplicated and ordered for reads."""
     stored = read_metrics_table(spark, table)
     compacted = with_day(dedup_metrics(stored.select(*METRIC_COLUMNS)))
-    replace_days(spark, compacted, table, staging_root)
+    days = [r["day"] for r in stored.select("day").distinct().collect()]
+    replace_days(spark, compacted, days, table, staging_root)
 
 
 def merge_metrics(
@@ -106,19 +113,21 @@ def merge_metrics(
     set is bounded by the merge range plus insert lateness, so it is
     collected as a short list of dates for partition pruning.
     """
+    keys = recomputed.select("ticker", "window_start").distinct()
+    bounds = keys.agg(F.min("window_start").alias("low"), F.max("window_start").alias("high")).first()
+    if bounds["low"] is None:
+        return
     stored = read_metrics_table(spark, table)
-    keys = recomputed.select("ticker", "window_start").distinct().withColumn("_hit", F.lit(True))
-    marked = stored.join(keys, ["ticker", "window_start"], "left").withColumn(
-        "_hit", F.coalesce("_hit", F.lit(False)) & (F.col("window_start") < F.col("window_end"))
-    )
+    # Only windows in the merged range can match, and the scan skips the others.
+    inside = (F.col("window_start") >= F.lit(bounds["low"])) & (F.col("window_start") <= F.lit(bounds["high"]))
+    true_window = F.col("window_start") < F.col("window_end")
     fresh = with_day(complete_rows(recomputed).select(*METRIC_COLUMNS))
-    touched = marked.where("_hit").select("day").union(fresh.select("day")).distinct()
-    days = [r[0] for r in touched.collect()]
-    if not days:
-        return
-    in_days = F.col("day").isin(days)
-    kept = marked.where(in_days & ~F.col("_hit")).select(*METRIC_COLUMNS, "day")
-    replace_days(spark, kept.unionByName(fresh), table, staging_root)
+    hit = stored.where(inside & true_window).join(keys, ["ticker", "window_start"], "left_semi")
+    days = [r["day"] for r in hit.select("day").union(fresh.select("day")).distinct().collect()]
+    marked = keys.withColumn("_hit", F.lit(True))
+    kept = stored.where(F.col("day").isin(days)).join(marked, ["ticker", "window_start"], "left")
+    kept = kept.where(F.col("_hit").isNull() | ~F.coalesce(true_window, F.lit(False))).select(*METRIC_COLUMNS, "day")
+    replace_days(spark, kept.unionByName(fresh), days, table, staging_root)
 
 
 def write_partials(partials: DataFrame, table: str) -> None:

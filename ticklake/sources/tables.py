@@ -25,16 +25,3 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
-
-
-class Tables:
-    """The project's tables under one folder, read lazily by name."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name not in TABLE_SCHEMAS:
-            raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)

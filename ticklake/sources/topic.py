@@ -8,6 +8,7 @@ is what replays and tests use.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,23 +56,39 @@ def write_tick_topic(messages: DataFrame, servers: str, topic: str) -> None:
     messages.select("key", "value").write.format("kafka").options(**kafka_write_options(servers, topic)).save()
 
 
-def land_messages(messages: DataFrame, folder: str, topic: str, partitions: int = 8) -> None:
-    """Append messages to a folder topic with the broker's record columns.
+#: Offsets that one publication may use in each partition.
+_OFFSETS = 1 << 50
+
 
-    Records are spread over ``partitions`` by key hash like a keyed producer,
-    get unique increasing offsets (not contiguous) and the landing time as
-    their timestamp, so the processor can read the folder like the topic.
+def landed_records(messages: DataFrame, topic: str, publication: int, partitions: int = 8) -> DataFrame:
+    """Messages as the broker's records: spread by key hash, with offsets after those of earlier publications.
+
+    Offsets are unique and rise from one publication to the next, but have
+    gaps; the landing time is the records' timestamp.
     """
     part = F.when(F.col("key").isNull(), F.lit(0)).otherwise(F.pmod(F.hash("key"), F.lit(partitions)))
-    rows = messages.select(
+    return messages.select(
         "key",
         "value",
         F.lit(topic).alias("topic"),
         part.cast("int").alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + F.lit(publication * _OFFSETS)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
     )
-    rows.write.mode("append").parquet(folder)
+
+
+def land_messages(messages: DataFrame, folder: str, topic: str, partitions: int = 8) -> None:
+    """Append messages to a folder topic, so that the processor can read the folder like the topic.
+
+    Offsets go on after the largest one in the folder; one publisher appends at a time.
+    """
+    spark = messages.sparkSession
+    try:
+        last = read_landed_topic(spark, folder).agg(F.max("offset")).first()[0]
+    except AnalysisException:  # the first publication makes the folder
+        last = None
+    publication = 0 if last is None else last // _OFFSETS + 1
+    landed_records(messages, topic, publication, partitions).write.mode("append").parquet(folder)
 
 
 def read_landed_topic(spark: SparkSession, folder: str) -> DataFrame:

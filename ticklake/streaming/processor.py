@@ -16,7 +16,8 @@
 
 Every job checkpoints to its own folder, so a stopped job restarts where it
 stopped. ``trigger`` is passed to ``DataStreamWriter.trigger``; replays use
-``{"availableNow": True}`` and ``close_and_drain`` to flush the last windows.
+``{"availableNow": True}``. Only the event-time job drops late ticks, which is
+what it is for; ``close_and_drain`` flushes its last windows.
 """
 
 from __future__ import annotations
@@ -33,10 +34,9 @@ from ticklake.operators import decode as D
 from ticklake.operators import metrics as M
 from ticklake.operators import vwap as V
 from ticklake.operators.rollup import ROLLUP_COLUMNS
-from ticklake.plans.table_jobs import store_metrics
-from ticklake.schemas import METRIC
+from ticklake.plans.table_jobs import METRIC_TABLE, read_metrics_table, replace_days
 from ticklake.session import ensure_folder
-from ticklake.streaming import closing, sinks
+from ticklake.streaming import batches, closing
 
 
 @dataclass(frozen=True)
@@ -84,28 +84,6 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict, **writer) -> Streaming
     return out.start(writer["path"])
 
 
-def metrics_sink(metrics_table: str, quarantine: str, commits: str) -> Callable[[DataFrame, int], None]:
-    """Validate and append metric rows; rows with a null go to the quarantine table."""
-
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        store_metrics(batch, metrics_table, quarantine, layout="hash")
-
-    return sinks.once_per_batch(commits, write)
-
-
-def lines_sink(target: str | None, commits: str) -> Callable[[DataFrame, int], None]:
-    """One text line per result: printed by the tasks when ``target`` is None, else appended to a text folder."""
-
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        lines = M.result_lines(batch)
-        if target is None:
-            lines.foreach(lambda row: print(row.line))
-        else:
-            lines.write.mode("append").text(target)
-
-    return sinks.once_per_batch(commits, write)
-
-
 RECORD_COLUMNS = ["partition", "offset", "arrival_time", "ticker", "price", "volume", "timestamp", "value", "error"]
 
 
@@ -182,33 +160,55 @@ def start_windowing(
     paths: JobPaths,
     trigger: dict,
     seconds: int = 5,
-    watermark: str = "10 minutes",
     lines_to: str | None = None,
     extra_sinks: list[Callable[[DataFrame, int], None]] | None = None,
 ) -> list[StreamingQuery]:
     """Stage two: 5-second VWAP over the decoded ticks, stored as validated metric rows.
 
-    Copies of a record (same partition and offset, hence the same broker
-    timestamp) are dropped with ``dropDuplicates`` keyed on the timestamp too,
-    so the dedup state expires with the watermark. ``watermark`` must exceed
-    how far broker timestamps run out of order. ``extra_sinks`` receive each
-    micro-batch of metric rows too, for example ``sources.jdbc.jdbc_sink``.
+    Each micro-batch finds the windows that its ticks fall in and computes
+    those anew from the whole records table, where copies of a record count
+    once. A tick may thus arrive at any time: its window gets a newer row, and
+    ``processed_metrics`` reads the newest. A batch's rows lie under its id,
+    so a batch that runs again replaces them. ``extra_sinks`` receive each
+    batch's metric rows too, for example ``sources.jdbc.jdbc_sink``; they and
+    printed lines may see a batch twice after a failure.
     """
-    ticks = decoded_ticks_stream(spark, paths)
-    markers = closing.control_stream(spark, paths.control, D.TICK_RECORD)
-    deduped = (
-        ticks.unionByName(markers)
-        .withWatermark("arrival_time", watermark)
-        .dropDuplicates(["partition", "offset", "arrival_time"])
-    )
-    results = keyed_window_vwap(deduped, "arrival_time", seconds)
-    rows = M.metric_rows(results, F.current_timestamp())
-    sink = sinks.fan_out(
-        metrics_sink(paths.metrics, paths.metrics_quarantine, paths.metrics_commits),
-        lines_sink(lines_to, paths.lines_commits),
-        *(extra_sinks or []),
-    )
-    return [_start(rows, paths.checkpoint, trigger, foreach_batch=sink)]
+
+    def write(ticks: DataFrame, batch_id: int) -> None:
+        session = ticks.sparkSession
+        start = F.window("arrival_time", f"{seconds} seconds")["start"]
+        touched = ticks.select("ticker", start.alias("_start"), utc_date(F.col("arrival_time")).alias("day")).distinct()
+        days = [r["day"] for r in touched.select("day").distinct().collect()]
+        if not days:
+            return
+        records = session.read.schema(decoded_record_schema()).parquet(paths.records)
+        known = records.where((F.col("outcome") == "ok") & F.col("day").isin(days)).select(*D.TICK_COLUMNS)
+        again = known.withColumn("_start", start).join(touched.select("ticker", "_start"), ["ticker", "_start"], "left_semi")
+        results = V.record_window_vwap(again.select(*D.TICK_COLUMNS), "arrival_time", seconds)
+        rows = M.null_columns(M.metric_rows(results, F.current_timestamp())).persist()
+        try:
+            good = rows.where(F.col("error").isNull()).drop("error")
+            batches.put_batch(M.with_day(good), paths.metrics, batch_id, ["day"])
+            batches.put_batch(rows.where(F.col("error").isNotNull()), paths.metrics_quarantine, batch_id)
+            lines = M.result_lines(good)
+            if lines_to is None:
+                lines.foreach(lambda row: print(row.line))
+            else:
+                lines.write.mode("overwrite").text(f"{lines_to}/batch={batch_id}")
+            for sink in extra_sinks or []:
+                sink(good, batch_id)
+        finally:
+            rows.unpersist()
+
+    return [_start(decoded_ticks_stream(spark, paths), paths.checkpoint, trigger, foreach_batch=write)]
+
+
+def processed_metrics(spark: SparkSession, paths: JobPaths) -> DataFrame:
+    """The processor's metric rows: for each ticker and window, the one stored last."""
+    stored = spark.read.schema(batches.with_batch(METRIC_TABLE)).parquet(paths.metrics)
+    newest = F.max_by(F.struct("time", "vwap", "total_volume"), "batch").alias("row")
+    latest = stored.groupBy("ticker", "window_start", "window_end").agg(newest)
+    return latest.select("row.time", "ticker", "row.vwap", "row.total_volume", "window_start", "window_end")
 
 
 def start_tick_processor(
@@ -217,7 +217,6 @@ def start_tick_processor(
     paths: JobPaths,
     trigger: dict,
     seconds: int = 5,
-    watermark: str = "10 minutes",
     lines_to: str | None = None,
     extra_sinks: list[Callable[[DataFrame, int], None]] | None = None,
     spread_to: int | None = None,
@@ -225,30 +224,39 @@ def start_tick_processor(
     """The processor job over a stream of topic records; returns its two queries.
 
     The decoder and the windowing stage run side by side: each body is
-    parsed once, and the stateful windowing reads narrow typed ticks. With an
+    parsed once, and windowing reads narrow typed ticks. With an
     ``availableNow`` trigger the decoder drains first, so the windowing run
     sees every decoded tick.
     """
     decoder = start_decoder(spark, messages, paths, trigger, spread_to)
     if trigger.get("availableNow"):
         await_all(decoder)
-    return decoder + start_windowing(spark, paths, trigger, seconds, watermark, lines_to, extra_sinks)
+    return decoder + start_windowing(spark, paths, trigger, seconds, lines_to, extra_sinks)
 
 
-def start_replay(
-    spark: SparkSession,
-    ticks: DataFrame,
-    paths: JobPaths,
-    trigger: dict,
-    seconds: int = 5,
-    watermark: str = "10 minutes",
-) -> list[StreamingQuery]:
-    """Replay stored ticks with ``arrival_time`` as the clock; rows are stamped at window end."""
-    markers = closing.control_stream(spark, paths.control, ticks.schema)
-    clocked = ticks.unionByName(markers).withWatermark("arrival_time", watermark)
-    rows = M.metric_rows(keyed_window_vwap(clocked, "arrival_time", seconds), F.col("window_end"))
-    sink = sinks.fan_out(metrics_sink(paths.metrics, paths.metrics_quarantine, paths.metrics_commits))
-    return [_start(rows, paths.checkpoint, trigger, foreach_batch=sink)]
+def start_replay(spark: SparkSession, ticks: DataFrame, paths: JobPaths, trigger: dict, seconds: int = 5) -> list[StreamingQuery]:
+    """Replay stored ticks with ``arrival_time`` as the clock, in any order and any number of files.
+
+    Each micro-batch stores its sums per ticker and window under its id;
+    ``publish_replay`` adds them up, so nothing is ever too late.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batches.put_batch(V.tumbling_partials(batch, "arrival_time", seconds), paths.partials, batch_id)
+
+    return [_start(ticks, paths.checkpoint, trigger, foreach_batch=write)]
+
+
+def publish_replay(spark: SparkSession, paths: JobPaths) -> DataFrame:
+    """Store the metric rows of everything replayed so far, stamped at window end, and return them.
+
+    More ticks may follow: publishing again replaces the days' rows.
+    """
+    sums = V.merge_vwap_partials(spark.read.parquet(paths.partials), ["ticker", "window_start", "window_end"])
+    rows = M.with_day(M.complete_rows(M.metric_rows(sums, F.col("window_end"))))
+    days = [r["day"] for r in rows.select("day").distinct().collect()]
+    replace_days(spark, rows, days, paths.metrics, paths.root)
+    return read_metrics_table(spark, paths.metrics)
 
 
 def start_landing(messages: DataFrame, paths: JobPaths, trigger: dict) -> list[StreamingQuery]:
@@ -282,24 +290,27 @@ def start_processing_time_vwap(
     return [_start(results, paths.checkpoint, {"processingTime": every}, path=paths.results)]
 
 
-def start_minute_rollup(
-    spark: SparkSession, metrics: DataFrame, paths: JobPaths, trigger: dict, watermark: str = "1 hour"
-) -> list[StreamingQuery]:
-    """Per-minute rollup of the metrics stream; each bucket is written once it closes.
+def start_minute_rollup(spark: SparkSession, metrics: DataFrame, paths: JobPaths, trigger: dict) -> list[StreamingQuery]:
+    """Sums for the per-minute rollup of a stream of metric rows, stored for each micro-batch under its id."""
 
-    A bucket closes when the watermark (the newest insert time seen, minus
-    ``watermark``) passes its end; a metric row arriving later than that is
-    too late for its bucket and is left to the scheduled refresh.
-    """
-    complete = M.complete_rows(metrics)
-    markers = closing.control_stream(spark, paths.control, METRIC)
-    timed = complete.unionByName(markers).withWatermark("time", watermark)
-    agg = timed.groupBy(F.window("time", "60 seconds").alias("w"), "ticker").agg(
-        F.avg("vwap").alias("avg_vwap"), F.sum("total_volume").alias("total_volume"), F.count("ticker").alias("_n")
-    )
-    rollup = agg.where(F.col("_n") > 0).select(F.col("w.start").alias("bucket"), *ROLLUP_COLUMNS[1:])
-    rollup = rollup.withColumn("day", utc_date(F.col("bucket")))
-    return [_start(rollup, paths.checkpoint, trigger, path=paths.rollup, partition_by=["day"])]
+    def write(batch: DataFrame, batch_id: int) -> None:
+        bucket = F.window("time", "60 seconds")["start"].alias("bucket")
+        sums = M.complete_rows(batch).groupBy(bucket, "ticker").agg(
+            F.sum("vwap").alias("vwaps"), F.count("*").alias("n"), F.sum("total_volume").alias("total_volume")
+        )
+        batches.put_batch(sums, paths.partials, batch_id)
+
+    return [_start(metrics, paths.checkpoint, trigger, foreach_batch=write)]
+
+
+def publish_minute_rollup(spark: SparkSession, paths: JobPaths) -> DataFrame:
+    """Store the rollup of all metric rows streamed so far and return it; later rows can still join their bucket."""
+    sums = spark.read.parquet(paths.partials).groupBy("bucket", "ticker")
+    rollup = sums.agg((F.sum("vwaps") / F.sum("n")).alias("avg_vwap"), F.sum("total_volume").alias("total_volume"))
+    rows = rollup.select(*ROLLUP_COLUMNS).withColumn("day", utc_date(F.col("bucket")))
+    days = [r["day"] for r in rows.select("day").distinct().collect()]
+    replace_days(spark, rows, days, paths.rollup, paths.root, [F.col("day"), F.col("ticker"), F.col("bucket")])
+    return spark.read.schema(rows.schema).parquet(paths.rollup).select(*ROLLUP_COLUMNS)
 
 
 def start_event_time_vwap(
@@ -337,13 +348,17 @@ def start_producer(
     ``paths.topic``. A failed send fails the query.
     """
     from ticklake.operators.producer import encode_ticks, tick_stream
-    from ticklake.sources.topic import kafka_write_options
+    from ticklake.sources.topic import kafka_write_options, landed_records
 
     messages = encode_ticks(tick_stream(spark, rows_per_second, symbols, seed))
     w = messages.writeStream.option("checkpointLocation", paths.producer_checkpoint)
     if kafka is not None:
         return [w.format("kafka").options(**kafka_write_options(*kafka)).start()]
-    return [w.format("parquet").start(paths.topic)]
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        batches.put_batch(landed_records(batch, "ticks", batch_id), paths.topic, batch_id)
+
+    return [w.foreachBatch(land).start()]
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

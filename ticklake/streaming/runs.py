@@ -13,11 +13,8 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklake.operators.decode import TICK_RECORD
-from ticklake.operators.rollup import ROLLUP_COLUMNS
-from ticklake.plans.table_jobs import read_metrics_table
 from ticklake.plans.tick_reports import replay_sql
-from ticklake.schemas import MESSAGE, METRIC, METRIC_COLUMNS, TICK_HISTORY
+from ticklake.schemas import MESSAGE, METRIC_COLUMNS
 from ticklake.session import run_folder
 from ticklake.sources.tables import stream_table
 from ticklake.streaming import processor as P
@@ -35,17 +32,16 @@ EVENT_TICK = StructType(
 )
 
 
-def tick_stream_vwap_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The processor over the topic records, drained and closed; returns the stored metric rows."""
-    paths = P.JobPaths(run_folder(spark, "tick_stream_vwap"))
+FILES_PER_BATCH = 64
 
-    def start(trigger: dict):
-        messages = stream_table(spark, folder, "tick_messages")
-        cores = spark.sparkContext.defaultParallelism
-        return P.start_tick_processor(spark, messages, paths, trigger, lines_to=paths.lines, spread_to=cores)
 
-    P.close_and_drain(spark, start, paths.control, TICK_RECORD, "arrival_time")
-    return read_metrics_table(spark, paths.metrics).select(*METRIC_COLUMNS)
+def tick_stream_vwap_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The processor over all topic records; returns its metric rows."""
+    paths = P.JobPaths(run_folder(spark, "tick_stream_vwap"))
+    messages = stream_table(spark, folder, "tick_messages", FILES_PER_BATCH)
+    cores = spark.sparkContext.defaultParallelism
+    P.await_all(P.start_tick_processor(spark, messages, paths, {"availableNow": True}, lines_to=paths.lines, spread_to=cores))
+    return P.processed_metrics(spark, paths)
 
 
 TICK_TOPIC_LANDING_SQL = """
@@ -57,12 +53,8 @@ FROM tick_messages
 def tick_replay_vwap_run(spark: SparkSession, folder: str) -> DataFrame:
     """Stored ticks replayed as a stream on arrival time; returns the stored metric rows."""
     paths = P.JobPaths(run_folder(spark, "tick_replay_vwap"))
-
-    def start(trigger: dict):
-        return P.start_replay(spark, stream_table(spark, folder, "tick_history"), paths, trigger)
-
-    P.close_and_drain(spark, start, paths.control, TICK_HISTORY, "arrival_time")
-    return read_metrics_table(spark, paths.metrics).select(*METRIC_COLUMNS)
+    P.await_all(P.start_replay(spark, stream_table(spark, folder, "tick_history", FILES_PER_BATCH), paths, {"availableNow": True}))
+    return P.publish_replay(spark, paths).select(*METRIC_COLUMNS)
 
 
 TICK_REPLAY_VWAP_SQL = replay_sql("TRUE")
@@ -76,14 +68,10 @@ def tick_topic_landing_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_minute_rollup_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The per-minute rollup kept from the metrics stream; returns the closed buckets."""
+    """The per-minute rollup kept from the metrics stream."""
     paths = P.JobPaths(run_folder(spark, "streaming_minute_rollup"))
-
-    def start(trigger: dict):
-        return P.start_minute_rollup(spark, stream_table(spark, folder, "vwap_metrics"), paths, trigger)
-
-    P.close_and_drain(spark, start, paths.control, METRIC, "time")
-    return spark.read.parquet(paths.rollup).select(*ROLLUP_COLUMNS)
+    P.await_all(P.start_minute_rollup(spark, stream_table(spark, folder, "vwap_metrics", FILES_PER_BATCH), paths, {"availableNow": True}))
+    return P.publish_minute_rollup(spark, paths)
 
 
 def event_time_vwap_stream_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +79,7 @@ def event_time_vwap_stream_run(spark: SparkSession, folder: str) -> DataFrame:
     paths = P.JobPaths(run_folder(spark, "event_time_vwap_stream"))
 
     def start(trigger: dict):
-        return P.start_event_time_vwap(spark, stream_table(spark, folder, "tick_messages"), paths, trigger)
+        return P.start_event_time_vwap(spark, stream_table(spark, folder, "tick_messages", FILES_PER_BATCH), paths, trigger)
 
     P.close_and_drain(spark, start, paths.control, EVENT_TICK, "event_time")
     return spark.read.parquet(paths.results)
@@ -103,17 +91,20 @@ def _iso_micros(text: str) -> int:
     return int(datetime.fromisoformat(text.replace("Z", "+00:00")).timestamp() * 1_000_000)
 
 
-def wait_for_closed_windows(query, seconds: int, timeout: float = 300.0, poll: float = 0.5) -> None:
+def wait_for_closed_windows(query, seconds: int, idle: float = 300.0, poll: float = 0.5) -> None:
     """Block until the ticks are drained and the window of the last data batch has been emitted.
 
     ``processAllAvailable`` never returns while a ``rate`` heartbeat keeps
     adding rows, so this follows the query's progress instead: once the tick
     source reports no new rows, it waits for the watermark to pass the end
     of the last data batch's window and for one further batch, which emits it.
+    It gives up only when no micro-batch has ended for ``idle`` seconds.
     """
-    deadline = time.time() + timeout
+    moved, batch = time.time(), None
     data_seen = last_window_end = None
-    while time.time() < deadline:
+    while time.time() < moved + idle or query.status["isTriggerActive"]:
+        if (query.lastProgress or {}).get("batchId") != batch:
+            moved, batch = time.time(), query.lastProgress["batchId"]
         if query.exception() is not None:
             raise query.exception()
         for p in query.recentProgress:
@@ -128,11 +119,11 @@ def wait_for_closed_windows(query, seconds: int, timeout: float = 300.0, poll: f
             wm = progress.get("eventTime", {}).get("watermark")
             if progress["sources"][0]["numInputRows"] == 0 and wm and _iso_micros(wm) >= last_window_end:
                 emitted_in = progress["batchId"] + 1
-                while time.time() < deadline and (query.lastProgress or {}).get("batchId", -1) < emitted_in:
+                while query.isActive and (query.lastProgress or {}).get("batchId", -1) < emitted_in:
                     time.sleep(poll)
                 return
         time.sleep(poll)
-    raise TimeoutError("windows did not close in time")
+    raise TimeoutError(f"no micro-batch ended for {idle} seconds")
 
 
 def processing_time_vwap_run(spark: SparkSession, folder: str, seconds: int = 5) -> DataFrame:
