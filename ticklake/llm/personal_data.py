@@ -187,10 +187,11 @@ class Region:
 
 
 def _looser(text: str, spans: list[Span]) -> tuple[str, list[Span]] | None:
-    """The same text with its first phone number without ``+`` or its first card number in groups."""
+    """The same text with its first phone number without ``+`` and country code or its first card number in groups."""
     for kind, a, b in spans:
         if kind == "phone":
-            new = text[a + 1 : b]
+            _, _, rest = text[a + 1 : b].partition(" ")
+            new = rest if sum(c.isdigit() for c in rest) >= 9 else text[a + 1 : b]
         elif kind == "card" and b - a == 16:
             new = ".".join(text[k : k + 4] for k in range(a, b, 4))
         else:
