@@ -23,7 +23,7 @@ from ticklake.llm.words import slices, split_words
 #: Most labelled documents that the classifier is fitted to; of more, those with the smallest hashes are taken.
 SAMPLE_DOCUMENTS = 20_000
 #: Words that can have a weight: those that tell the labels apart best.
-VOCABULARY = 2048
+VOCABULARY = 1024
 MIN_DOCUMENTS = 3
 RIDGE, COUNTERFACTUAL = 0.002, 1.0
 THRESHOLD = 0.7
@@ -103,7 +103,7 @@ def fit(words: np.ndarray, rows: np.ndarray, columns: np.ndarray, toxic: np.ndar
     dense normal matrix of the vocabulary converges in a few steps.
     """
     n, size = len(toxic), len(words)
-    x = np.zeros((n, size + 1), np.float32)
+    x = np.zeros((n, size + 1), np.uint8)
     x[rows, columns] = 1
     x[:, -1] = 1
     penalty = np.eye(size + 1) * ridge * max(n, 1) / 100
@@ -116,9 +116,12 @@ def fit(words: np.ndarray, rows: np.ndarray, columns: np.ndarray, toxic: np.ndar
         penalty += 2 * counterfactual * n / len(pairs) * (change.T @ change)
     theta = np.zeros(size + 1)
     for _ in range(25):
-        chance = 1 / (1 + np.exp(-np.clip(x @ theta, -30, 30)))
-        slope = x.T @ (chance - toxic) + penalty @ theta
-        curve = (x * (chance * (1 - chance))[:, None]).T @ x + penalty
+        slope, curve = penalty @ theta, penalty.copy()
+        for first in range(0, n, 1024):  # a block at a time, so that memory stays that of the sample's words
+            part = x[first : first + 1024].astype(np.float32)
+            chance = 1 / (1 + np.exp(-np.clip(part @ theta.astype(np.float32), -30, 30)))
+            slope += part.T @ (chance - toxic[first : first + 1024]).astype(np.float32)
+            curve += (part * (chance * (1 - chance))[:, None]).T @ part
         step = np.linalg.solve(curve + 1e-6 * np.eye(size + 1), slope)
         theta -= step
         if np.abs(step).max() < 1e-4:
@@ -158,12 +161,12 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENT
     best = counts.withColumn("gap", gap / F.sqrt("all")).orderBy(F.desc("gap"), "word").limit(vocabulary)
     named = np.array([word_hash(t) for kind in terms for t in kind], np.uint64).view(np.int64).tolist()
     words = np.unique(np.array([r["word"] for r in best.select("word").collect()] + named, np.int64).view(np.uint64))
-    places = {int(w): k for k, w in enumerate(words.view(np.int64))}
-    used = found.where(F.col("word").isin(list(places))).groupBy("row", "toxic").agg(F.collect_list("word").alias("words"))
-    held = found.select("row", "toxic").distinct().join(used, ["row", "toxic"], "left").orderBy("row", "toxic").collect()
-    at = [(k, places[w]) for k, r in enumerate(held) for w in r["words"] or ()]
-    r, c = np.array(at, np.int64).reshape(-1, 2).T
-    toxic = np.array([r["toxic"] for r in held], float)
+    used = found.where(F.col("word").isin(words.view(np.int64).tolist())).groupBy("row", "toxic").agg(F.collect_list("word").alias("words"))
+    held = found.select("row", "toxic").distinct().join(used, ["row", "toxic"], "left").orderBy("row", "toxic").toPandas()
+    lists = [np.asarray([] if w is None else w, np.int64) for w in held["words"]]
+    r = np.repeat(np.arange(len(lists)), [len(w) for w in lists])
+    c = np.searchsorted(words, np.concatenate(lists).view(np.uint64))
+    toxic = held["toxic"].to_numpy(float)
     pattern = rf"(?i)\b({'|'.join(t for kind in terms for t in kind)})\b"
     sentences = rows.where(F.col("text").rlike(pattern)).select(F.explode(F.regexp_extract_all("text", F.lit(r"([^.!?\n]+)"), 1)).alias("s"))
     mentions = [r["s"] for r in sentences.where(F.col("s").rlike(pattern)).orderBy(F.xxhash64("s")).limit(5000).collect()]
