@@ -208,6 +208,8 @@ def fit(texts: list[str], regions_at_most: int = SAMPLE_REGIONS, steps: int = 60
         for a, b in regions(text):
             if len(examples) >= regions_at_most or b - a > 400:
                 break
+            if b == len(text) > 60:  # the sample may have cut it
+                continue
             lead = max(0, a - 24)
             piece = text[lead : b + 1]
             own = certain_spans(piece)
@@ -264,7 +266,7 @@ def find_personal_data(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) ->
     """
     some = documents.where(F.col("text").rlike("[0-9]{4}|@")).select("text").dropDuplicates().orderBy(F.xxhash64("text"), F.length("text"))
     # Only the places that matter leave the executors, a bounded number of characters of each document.
-    places = some.limit(sample).select(F.regexp_extract_all("text", F.lit(r"(\S{0,40}\s?\S{0,60}(?:[0-9]{4}|@)[^\n]{0,60})"), 1).alias("places"))
+    places = some.limit(sample).select(F.regexp_extract_all("text", F.lit(r"([^\n]{0,60}(?:[0-9]{4}|@)[^\n]{0,60})"), 1).alias("places"))
     texts = [place for r in places.select(F.slice("places", 1, 4).alias("places")).collect() for place in r["places"]]
     weights = fit(texts)
 
