@@ -24,6 +24,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: With 20 bands of 4 registers, one pair in 40,000 at similarity 0.8 shares no band.
 BANDS, ROWS = 20, 4
+#: Random orders in which texts left over are compared in one turn.
+ORDERS = 8
 _ELEMENT_BITS = np.uint64(40)
 _DRAW = np.uint64(0xD1342543DE82EF95)
 
@@ -61,7 +63,7 @@ def signatures(elements: np.ndarray, weights: np.ndarray, documents: np.ndarray,
     return owners.reshape(n, size)
 
 
-def _bands(bands: int, rows: int):
+def _sign(bands: int, rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, data, offsets in slices(batch.column("text")):
@@ -73,7 +75,20 @@ def _bands(bands: int, rows: int):
                 filled = np.bincount(of, minlength=b - a) > 0
                 ends = np.append(0, np.cumsum(filled * bands)).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(key[filled].ravel().view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column("node").slice(a, b - a), lists], ["node", "bands"])
+                short = pa.array([row.tobytes() for row in mix(owners).astype(np.uint16)], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column("node").slice(a, b - a), lists, short], ["node", "bands", "signature"])
+
+    return run
+
+
+def _screen(least: float):
+    """Pairs whose signatures agree in a share of ``least`` or more of their registers."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                one, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(batch.num_rows, -1) for c in ("signature_a", "signature_b"))
+                yield batch.select(["a", "b", "part_a", "part_b"]).filter(pa.array((one == other).mean(axis=1) >= least))
 
     return run
 
@@ -109,45 +124,56 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     sets += [(elements[s:e], weights[s:e]) for s, e in zip(edges[:-1], edges[1:], strict=True)]
                 sides.append(sets)
             found = [similarity(*one, *other) for one, other in zip(*sides, strict=True)]
-            yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(found, pa.float64())], ["a", "b", "similarity"])
+            yield pa.RecordBatch.from_arrays([part.column("part_a"), part.column("part_b"), pa.array(found, pa.float64())], ["a", "b", "similarity"])
+
+
+def _pairs(member: DataFrame, orders: list) -> DataFrame:
+    """Texts to compare: in each band and order, the first of every component with the first of all.
+
+    ``a`` and ``b`` are the texts, ``part_a`` and ``part_b`` their components.
+    """
+    place = lambda order: F.struct(order.alias("order"), F.col("node"), F.col("component").alias("part"))
+    heads = member.groupBy("band", "component").agg(*[F.min(place(order)).alias(f"head{k}") for k, order in enumerate(orders)])
+    firsts = heads.groupBy("band").agg(*[F.min(f"head{k}").alias(f"first{k}") for k in range(len(orders))], F.count("*").alias("n")).where("n > 1")
+    both = [F.array_sort(F.array(*[F.struct(f"{side}{k}.node", f"{side}{k}.part") for side in ("head", "first")])) for k in range(len(orders))]
+    pair = heads.join(firsts, "band").select(F.explode(F.array_distinct(F.array(*both))).alias("pair")).where("pair[0] <> pair[1]")
+    return pair.selectExpr("pair[0].node a", "pair[1].node b", "pair[0].part part_a", "pair[1].part part_b").distinct()
 
 
 def link_texts(texts: DataFrame, stage: Stage, threshold: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """``node`` and ``component`` of all texts (``node``, ``text``) that link with a different one.
+    """``node`` and ``component`` of all texts (``node``, ``text``) that share a band with a different one.
 
     In each band, every text is compared with one other, never with all. While a band holds
-    several components, a text of each is compared with one of another, until a turn gives
-    no new link.
+    several components, texts of each are compared with texts of another in ``ORDERS`` random
+    orders, until a turn gives no new link. Signatures are compared first: of pairs at the
+    threshold, those four standard deviations below it, one in 30,000, are passed over.
     """
-    signed = texts.mapInArrow(_bands(bands, rows), "node long, bands array<bigint>").dropDuplicates(["node"])
-    member = stage.keep(signed).select("node", F.explode("bands").alias("band"))
+    signed = stage.keep(texts.mapInArrow(_sign(bands, rows), "node long, bands array<bigint>, signature binary").dropDuplicates(["node"]))
+    member = signed.select("node", F.explode("bands").alias("band"))
     shared = member.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
-    member = stage.keep(member.join(shared.select("band"), "band"))
-    involved = member.select("node").distinct()
-    known = stage.keep(texts.join(involved, "node", "left_semi").dropDuplicates(["node"]))
-    text = lambda side: known.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}"))
-    component, tested, links, turn = F.col("node"), None, None, 0
+    member = stage.keep(member.join(shared.select("band"), "band").withColumn("component", F.col("node")))
+    known = stage.keep(texts.join(member.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]))
+    with_side = lambda df, column, side: df.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}"))
+    least = threshold - 4 * (threshold * (1 - threshold) / (bands * rows)) ** 0.5
+    turn = 0
     while True:
         # First one order of texts for all bands, so that copies meet the same text in most of them. Then each band has
-        # its own order, another one each turn, so that a text left over meets many of a large group.
-        order = F.xxhash64("node", "band", F.lit(turn)) if turn else F.xxhash64("node")
-        place = F.struct(order.alias("order"), F.col("node"))
-        heads = member.withColumn("component", component).groupBy("band", "component").agg(F.min(place).alias("head"))
-        pivot = heads.groupBy("band").agg(F.min("head").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-        apart = heads.join(pivot, "band").where("head <> pivot").select(F.col("head.node").alias("x"), F.col("pivot.node").alias("y"))
-        pairs = apart.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        texts_of = pairs.join(text("b"), "b").join(text("a"), "a").select("a", "b", "text_a", "text_b")
-        checked = stage.keep(texts_of.mapInArrow(_compare, "a long, b long, similarity double"))
-        new = checked.where(F.col("similarity") >= threshold).select("a", "b")
-        if turn and not new.limit(1).count():
-            return components
-        tested = checked.select("a", "b") if tested is None else tested.union(checked.select("a", "b"))
-        links = new if links is None else links.union(new)
-        components = connected_components(links, stage)
-        member = stage.keep(member.select("node", "band").join(components, "node", "left"))
-        component, turn = F.coalesce("component", "node"), turn + 1
+        # its own orders, others each turn, so that a text left over meets many of a large group.
+        orders = [F.xxhash64("node", "band", F.lit(turn * ORDERS + k)) for k in range(ORDERS)] if turn else [F.xxhash64("node")]
+        pairs = _pairs(member, orders)
+        for side in ("b", "a"):
+            pairs = pairs.join(with_side(signed, "signature", side), side)
+        near = pairs.select("a", "b", "part_a", "part_b", "signature_a", "signature_b").mapInArrow(_screen(least), "a long, b long, part_a long, part_b long")
+        near = stage.keep(near)
+        for side in ("b", "a"):
+            near = near.join(with_side(known, "text", side), side)
+        checked = near.select("part_a", "part_b", "text_a", "text_b").mapInArrow(_compare, "a long, b long, similarity double")
+        links = stage.keep(checked.where(F.col("similarity") >= threshold).select("a", "b").distinct())
+        if not links.limit(1).count():
+            return member.select("node", "component").distinct()
+        merged = connected_components(links, stage).select(F.col("node").alias("component"), F.col("component").alias("into"))
+        member = stage.keep(member.join(merged, "component", "left").select("node", "band", F.coalesce("into", "component").alias("component")))
+        turn += 1
 
 
 def near_duplicate_classes(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
