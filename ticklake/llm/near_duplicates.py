@@ -152,7 +152,9 @@ def link_texts(texts: DataFrame, stage: Stage, threshold: float = SIMILARITY, ba
     member = signed.select("node", F.explode("bands").alias("band"))
     shared = member.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
     member = stage.keep(member.join(shared.select("band"), "band").withColumn("component", F.col("node")))
-    known = stage.keep(texts.join(member.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]))
+    involved = stage.keep(member.select("node").distinct())
+    signed = stage.keep(signed.join(involved, "node", "left_semi").select("node", "signature"))
+    known = stage.keep(texts.join(involved, "node", "left_semi").dropDuplicates(["node"]))
     with_side = lambda df, column, side: df.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}"))
     least = threshold - 4 * (threshold * (1 - threshold) / (bands * rows)) ** 0.5
     turn = 0
@@ -168,7 +170,7 @@ def link_texts(texts: DataFrame, stage: Stage, threshold: float = SIMILARITY, ba
         for side in ("b", "a"):
             near = near.join(with_side(known, "text", side), side)
         checked = near.select("part_a", "part_b", "text_a", "text_b").mapInArrow(_compare, "a long, b long, similarity double")
-        links = stage.keep(checked.where(F.col("similarity") >= threshold).select("a", "b").distinct())
+        links = stage.keep(checked.where(F.col("similarity") >= threshold).select("a", "b"))
         if not links.limit(1).count():
             return member.select("node", "component").distinct()
         merged = connected_components(links, stage).select(F.col("node").alias("component"), F.col("component").alias("into"))
