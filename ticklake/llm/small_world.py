@@ -6,11 +6,18 @@ first and lead every search of the next one to its region.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import cached_property
+
 import numpy as np
 
 LINKS = 24
 BUILD_BEAM = 64
 _FAN = 16
+#: Links are followed through nodes that are this much less similar than asked for, too.
+_MARGIN = 0.02
+#: Nodes whose links are followed at once.
+_STEP = 1 << 16
 
 
 def _choose(near: np.ndarray, candidates: np.ndarray, vectors: np.ndarray, links: int) -> np.ndarray:
@@ -132,24 +139,53 @@ class SmallWorld:
             start = found[:, :1]
         return self._beam(queries, start, self.layers[-1], width, len(self.vectors))
 
+    @cached_property
+    def _both_ways(self) -> tuple[np.ndarray, np.ndarray]:
+        """Links of the lowest layer in both directions, so that nodes that none links to are found; those of node i begin at ``first[i]``."""
+        layer = self.layers[-1]
+        a, b = np.repeat(np.arange(len(layer)), LINKS)[layer.ravel() >= 0], layer[layer >= 0].astype(np.int64)
+        a, b = np.concatenate((a, b)), np.concatenate((b, a))
+        return np.append(0, np.cumsum(np.bincount(a, minlength=len(layer)))), b[np.argsort(a, kind="stable")]
+
     def within(self, queries: np.ndarray, least: float, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """All (query, node) found with a similarity of ``least`` or more.
+        """(query, node) found with a similarity of ``least`` or more.
 
-        A query whose whole beam is that near is searched again with a wider one.
+        A beam of ``width`` finds where the near nodes are. From there, links are followed as
+        long as they lead to near nodes, so a large group costs no wider beam.
         """
-        rows, nodes, left = [], [], np.arange(len(queries))
-        while len(left):
-            again = []
-            for k in range(0, len(left), 512):
-                part = left[k : k + 512]
-                ids, near = self.search(queries[part], width)
-                full = (near[:, -1] >= least) & (width < len(self.vectors))
-                hit = (near >= least) & ~full[:, None]
-                rows.append(part[np.nonzero(hit)[0]])
-                nodes.append(ids[hit])
-                again.append(part[full])
-            left, width = np.concatenate(again), width * 4
-        return np.concatenate(rows or [left]), np.concatenate(nodes or [left])
+        rows, nodes = [], []
+        for k in range(0, len(queries), 512):
+            part = queries[k : k + 512]
+            for row, node in self._spread(part, *self.search(part, width), least):
+                rows.append(row + k)
+                nodes.append(node)
+        return np.concatenate(rows or [np.zeros(0, np.int64)]), np.concatenate(nodes or [np.zeros(0, np.int64)])
+
+    def _spread(self, queries: np.ndarray, ids: np.ndarray, near: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        n = len(self.vectors)
+        first, linked = self._both_ways
+        seen = np.zeros((len(queries), n), bool)
+        row, at = np.nonzero(ids >= 0)
+        node, close = ids[row, at].astype(np.int64), near[row, at]
+        seen[row, node] = True
+        waiting = []
+        while True:
+            yield row[close >= least], node[close >= least]
+            waiting.append((row[close >= least - _MARGIN], node[close >= least - _MARGIN]))
+            while waiting and not len(waiting[-1][0]):
+                waiting.pop()
+            if not waiting:
+                return
+            row, node = waiting.pop()
+            waiting.append((row[_STEP:], node[_STEP:]))
+            row, node = row[:_STEP], node[:_STEP]
+            counts = first[node + 1] - first[node]
+            ends = np.cumsum(counts)
+            row, node = np.repeat(row, counts), linked[np.arange(ends[-1]) + np.repeat(first[node] - ends + counts, counts)]
+            fresh = ~seen[row, node]
+            row, node = np.divmod(np.unique(row[fresh] * n + node[fresh]), n)
+            seen[row, node] = True
+            close = np.einsum("ij,ij->i", queries[row], self.vectors[node])
 
 
 def _pad(ids: np.ndarray) -> np.ndarray:

@@ -3,7 +3,7 @@
 Each label's vectors are dealt to shards of bounded size, and each shard gets a small-world
 graph in the shared folder. Every vector is searched in every shard of its label. Before
 that, a sample of queries is checked against all vectors of the shard, and the beam is
-widened until the search misses none of their links.
+widened until the search finds 99.9% of their links.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ COSINE = 0.93
 SHARD_VECTORS = 16_384
 FIRST_BEAM = 32
 AUDITED = 256
+#: Share of the sample's links that the search must find.
+AUDIT_RECALL = 0.999
 #: Rounding of single precision that the graph's similarities may have.
 _SLACK = 1e-4
 
@@ -44,7 +46,7 @@ def _build(folder: str, least: float):
         sample = np.linspace(0, len(rows) - 1, min(AUDITED, len(rows))).astype(int)
         due = int(np.count_nonzero(vectors[sample] @ vectors.T >= least - _SLACK))
         width = FIRST_BEAM
-        while width < len(rows) and len(graph.within(vectors[sample], least - _SLACK, width)[0]) < due:
+        while width < len(rows) and len(graph.within(vectors[sample], least - _SLACK, width)[0]) < AUDIT_RECALL * due:
             width *= 2
         save_array(folder, f"exact-{name}", exact)
         save_array(folder, f"node-{name}", rows["node"].to_numpy(np.int64))
@@ -76,7 +78,8 @@ def _search(folder: str, least: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: tuple[str, SmallWorld, np.ndarray] | None = None
         for batch in batches:
-            for (label, shard), rows in batch.groupby(["label_id", "shard"]):
+            # In blocks, because every query may link with most of its shard.
+            for (label, shard, _), rows in batch.groupby(["label_id", "shard", np.arange(len(batch)) // 512]):
                 name = f"{label}-{shard}"
                 if held is None or held[0] != name:
                     exact = np.asarray(map_array(folder, f"exact-{name}"))
