@@ -59,6 +59,13 @@ def test_near_duplicates_equal_exact_links(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_groups_without_ids_of_their_own_stay_apart(spark):
+    texts = [prose(k, 40) for k in range(6)]
+    rows = [(None, t, k) for k, t in enumerate(texts[:3])] * 2 + [(7, t, k) for k, t in enumerate(texts[3:], 3)] * 2 + [(None, texts[0] + " end", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept long")
+    assert sorted(r.kept for r in near_duplicates.drop_near_duplicates(docs).collect()) == list(range(6))
+
+
 def test_probability_jaccard():
     pick = np.random.default_rng(3)
     for _ in range(50):

@@ -178,31 +178,40 @@ def link_texts(texts: DataFrame, stage: Stage, threshold: float = SIMILARITY, ba
         turn += 1
 
 
-def near_duplicate_classes(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
-    """The documents with ``class_id``, the smallest ``doc_id`` of their group, ``kept`` and ``repeats``.
+def _rows_with_classes(documents: DataFrame, threshold: float) -> DataFrame:
+    """The documents with ``_class``: the group's smallest id, the text that holds it and how many rows repeat both.
 
-    Equal texts are one group, and so are texts linked by a similarity of ``threshold`` or
-    more over shingles of five lower-case words (a shorter text is one shingle). Null texts
-    count as empty, and texts without words equal only their own copies. ``kept`` marks the
-    rows that hold the smallest id, and ``repeats`` tells how many rows share a row's id and
-    text. Existing columns of these names are replaced.
+    ``_node`` is the row's text. A group is told by its component, as ids may be null or shared by several groups.
     """
     stage = Stage(documents.sparkSession, "near-duplicates")
     text = F.coalesce("text", F.lit(""))
     components = link_texts(documents.select(F.xxhash64(text).alias("node"), text.alias("text")), stage, threshold)
     # Ids of 64 bits: among a billion different texts, one wrong pair in 37 such corpora.
-    rows = documents.drop("class_id", "kept", "repeats").withColumn("_node", F.xxhash64(text))
-    ids = documents.select(F.xxhash64(text).alias("_node"), F.col("doc_id").alias("_id")).groupBy("_node", "_id").agg(F.count("*").alias("repeats"))
-    least = ids.groupBy("_node").agg(F.min("_id").alias("least"), F.max("repeats").alias("repeats"))
+    rows = documents.withColumn("_node", F.xxhash64(text))
+    ids = documents.select(F.xxhash64(text).alias("_node"), F.col("doc_id").alias("id")).groupBy("_node", "id").agg(F.count("*").alias("repeats"))
+    # Null ids come last, so that they stand for a group only if it has no others.
+    least = ids.groupBy("_node").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", F.col("_node").alias("node"), "repeats")).alias("least"))
     member = stage.keep(least.join(components.withColumnRenamed("node", "_node"), "_node", "left").withColumn("component", F.coalesce("component", "_node")))
-    classes = member.groupBy("component").agg(F.min("least").alias("class_id"))
-    class_of = member.join(classes, "component").select("_node", "class_id", "repeats")
-    return rows.join(class_of, "_node").drop("_node").withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
+    classes = member.groupBy("component").agg(F.min("least").alias("_class"))
+    return rows.join(member.join(classes, "component").select("_node", "_class"), "_node")
+
+
+def near_duplicate_classes(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
+    """The documents with ``class_id``, the smallest ``doc_id`` of their group, and ``kept``.
+
+    Equal texts are one group, and so are texts linked by a similarity of ``threshold`` or
+    more over shingles of five lower-case words (a shorter text is one shingle). Null texts
+    count as empty, and texts without words equal only their own copies. ``kept`` marks the
+    rows that hold the smallest id. Existing columns of these names are replaced.
+    """
+    found = _rows_with_classes(documents, threshold).withColumn("class_id", F.col("_class")["id"])
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id"))).drop("_node", "_class")
 
 
 def drop_near_duplicates(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """One document of each group of near duplicates, with its columns as they were."""
-    kept = near_duplicate_classes(documents, threshold).where("kept")
+    first = (F.col("_node") == F.col("_class")["node"]) & F.col("doc_id").eqNullSafe(F.col("_class")["id"])
+    kept = _rows_with_classes(documents, threshold).where(first)
     # Only rows that repeat need a shuffle to leave one of them.
-    once = kept.where("repeats > 1").dropDuplicates(["class_id"])
-    return kept.where("repeats = 1").union(once).select(*documents.columns)
+    once = kept.where(F.col("_class")["repeats"] > 1).dropDuplicates(["_node"])
+    return kept.where(F.col("_class")["repeats"] == 1).union(once).select(*documents.columns)
