@@ -125,11 +125,15 @@ def test_repeated_passages(spark):
     assert line_dedup.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+#: White space of several kinds side by side.
+GAPS = ["a \u00a0 \u00a0 b", "a\u00a0 b \u00a0c", "a\n b\n", "a \nb c ", "\u2003 a\u3000 \u3000b", "a\n ", " a b\u00a0"]
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = [*ODD[:5], "a  b   c\n\n d \t e", "x" * 3000, *(prose(k, 5 + 37 * k) for k in range(40)), *ODD[6:]]
+    texts = [*ODD[:5], "a  b   c\n\n d \t e", *GAPS, "x" * 3000, *(prose(k, 5 + 37 * k) for k in range(40)), *ODD[6:]]
     rows = packing.pack_documents(table(spark, texts).repartition(2), capacity=256).collect()
     pieces, places = defaultdict(list), defaultdict(list)
     for r in rows:

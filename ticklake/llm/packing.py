@@ -47,14 +47,14 @@ class Tokens:
     def encode(self, text: str) -> bytes:
         if not text:
             return b""
-        if "  " in text:  # longer gaps are tokens of their own, which a cut at each blank would split
-            return self._plain(text)
         seen = self.seen
         first, *rest = text.split(" ")
         out = [self._plain(first)]
         for word in rest:
             ids = seen.get(word)
             if ids is None:
+                if not word or word[0].isspace():  # longer gaps, of any white space, are tokens that a cut at each blank would split
+                    return self._plain(text)
                 ids = self._plain(" " + word)
                 if len(word) < 40:
                     if len(seen) >= _CACHE_WORDS:
