@@ -28,6 +28,8 @@ def test_url_verdicts(spark):
         "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
         "http://example.org": ("example.org", "", None, "allow"),
         "ftp://x.com/fr/a://b.org/": ("x.com", "/fr/a://b.org/", "com/fr/", "allow"),
+        "http://a.example.net/go/www.shop.com/de/": ("a.example.net", "/go/www.shop.com/de/", None, "allow"),
+        "http://a.example.net/go/www.x.org/casino": ("a.example.net", "/go/www.x.org/casino", None, "block"),
         "http://x.com/de/": ("x.com", "/de/", "com/de/", "block"),
         "http://big-casino.net/en": ("big-casino.net", "/en", None, "block"),
         "http://ü.net/" + "é" * 5000: ("ü.net", "/" + "é" * 5000, None, "allow"),

@@ -33,6 +33,10 @@ class SiteRule:
         # Canonical URLs have a dot before the host, so a rule meets whole labels only.
         return f"*.{self.host}{self.path}*"
 
+    def holds(self, host: str, path: str) -> bool:
+        """Whether host and path fit each for itself: the glob also fits a host named in a path."""
+        return f".{host}".endswith(f".{self.host}") and path.startswith(self.path)
+
 
 SITE_RULES = (
     SiteRule("allow", "org", "/"),
@@ -108,8 +112,8 @@ def judge(hosts: list[str], paths: list[str], rules: tuple[SiteRule, ...], compi
     names: list[str | None] = []
     verdicts = []
     by_length = sorted(range(len(rules)), key=lambda k: -len(rules[k].name))
-    for row, host in zip(fits, hosts, strict=True):
-        rule = next((k for k in by_length if row[k] and host), None)
+    for row, host, path in zip(fits, hosts, paths, strict=True):
+        rule = next((k for k in by_length if row[k] and host and rules[k].holds(host, path)), None)
         names.append(None if rule is None else rules[rule].name)
         verdicts.append(rules[rule].verdict if rule is not None else "block" if row[len(rules) :].any() else "allow")
     return names, verdicts
