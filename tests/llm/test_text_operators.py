@@ -59,6 +59,14 @@ def test_near_duplicates_equal_exact_links(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_under_one_template(spark):
+    # Any two texts have a similarity of 0.78; 20 pairs share four more words and have 0.81.
+    template = prose(0, 180)
+    texts = [f"{template} {prose(1000 + k // 2 if k < 40 else 2000 + k, 4)} {prose(3000 + k, 21)}" for k in range(600)]
+    rows = near_duplicates.near_duplicate_classes(table(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in rows} == {k: k - k % 2 if k < 40 else k for k in range(600)}
+
+
 def test_groups_without_ids_of_their_own_stay_apart(spark):
     texts = [prose(k, 40) for k in range(6)]
     rows = [(None, t, k) for k, t in enumerate(texts[:3])] * 2 + [(7, t, k) for k, t in enumerate(texts[3:], 3)] * 2 + [(None, texts[0] + " end", 0)]

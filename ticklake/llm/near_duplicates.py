@@ -3,8 +3,9 @@
 Texts are compared as weighted sets of five-word shingles. A ProbMinHash signature gives each
 register to the shingle whose exponential arrivals, faster for larger weights, reach it
 first, so two texts agree in a register with the probability Jaccard similarity of their
-sets. Texts that agree in a whole band of registers are candidates, each is compared
-exactly with one text of its band, and links make groups.
+sets. Texts that agree in a whole band of registers are candidates. Each is compared exactly
+with one text of its band first, which joins most copies; then every pair of texts that
+share a band but no group yet is compared. Links make groups.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: With 20 bands of 4 registers, one pair in 40,000 at similarity 0.8 shares no band.
 BANDS, ROWS = 20, 4
-#: Random orders in which texts left over are compared in one turn.
-ORDERS = 8
+#: Texts of one band that a task compares with each other, or with as many others.
+BLOCK = 256
 _ELEMENT_BITS = np.uint64(40)
 _DRAW = np.uint64(0xD1342543DE82EF95)
 
@@ -127,55 +128,125 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("part_a"), part.column("part_b"), pa.array(found, pa.float64())], ["a", "b", "similarity"])
 
 
-def _pairs(member: DataFrame, orders: list) -> DataFrame:
-    """Texts to compare: in each band and order, the first of every component with the first of all.
+def _link_groups(threshold: float, least: float):
+    """Links of components ``a`` and ``b`` among texts in rows sorted by ``group``.
 
-    ``a`` and ``b`` are the texts, ``part_a`` and ``part_b`` their components.
+    Texts of different components and different sides of their group are compared, the most
+    alike signatures first, unless links found before have joined them. A pair that shares
+    several bands is looked at in the first of them only.
     """
-    place = lambda order: F.struct(order.alias("order"), F.col("node"), F.col("component").alias("part"))
-    heads = member.groupBy("band", "component").agg(*[F.min(place(order)).alias(f"head{k}") for k, order in enumerate(orders)])
-    firsts = heads.groupBy("band").agg(*[F.min(f"head{k}").alias(f"first{k}") for k in range(len(orders))], F.count("*").alias("n")).where("n > 1")
-    both = [F.array_sort(F.array(*[F.struct(f"{side}{k}.node", f"{side}{k}.part") for side in ("head", "first")])) for k in range(len(orders))]
-    pair = heads.join(firsts, "band").select(F.explode(F.array_distinct(F.array(*both))).alias("pair")).where("pair[0] <> pair[1]")
-    return pair.selectExpr("pair[0].node a", "pair[1].node b", "pair[0].part part_a", "pair[1].part part_b").distinct()
+
+    def alike(rows: pa.RecordBatch, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        group, side, band = (rows.column(c).to_numpy() for c in ("group", "side", "band"))
+        signature = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint16).reshape(len(group), -1)
+        bands = rows.column("bands").flatten().to_numpy().reshape(len(group), -1)
+        ends = np.append(np.flatnonzero(group[1:] != group[:-1]) + 1, len(group))
+        after = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(group)) - 1
+        found = []
+        at, step = np.flatnonzero(after), 1
+        while len(at):  # each row with the next one of its group, then with the one after that, and so on
+            x = at[(part[at] != part[at + step]) & (side[at] != side[at + step])]
+            agree = (signature[x] == signature[x + step]).mean(axis=1)
+            x, agree = x[agree >= least], agree[agree >= least]
+            first = bands[x, (bands[x] == bands[x + step]).argmax(axis=1)] == band[x]
+            found.append((x[first], x[first] + step, agree[first]))
+            step += 1
+            at = at[after[at] >= step]
+        x, y, agree = (np.concatenate(c) for c in zip(*found, strict=True)) if found else [np.zeros(0, np.int64)] * 3
+        order = np.argsort(-agree, kind="stable")
+        return x[order], y[order]
+
+    def links(rows: pa.RecordBatch) -> pa.RecordBatch:
+        part = rows.column("component").to_numpy()
+        x, y = alike(rows, part)
+        used, at = np.unique(np.concatenate((x, y)), return_inverse=True)
+        sets = []
+        for _, _, data, offsets in slices(rows.column("text").take(pa.array(used))) if len(used) else ():
+            elements, weights, of = weighted_shingles(data, offsets)
+            edges = np.searchsorted(of, np.arange(len(offsets)))
+            sets += [(elements[s:e], weights[s:e]) for s, e in zip(edges[:-1], edges[1:], strict=True)]
+        names, own = np.unique(part[used], return_inverse=True)
+        into = list(range(len(names)))
+
+        def root(k: int) -> int:
+            while into[k] != k:
+                into[k] = k = into[into[k]]
+            return k
+
+        own, joined = own.tolist(), []
+        for i, j in zip(at[: len(x)].tolist(), at[len(x) :].tolist(), strict=True):
+            one, other = root(own[i]), root(own[j])
+            if one != other and similarity(*sets[i], *sets[j]) >= threshold:
+                into[one] = other
+                joined.append((one, other))
+        ends = names[np.array(joined, np.int64).reshape(-1, 2)] if joined else np.zeros((0, 2), np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []  # the last group so far: more of it may follow
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.concat_batches([*held, batch])
+            group = rows.column("group").to_numpy()
+            last = int(np.argmax(group == group[-1]))
+            if last:
+                yield links(rows.slice(0, last))
+            held = [rows.slice(last)]
+        if held:
+            yield links(held[0])
+
+    return run
+
+
+def _with_first(member: DataFrame) -> DataFrame:
+    """Each text with the first of its band, in one order for all bands, so that copies meet the same text in most."""
+    firsts = member.groupBy("band").agg(F.min(F.struct(F.xxhash64("node").alias("order"), "node"))["node"].alias("first"))
+    pair = member.join(firsts, "band").where("node <> first").select(F.least("node", "first").alias("a"), F.greatest("node", "first").alias("b")).distinct()
+    return pair.selectExpr("a", "b", "a part_a", "b part_b")
+
+
+def _with_all(member: DataFrame) -> DataFrame:
+    """The texts of each band that still holds several components, so that any two meet in one group.
+
+    A large band is cut into blocks, and every two blocks make a group of which each is a side.
+    """
+    apart = member.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / BLOCK).alias("blocks")).where("low <> high")
+    dealt = member.join(apart.select("band", "blocks"), "band").withColumn("own", F.pmod("node", "blocks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    group = F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other"))
+    side = F.when(F.col("own") == F.col("other"), F.col("node")).otherwise(F.col("own"))
+    return dealt.select(group.alias("group"), side.alias("side"), "band", "node", "component")
 
 
 def link_texts(texts: DataFrame, stage: Stage, threshold: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """``node`` and ``component`` of all texts (``node``, ``text``) that share a band with a different one.
 
-    In each band, every text is compared with one other, never with all. While a band holds
-    several components, texts of each are compared with texts of another in ``ORDERS`` random
-    orders, until a turn gives no new link. Signatures are compared first: of pairs at the
-    threshold, those four standard deviations below it, one in 30,000, are passed over.
+    Every two texts that share a band are compared, unless other links have joined them
+    before. Signatures are compared first: of pairs at the threshold, those four standard
+    deviations below it, one in 30,000, are passed over.
     """
     signed = stage.keep(texts.mapInArrow(_sign(bands, rows), "node long, bands array<bigint>, signature binary").dropDuplicates(["node"]))
     member = signed.select("node", F.explode("bands").alias("band"))
     shared = member.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
     member = stage.keep(member.join(shared.select("band"), "band").withColumn("component", F.col("node")))
     involved = stage.keep(member.select("node").distinct())
-    signed = stage.keep(signed.join(involved, "node", "left_semi").select("node", "signature"))
-    known = stage.keep(texts.join(involved, "node", "left_semi").dropDuplicates(["node"]))
-    with_side = lambda df, column, side: df.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}"))
+    known = stage.keep(signed.join(involved, "node").join(texts.join(involved, "node", "left_semi").dropDuplicates(["node"]), "node"))
     least = threshold - 4 * (threshold * (1 - threshold) / (bands * rows)) ** 0.5
-    turn = 0
-    while True:
-        # First one order of texts for all bands, so that copies meet the same text in most of them. Then each band has
-        # its own orders, others each turn, so that a text left over meets many of a large group.
-        orders = [F.xxhash64("node", "band", F.lit(turn * ORDERS + k)) for k in range(ORDERS)] if turn else [F.xxhash64("node")]
-        pairs = _pairs(member, orders)
-        for side in ("b", "a"):
-            pairs = pairs.join(with_side(signed, "signature", side), side)
-        near = pairs.select("a", "b", "part_a", "part_b", "signature_a", "signature_b").mapInArrow(_screen(least), "a long, b long, part_a long, part_b long")
-        near = stage.keep(near)
-        for side in ("b", "a"):
-            near = near.join(with_side(known, "text", side), side)
-        checked = near.select("part_a", "part_b", "text_a", "text_b").mapInArrow(_compare, "a long, b long, similarity double")
-        links = stage.keep(checked.where(F.col("similarity") >= threshold).select("a", "b"))
-        if not links.limit(1).count():
-            return member.select("node", "component").distinct()
-        merged = connected_components(links, stage).select(F.col("node").alias("component"), F.col("component").alias("into"))
-        member = stage.keep(member.join(merged, "component", "left").select("node", "band", F.coalesce("into", "component").alias("component")))
-        turn += 1
+    with_side = lambda df, column, side: df.join(known.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}")), side)
+
+    def moved(df: DataFrame, links: DataFrame) -> DataFrame:
+        into = connected_components(links, stage).select(F.col("node").alias("component"), F.col("component").alias("into"))
+        return stage.keep(df.join(into, "component", "left").withColumn("component", F.coalesce("into", "component")).drop("into"))
+
+    pairs = with_side(with_side(_with_first(member), "signature", "b"), "signature", "a")
+    near = stage.keep(pairs.select("a", "b", "part_a", "part_b", "signature_a", "signature_b").mapInArrow(_screen(least), "a long, b long, part_a long, part_b long"))
+    near = with_side(with_side(near, "text", "b"), "text", "a")
+    checked = near.select("part_a", "part_b", "text_a", "text_b").mapInArrow(_compare, "a long, b long, similarity double")
+    member = moved(member, stage.keep(checked.where(F.col("similarity") >= threshold).select("a", "b")))
+    groups = _with_all(member).join(known, "node").select("group", "side", "band", "component", "bands", "signature", "text")
+    links = groups.repartition("group").sortWithinPartitions("group").mapInArrow(_link_groups(threshold, least), "a long, b long")
+    return moved(member.select("node", "component").distinct(), stage.keep(links))
 
 
 def _rows_with_classes(documents: DataFrame, threshold: float) -> DataFrame:
