@@ -133,6 +133,14 @@ def test_repeated_passages(spark):
     assert line_dedup.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_repeated_passage_without_full_stops(spark):
+    passage = prose(50, 50)
+    texts = [f"{prose(1, 30)} {passage} {prose(2, 30)}", f"{prose(3, 7)} {passage}! {prose(4, 9)}"]
+    first, second = (r.text for r in line_dedup.remove_repeated_passages(table(spark, texts)).orderBy("doc_id").collect())
+    assert first == texts[0] and passage not in second
+    assert second.startswith(prose(3, 7)) and second.endswith(prose(4, 9))
+
+
 #: White space of several kinds side by side.
 GAPS = ["a \u00a0 \u00a0 b", "a\u00a0 b \u00a0c", "a\n b\n", "a \nb c ", "\u2003 a\u3000 \u3000b", "a\n ", " a b\u00a0"]
 

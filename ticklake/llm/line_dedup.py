@@ -1,7 +1,8 @@
 """Removing passages that repeat across documents, by windows of three consecutive lines.
 
-A line ends at a line break or a full stop, so a passage is found inside a longer paragraph
-too. Every window of three lines is hashed; where a window's text occurs more than once
+A line ends at a line break or the end of a sentence, so a passage is found inside a longer
+paragraph too. Long lines are cut at words chosen by their length alone, so copies are cut
+alike wherever they begin, and three lines fit inside a passage of 50 words. Every window of three lines is hashed; where a window's text occurs more than once
 anywhere, all but its first occurrence are covered. Covered positions are merged, and merged
 passages of at least ``min_words`` words go. Only built-in DataFrame functions run.
 """
@@ -12,11 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_WORDS = 20
+_ENDS = r"\n.!?…。！？"
+#: A mark, or a blank at least 24 characters into a line and after a word of three, six or eight characters.
+_LINE_END = rf"[{_ENDS}]| (?<=[^{_ENDS}]{{24}} )(?<=\s(?:\S{{3}}|\S{{6}}|\S{{8}}) )"
 
 
 def _pieces(text: Column) -> Column:
     """The text between line ends; each end is one character."""
-    return F.split(F.replace(text, F.lit("\n"), F.lit(".")), r"\.")
+    return F.split(text, _LINE_END)
 
 
 def repeated_windows(documents: DataFrame) -> DataFrame:
