@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.llm import decontamination, language_model, line_dedup, near_duplicates, packing, personal_data, shards, toxicity, url_filter, vector_duplicates
+from ticklake.llm import decontamination, language_model, lexical_search, line_dedup, manifest, near_duplicates, packing, personal_data, shards, token_counts, toxicity, url_filter, vector_duplicates
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +63,21 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log probability under a language model of four fifths of them."""
     return language_model.score_documents(_table(spark, folder, "documents"), language_model.held_out_fold(F.col("doc_id"), 5, 1))
+
+
+def token_counts_by_document(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens each document has, and which ones don't fit a context of 2048."""
+    return token_counts.count_tokens(_table(spark, folder, "documents")).select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def documents_ranked_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that score highest for each benchmark item."""
+    return lexical_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def merkle_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof in a manifest of all, checked against texts of which a third lost their capitals."""
+    capitals, small = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    lowered = language_model.held_out_fold(F.col("doc_id"), 3, 0)
+    text = F.when(lowered, F.translate("text", capitals, small)).otherwise(F.col("text"))
+    return manifest.dataset_manifest(_table(spark, folder, "documents"), text).drop("steps")
