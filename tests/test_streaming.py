@@ -67,15 +67,15 @@ def test_processor_restart_loses_nothing(spark, odd, tmp_path):
 
     def start(trigger):
         stream = spark.readStream.schema(MESSAGE).option("recursiveFileLookup", "true").parquet(topic)
-        return P.start_tick_processor(spark, stream, paths, trigger, lines_to=paths.lines)
+        return P.start_tick_processor(spark, stream, paths, trigger)
 
     P.await_all(start({"availableNow": True}))
     msgs.where(F.col("timestamp") < F.lit(cut)).coalesce(1).write.parquet(f"{topic}/early")
     P.await_all(start({"availableNow": True}))
-    stored = P.processed_metrics(spark, paths).drop("time")
+    stored = P.publish_metrics(spark, paths, lines_to=paths.lines).drop("time")
     batch = V.tumbling_vwap(D.decode_ticks(msgs), "arrival_time", 5)
     assert_frames_match(spark_frame(stored.select(*batch.columns)), spark_frame(batch), ["ticker", "window_start"])
-    assert spark.read.text(paths.lines).count() >= stored.count()
+    assert spark.read.text(paths.lines).count() == stored.count()
 
 
 def quarantined_count(spark, folder):
@@ -152,7 +152,7 @@ def test_producer_to_processor(spark, tmp_path):
         return P.start_tick_processor(spark, spark.readStream.schema(MESSAGE).parquet(topic), paths, trigger)
 
     P.await_all(start({"availableNow": True}))
-    stored = P.processed_metrics(spark, paths)
+    stored = P.publish_metrics(spark, paths)
     landed = spark.read.schema(MESSAGE).parquet(topic)
     assert P.quarantine_table(spark, paths).count() == 0
     by_ticker = {r.ticker: r.v for r in stored.groupBy("ticker").agg(F.sum("total_volume").alias("v")).collect()}

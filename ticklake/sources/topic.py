@@ -93,3 +93,21 @@ def land_messages(messages: DataFrame, folder: str, topic: str, partitions: int
 
 def read_landed_topic(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(MESSAGE).parquet(folder)
+
+
+def kafka_address(where: str) -> tuple[str, str] | None:
+    """Bootstrap servers and topic of ``kafka://host:port[,host:port]/topic``; None for any other address."""
+    if not where.startswith("kafka://"):
+        return None
+    servers, _, topic = where[len("kafka://") :].partition("/")
+    if not servers or not topic:
+        raise ValueError("a Kafka topic reads kafka://host:port/topic")
+    return servers, topic
+
+
+def open_topic(spark: SparkSession, where: str, starting_offsets: str = "latest") -> DataFrame:
+    """Stream a topic by its address: a Kafka topic or a folder of landed records."""
+    kafka = kafka_address(where)
+    if kafka is not None:
+        return read_tick_topic(spark, *kafka, starting_offsets)
+    return spark.readStream.schema(MESSAGE).option("recursiveFileLookup", "true").parquet(where)

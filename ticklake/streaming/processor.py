@@ -1,9 +1,10 @@
 """The streaming jobs.
 
 * ``start_tick_processor``: topic records -> a records table of decoded
-  ticks and quarantined failures (``start_decoder``) -> 5-second VWAP per
-  ticker on arrival time -> validated metric rows in the day-partitioned
-  metrics table, plus one text line per result (``start_windowing``).
+  ticks and quarantined failures (``start_decoder``) -> sums per ticker and
+  5-second window of arrival time (``start_windowing``); ``publish_metrics``
+  makes validated metric rows in the day-partitioned table of them, and one
+  text line per result. ``live`` has the processor on the wall clock.
 * ``start_producer``: random ticks published at a fixed rate.
 * ``start_replay``: stored ticks replayed with ``arrival_time`` as the clock.
 * ``start_landing``: raw topic records landed unchanged by day.
@@ -34,9 +35,14 @@ from ticklake.operators import decode as D
 from ticklake.operators import metrics as M
 from ticklake.operators import vwap as V
 from ticklake.operators.rollup import ROLLUP_COLUMNS
-from ticklake.plans.table_jobs import METRIC_TABLE, read_metrics_table, replace_days
+from ticklake.plans.table_jobs import read_metrics_table, replace_days
+from ticklake.schemas import METRIC_COLUMNS
 from ticklake.session import ensure_folder
 from ticklake.streaming import batches, closing
+from ticklake.streaming.ledger import OffsetLedger
+
+#: Result lines printed at once where no folder is named for them.
+CONSOLE_LINES = 1000
 
 
 @dataclass(frozen=True)
@@ -155,60 +161,61 @@ def records_per_second(query: StreamingQuery) -> float | None:
     return observed["topic_records"]["records"] / took
 
 
-def start_windowing(
-    spark: SparkSession,
-    paths: JobPaths,
-    trigger: dict,
-    seconds: int = 5,
-    lines_to: str | None = None,
-    extra_sinks: list[Callable[[DataFrame, int], None]] | None = None,
-) -> list[StreamingQuery]:
-    """Stage two: 5-second VWAP over the decoded ticks, stored as validated metric rows.
-
-    Each micro-batch finds the windows that its ticks fall in and computes
-    those anew from the whole records table, where copies of a record count
-    once. A tick may thus arrive at any time: its window gets a newer row, and
-    ``processed_metrics`` reads the newest. A batch's rows lie under its id,
-    so a batch that runs again replaces them. ``extra_sinks`` receive each
-    batch's metric rows too, for example ``sources.jdbc.jdbc_sink``; they and
-    printed lines may see a batch twice after a failure.
+def start_windowing(spark: SparkSession, paths: JobPaths, trigger: dict, seconds: int = 5) -> list[StreamingQuery]:
+    """Stage two: sums per ticker and 5-second window of the decoded ticks, stored for each micro-batch.
+
+    A batch reads its own records only. The ledger tells which of them an earlier batch had,
+    so a copy that comes with another file adds nothing, and a tick may arrive at any time.
+    ``publish_metrics`` adds the sums up.
     """
+    ledger = OffsetLedger(paths.ledger)
 
     def write(ticks: DataFrame, batch_id: int) -> None:
-        session = ticks.sparkSession
-        start = F.window("arrival_time", f"{seconds} seconds")["start"]
-        touched = ticks.select("ticker", start.alias("_start"), utc_date(F.col("arrival_time")).alias("day")).distinct()
-        days = [r["day"] for r in touched.select("day").distinct().collect()]
-        if not days:
-            return
-        records = session.read.schema(decoded_record_schema()).parquet(paths.records)
-        known = records.where((F.col("outcome") == "ok") & F.col("day").isin(days)).select(*D.TICK_COLUMNS)
-        again = known.withColumn("_start", start).join(touched.select("ticker", "_start"), ["ticker", "_start"], "left_semi")
-        results = V.record_window_vwap(again.select(*D.TICK_COLUMNS), "arrival_time", seconds)
-        rows = M.null_columns(M.metric_rows(results, F.current_timestamp())).persist()
+        ticks = ticks.persist()
         try:
-            good = rows.where(F.col("error").isNull()).drop("error")
-            batches.put_batch(M.with_day(good), paths.metrics, batch_id, ["day"])
-            batches.put_batch(rows.where(F.col("error").isNotNull()), paths.metrics_quarantine, batch_id)
-            lines = M.result_lines(good)
-            if lines_to is None:
-                lines.foreach(lambda row: print(row.line))
-            else:
-                lines.write.mode("overwrite").text(f"{lines_to}/batch={batch_id}")
-            for sink in extra_sinks or []:
-                sink(good, batch_id)
+            sums = V.tumbling_partials(ledger.first_seen(ticks, batch_id), "arrival_time", seconds)
+            batches.put_batch(sums, paths.partials, batch_id)
         finally:
-            rows.unpersist()
+            ticks.unpersist()
 
     return [_start(decoded_ticks_stream(spark, paths), paths.checkpoint, trigger, foreach_batch=write)]
 
 
-def processed_metrics(spark: SparkSession, paths: JobPaths) -> DataFrame:
-    """The processor's metric rows: for each ticker and window, the one stored last."""
-    stored = spark.read.schema(batches.with_batch(METRIC_TABLE)).parquet(paths.metrics)
-    newest = F.max_by(F.struct("time", "vwap", "total_volume"), "batch").alias("row")
-    latest = stored.groupBy("ticker", "window_start", "window_end").agg(newest)
-    return latest.select("row.time", "ticker", "row.vwap", "row.total_volume", "window_start", "window_end")
+def publish_metrics(
+    spark: SparkSession,
+    paths: JobPaths,
+    lines_to: str | None = None,
+    extra_sinks: list[Callable[[DataFrame, int], None]] | None = None,
+) -> DataFrame:
+    """Store the metric rows of all ticks processed so far by day, print them, and return them.
+
+    Rows with a null are kept apart. Each result becomes one line of text, in the folder
+    ``lines_to`` or on the console. ``extra_sinks`` receive the rows too, for example
+    ``sources.jdbc.jdbc_sink``. More ticks may follow: publishing again replaces the days' rows.
+    """
+    sums = V.merge_vwap_partials(spark.read.parquet(paths.partials), ["ticker", "window_start", "window_end"])
+    rows = M.null_columns(M.metric_rows(sums, F.current_timestamp())).persist()
+    try:
+        good = M.with_day(rows.where(F.col("error").isNull()).drop("error"))
+        days = [r["day"] for r in good.select("day").distinct().collect()]
+        replace_days(spark, good, days, paths.metrics, paths.root)
+        rows.where(F.col("error").isNotNull()).write.mode("overwrite").parquet(paths.metrics_quarantine)
+    finally:
+        rows.unpersist()
+    stored = read_metrics_table(spark, paths.metrics).select(*METRIC_COLUMNS)
+    send_results(stored, 0, lines_to, extra_sinks)
+    return stored
+
+
+def send_results(rows: DataFrame, batch_id: int, lines_to: str | None, extra_sinks: list[Callable[[DataFrame, int], None]] | None) -> None:
+    """One line of text for each metric row, in a folder or on the console, and the rows to all other sinks."""
+    lines = M.result_lines(rows)
+    if lines_to is None:
+        lines.write.format("console").option("truncate", "false").option("numRows", CONSOLE_LINES).save()
+    else:
+        lines.write.mode("overwrite").text(f"{lines_to}/batch={batch_id}")
+    for sink in extra_sinks or []:
+        sink(rows, batch_id)
 
 
 def start_tick_processor(
@@ -217,8 +224,6 @@ def start_tick_processor(
     paths: JobPaths,
     trigger: dict,
     seconds: int = 5,
-    lines_to: str | None = None,
-    extra_sinks: list[Callable[[DataFrame, int], None]] | None = None,
     spread_to: int | None = None,
 ) -> list[StreamingQuery]:
     """The processor job over a stream of topic records; returns its two queries.
@@ -231,7 +236,7 @@ def start_tick_processor(
     decoder = start_decoder(spark, messages, paths, trigger, spread_to)
     if trigger.get("availableNow"):
         await_all(decoder)
-    return decoder + start_windowing(spark, paths, trigger, seconds, lines_to, extra_sinks)
+    return decoder + start_windowing(spark, paths, trigger, seconds)
 
 
 def start_replay(spark: SparkSession, ticks: DataFrame, paths: JobPaths, trigger: dict, seconds: int = 5) -> list[StreamingQuery]:
@@ -340,23 +345,24 @@ def start_producer(
     paths: JobPaths,
     rows_per_second: int = 10000,
     seed: int = 1,
-    kafka: tuple[str, str] | None = None,
+    topic: str | None = None,
 ) -> list[StreamingQuery]:
     """Publish random ticks at a fixed rate, keyed by ticker, to Kafka or a topic folder.
 
-    ``kafka`` is (bootstrap servers, topic); without it messages land in
-    ``paths.topic``. A failed send fails the query.
+    ``topic`` is an address ``kafka://host:port/name`` or the folder in which
+    messages land, ``paths.topic`` if not given. A failed send fails the query.
     """
     from ticklake.operators.producer import encode_ticks, tick_stream
-    from ticklake.sources.topic import kafka_write_options, landed_records
+    from ticklake.sources.topic import kafka_address, kafka_write_options, landed_records
 
     messages = encode_ticks(tick_stream(spark, rows_per_second, symbols, seed))
     w = messages.writeStream.option("checkpointLocation", paths.producer_checkpoint)
+    kafka = kafka_address(topic or "")
     if kafka is not None:
         return [w.format("kafka").options(**kafka_write_options(*kafka)).start()]
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batches.put_batch(landed_records(batch, "ticks", batch_id), paths.topic, batch_id)
+        batches.put_batch(landed_records(batch, "ticks", batch_id), topic or paths.topic, batch_id)
 
     return [w.foreachBatch(land).start()]
 

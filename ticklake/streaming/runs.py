@@ -12,12 +12,14 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticklake.plans.tick_reports import replay_sql
 from ticklake.schemas import MESSAGE, METRIC_COLUMNS
 from ticklake.session import run_folder
-from ticklake.sources.tables import stream_table
+from ticklake.sources.tables import read_table, stream_table
 from ticklake.streaming import processor as P
+from ticklake.streaming.live import LiveProcessor
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 EVENT_TICK = StructType(
@@ -40,8 +42,51 @@ def tick_stream_vwap_run(spark: SparkSession, folder: str) -> DataFrame:
     paths = P.JobPaths(run_folder(spark, "tick_stream_vwap"))
     messages = stream_table(spark, folder, "tick_messages", FILES_PER_BATCH)
     cores = spark.sparkContext.defaultParallelism
-    P.await_all(P.start_tick_processor(spark, messages, paths, {"availableNow": True}, lines_to=paths.lines, spread_to=cores))
-    return P.processed_metrics(spark, paths)
+    P.await_all(P.start_tick_processor(spark, messages, paths, {"availableNow": True}, spread_to=cores))
+    return P.publish_metrics(spark, paths, lines_to=paths.lines)
+
+
+TOPIC_FILES = 6
+
+
+def _stop_after_first_batch(query) -> None:
+    """Stop a query once it has finished a micro-batch, whatever it is doing by then."""
+    while query.isActive and not query.recentProgress:
+        time.sleep(0.02)
+    query.stop()
+
+
+def tick_stream_vwap_restart_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The processor stopped partway through the topic and restarted, beside an uninterrupted run.
+
+    The topic is read as several files, one a micro-batch, so windows and copies of records
+    straddle batches. ``matches`` says that a window is stored once and alike by both runs.
+    """
+    root = run_folder(spark, "tick_stream_vwap_restart")
+    read_table(spark, folder, "tick_messages").repartition(TOPIC_FILES).write.parquet(f"{root}/topic")
+    topic = spark.readStream.schema(MESSAGE).option("maxFilesPerTrigger", 1).parquet(f"{root}/topic")
+    whole, stopped = P.JobPaths(f"{root}/whole"), P.JobPaths(f"{root}/stopped")
+    _stop_after_first_batch(P.start_decoder(spark, topic, stopped, {"processingTime": "0 seconds"})[0])
+    _stop_after_first_batch(P.start_windowing(spark, stopped, {"processingTime": "0 seconds"})[0])
+    for paths in (stopped, whole):
+        P.await_all(P.start_tick_processor(spark, topic, paths, {"availableNow": True}))
+    key = ["ticker", "window_start", "window_end"]
+    once = P.publish_metrics(spark, whole, lines_to=whole.lines).select(*key, "total_volume", "vwap")
+    again = P.publish_metrics(spark, stopped, lines_to=stopped.lines).groupBy(*key).agg(
+        F.count("*").alias("restart_rows"), F.first("total_volume").alias("restart_total_volume"), F.first("vwap").alias("restart_vwap")
+    )
+    near = F.abs(F.col("vwap") - F.col("restart_vwap")) <= F.abs("vwap") * 1e-9
+    same = (F.col("restart_rows") == 1) & (F.col("total_volume") == F.col("restart_total_volume")) & near
+    return once.join(again, key, "full").withColumn("matches", F.coalesce(same, F.lit(False)))
+
+
+def live_tick_processor_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The live processor over all topic records: 5-second windows on the wall clock; returns its metric rows."""
+    paths = P.JobPaths(run_folder(spark, "live_tick_processor"))
+    cores = spark.sparkContext.defaultParallelism
+    processor = LiveProcessor(spark, stream_table(spark, folder, "tick_messages", FILES_PER_BATCH), paths, lines_to=paths.lines, spread_to=cores)
+    processor.run_until_idle()
+    return processor.results()
 
 
 TICK_TOPIC_LANDING_SQL = """
