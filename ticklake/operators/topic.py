@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions.timecols import floor_to, seconds_between
+from ticklake.operators.metrics import complete_rows
 
 MESSAGE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
@@ -127,3 +128,36 @@ def message_rate(messages: DataFrame, seconds: int = 60) -> DataFrame:
         F.count(F.lit(1)).alias("records")
     )
     return agg.withColumn("per_second", F.col("records") / F.lit(float(seconds)))
+
+
+def consumer_lag(messages: DataFrame, ticks: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Per partition and minute, how far stored results trail the newest record, as seen at the minute's end.
+
+    ``ticks`` are the decoded records: they tell which tickers a partition holds. What was
+    stored by a minute's end is a running maximum over the minutes, and the records behind it
+    are a difference of running counts. Only the minute in which the stored results end is
+    looked at record by record.
+    """
+    records = messages.select("partition", "offset", "timestamp").distinct()
+    minutes = records.groupBy("partition", floor_to(F.col("timestamp"), 60).alias("bucket")).agg(F.count("*").alias("n"), F.max("timestamp").alias("newest"))
+    reached = complete_rows(metrics).groupBy("ticker", floor_to(F.col("time"), 60).alias("bucket")).agg(F.max("window_end").alias("reach"))
+    reached = reached.join(ticks.select("partition", "ticker").distinct(), "ticker").groupBy("partition", "bucket").agg(F.max("reach").alias("reach"))
+    line = minutes.unionByName(reached, allowMissingColumns=True).groupBy("partition", "bucket").agg(*[f(c).alias(c) for f, c in ((F.sum, "n"), (F.max, "newest"), (F.max, "reach"))])
+    upto = Window.partitionBy("partition").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    seen = line.withColumns({"stored_until": F.max("reach").over(upto), "upto": F.sum("n").over(upto)}).where("n is not null")
+    # Records before the stored results end: those of earlier minutes, and some of that minute.
+    marks = seen.select("partition", "stored_until").where("stored_until is not null").distinct().withColumn("bucket", floor_to(F.col("stored_until"), 60))
+    earlier = Window.partitionBy("partition").orderBy(F.unix_micros("bucket")).rangeBetween(Window.unboundedPreceding, -1)
+    counted = marks.unionByName(minutes.select("partition", "bucket", "n"), allowMissingColumns=True).withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    own = records.withColumn("bucket", floor_to(F.col("timestamp"), 60)).join(marks, ["partition", "bucket"]).where(F.col("timestamp") < F.col("stored_until"))
+    own = own.groupBy("partition", "stored_until").agg(F.count("*").alias("within"))
+    done = counted.where("stored_until is not null").select("partition", "stored_until", "before").join(own, ["partition", "stored_until"], "left")
+    behind = F.greatest(F.col("upto") - F.coalesce(F.col("before") + F.coalesce("within", F.lit(0)), F.lit(0)), F.lit(0))
+    return seen.join(done, ["partition", "stored_until"], "left").select(
+        "partition",
+        "bucket",
+        F.col("newest").alias("newest_record"),
+        "stored_until",
+        seconds_between(F.col("newest"), F.col("stored_until")).alias("lag_seconds"),
+        behind.alias("records_behind"),
+    )

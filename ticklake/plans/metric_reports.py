@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.operators import metrics as M
+from ticklake.operators import prices as PRICES
 from ticklake.operators import rollup as R
 from ticklake.operators import vwap as V
 from ticklake.sources.tables import read_table
@@ -182,3 +183,20 @@ SELECT ticker, window_start, window_end, sum(notional) AS notional, CAST(sum(tot
        CASE WHEN sum(total_volume) > 0 THEN sum(notional) / sum(total_volume) ELSE 0.0 END AS vwap
 FROM vwap_partials GROUP BY 1, 2, 3
 """
+
+
+def vwap_band_alerts_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Window results outside three standard deviations around the mean of the hour before."""
+    return PRICES.band_alerts(_metrics(spark, folder))
+
+
+VWAP_BAND_ALERTS_SQL = f"""
+WITH r AS (SELECT * FROM ({METRICS_DEDUP_SQL}) WHERE total_volume > 0),
+h AS (
+  SELECT *, count(*) OVER b AS history_rows, avg(vwap) OVER b AS mean, stddev_samp(vwap) OVER b AS deviation FROM r
+  WINDOW b AS (PARTITION BY ticker ORDER BY epoch_us(window_end) RANGE BETWEEN 3600000000 PRECEDING AND 1 PRECEDING)
+)
+SELECT time, ticker, vwap, window_start, window_end, history_rows, mean - 3 * deviation AS lower, mean + 3 * deviation AS upper,
+       CASE WHEN vwap < mean THEN 'below' ELSE 'above' END AS side
+FROM h WHERE history_rows >= 10 AND abs(vwap - mean) > 3 * deviation + 0.000001 * mean
+"""

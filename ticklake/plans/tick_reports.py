@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions.timecols import utc_date
+from ticklake.operators import prices as PRICES
 from ticklake.operators import metrics as M
 from ticklake.operators import quality as Q
 from ticklake.operators import vwap as V
@@ -277,3 +278,40 @@ def approx_volume_quantiles_report(spark: SparkSession, folder: str) -> DataFram
     from ticklake.operators.sketches import volume_quantiles
 
     return volume_quantiles(_history(spark, folder))
+
+
+def ticker_ohlc_bars_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One-minute candlestick bars of stored ticks."""
+    return PRICES.ohlc_bars(read_table(spark, folder, "tick_history"))
+
+
+TICKER_OHLC_BARS_SQL = """
+WITH t AS (SELECT *, floor(epoch_us(arrival_time) / 60000000) AS m,
+                  CASE WHEN price <> 0 THEN {'a': arrival_time, 't': "timestamp", 'p': price} END AS place FROM tick_history)
+SELECT ticker, to_timestamp(m * 60) AS bucket, min(place).p AS open, max(place.p) AS high, min(place.p) AS low, max(place).p AS close,
+       count(*) AS ticks, CAST(sum(volume) AS BIGINT) AS total_volume
+FROM t GROUP BY ticker, m
+"""
+
+
+def trade_vs_vwap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What each ticker's trades paid against the latest VWAP stored at the time, per hour."""
+    return PRICES.trades_against_vwap(read_table(spark, folder, "tick_history"), read_table(spark, folder, "vwap_metrics"))
+
+
+TRADE_VS_VWAP_SQL = """
+WITH b AS (
+  SELECT ticker, time, max({'e': window_end, 'v': vwap}).v AS benchmark FROM vwap_metrics
+  WHERE time IS NOT NULL AND vwap IS NOT NULL AND window_start IS NOT NULL AND window_end IS NOT NULL AND ticker IS NOT NULL AND total_volume > 0
+  GROUP BY ticker, time
+),
+t AS (
+  SELECT h.ticker, floor(epoch_us(h.arrival_time) / 3600000000) AS hour, h.price * h.volume AS paid, h.volume, b.benchmark
+  FROM (SELECT * FROM tick_history WHERE price > 0 AND volume > 0) h
+  ASOF LEFT JOIN b ON h.ticker = b.ticker AND h.arrival_time >= b.time
+)
+SELECT ticker, to_timestamp(hour * 3600) AS hour, count(*) AS trades, count(*) FILTER (WHERE benchmark IS NULL) AS unmatched_trades,
+       sum(paid) FILTER (WHERE benchmark IS NOT NULL) AS notional, sum(benchmark * volume) AS benchmark_notional,
+       CASE WHEN sum(benchmark * volume) <> 0 THEN sum(paid) FILTER (WHERE benchmark IS NOT NULL) / sum(benchmark * volume) END AS price_ratio
+FROM t GROUP BY ticker, t.hour
+"""
