@@ -108,20 +108,19 @@ def test_null_in_each_column_is_rejected(spark):
 
 def test_refresh_steps(spark, ticks):
     metrics = _metric_rows(spark, ticks)
-    run = run_folder(spark, "fixture-refresh")
-    table, staging = f"{run}/rollup", f"{run}/staging"
-    RJ.write_rollup(spark.createDataFrame([], "bucket timestamp, ticker string, avg_vwap double, total_volume long"), table)
+    store = RJ.RollupStore(spark, run_folder(spark, "fixture-refresh"))
+    store.write(spark.createDataFrame([], "bucket timestamp, ticker string, avg_vwap double, total_volume long"))
 
     def state():
-        return {(r.bucket.hour, r.bucket.minute, r.ticker): (r.avg_vwap, r.total_volume) for r in RJ.read_rollup(spark, table).collect()}
+        return {(r.bucket.hour, r.bucket.minute, r.ticker): (r.avg_vwap, r.total_volume) for r in store.read().collect()}
 
-    RJ.refresh_rollup(spark, metrics, table, staging, T0 + timedelta(minutes=2, seconds=30))
+    store.refresh(metrics, T0 + timedelta(minutes=2, seconds=30))
     first = state()
     assert set(first) == {(0, 0, t) for t in ("AAA", "BBB", "BIG", "NEG", "ZRO")}
-    RJ.refresh_rollup(spark, metrics, table, staging, T0 + timedelta(minutes=3, seconds=30))
+    store.refresh(metrics, T0 + timedelta(minutes=3, seconds=30))
     second = state()
     assert second[(0, 1, "AAA")] == (50.0, 200) and len(second) == 6
-    RJ.refresh_rollup(spark, metrics, table, staging, T0 + timedelta(minutes=3, seconds=30))
+    store.refresh(metrics, T0 + timedelta(minutes=3, seconds=30))
     assert state() == second
     # Made-up late metric rows: the first is too old for the next refresh.
     late = spark.createDataFrame(
@@ -131,7 +130,7 @@ def test_refresh_steps(spark, ticks):
         ],
         METRIC,
     )
-    RJ.refresh_rollup(spark, metrics.unionByName(late), table, staging, T0 + timedelta(hours=1, seconds=30))
+    store.refresh(metrics.unionByName(late), T0 + timedelta(hours=1, seconds=30))
     last = state()
     assert last[(0, 0, "AAA")] == (23.75, 500)
     assert last[(0, 1, "AAA")] == (60.0, 300)

@@ -84,19 +84,44 @@ def test_compaction_and_merge_are_idempotent(spark, odd):
 
 
 def test_refresh_repeated_changes_nothing_and_sequence_law(spark, odd):
-    run = run_folder(spark, "sequence")
-    table = f"{run}/r"
-    RJ.write_rollup(read_table(spark, odd, "rollup_minutes"), table)
-    metrics = M.complete_rows(read_table(spark, odd, "vwap_metrics"))
+    store = RJ.RollupStore(spark, run_folder(spark, "sequence"))
+    store.write(read_table(spark, odd, "rollup_minutes"))
+    metrics = read_table(spark, odd, "vwap_metrics")
     start = datetime(2026, 3, 2, 20, 0, tzinfo=UTC)
-    times = RJ.minutes(start, start + timedelta(minutes=6))
-    RJ.refresh_schedule(spark, metrics, table, f"{run}/s", times)
-    once = sorted(map(tuple, RJ.read_rollup(spark, table).collect()))
-    RJ.refresh_schedule(spark, metrics, table, f"{run}/s", times[-1:])
-    assert sorted(map(tuple, RJ.read_rollup(spark, table).collect())) == once
-    got = spark_frame(RJ.read_rollup(spark, table).drop("day"))
+    for now in RJ.minutes(start, start + timedelta(minutes=6)):
+        store.refresh(metrics, now)
+    once = sorted(map(tuple, store.read().collect()))
+    store.refresh(metrics, now)
+    assert sorted(map(tuple, store.read().collect())) == once
     want = duckdb_frame(odd, RUN.refresh_sql("2026-03-02 19:00:00+00", "2026-03-02 20:05:00+00"))
-    assert_frames_match(got, want, ["bucket", "ticker"])
+    assert_frames_match(spark_frame(store.read()), want, ["bucket", "ticker"])
+    # An hour that loses all of its metric rows loses its rollup rows too.
+    store.refresh(metrics.limit(0), start, start_offset=timedelta(hours=2), end_offset=timedelta(0))
+    assert store.read().where((F.col("bucket") >= F.lit(start - timedelta(hours=2))) & (F.col("bucket") < F.lit(start))).isEmpty()
+
+
+def test_gap_fill_updates_old_minutes_and_ends(spark, odd):
+    from ticklake.operators import decode as D
+    from ticklake.operators.rollup import rollup_metrics
+    from ticklake.plans import gap_jobs as GJ
+
+    run = run_folder(spark, "gaps")
+    metrics, rollup = read_table(spark, odd, "vwap_metrics"), read_table(spark, odd, "rollup_minutes")
+    store, table = RJ.RollupStore(spark, f"{run}/rollup"), f"{run}/metrics"
+    store.write(rollup)
+    TJ.store_metrics(metrics, table, f"{run}/quarantine")
+    records = D.decode_ticks(read_table(spark, odd, "tick_messages"))
+    added = GJ.fill_gaps(spark, records, table, store, f"{run}/added")
+    assert_frames_match(spark_frame(added), duckdb_frame(odd, RUN.METRICS_GAP_FILL_SQL), ["ticker", "window_start"])
+    whole = TJ.read_metrics_table(spark, table)
+    assert whole.count() == M.complete_rows(metrics).count() + added.count()
+    gained = added.select(F.date_trunc("minute", "time").alias("bucket"), "ticker").distinct()
+    key = ["bucket", "ticker"]
+    want = rollup_metrics(whole).join(gained, key, "left_semi").unionByName(rollup.join(gained, key, "left_anti"))
+    assert_frames_match(spark_frame(store.read()), spark_frame(want.select(*store.read().columns)), key)
+    before = sorted(map(tuple, store.read().collect()))
+    assert GJ.fill_gaps(spark, records, table, store, f"{run}/again").isEmpty()
+    assert sorted(map(tuple, store.read().collect())) == before
 
 
 def test_partials_upsert_any_order_and_replay(spark, odd):

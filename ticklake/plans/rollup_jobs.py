@@ -1,168 +1,115 @@
-"""Keeping the stored per-minute rollup current with bounded refreshes.
-
-The rollup is a small Parquet table partitioned by the UTC day of its
-bucket; it holds one row per minute and ticker of a bounded horizon, so each
-day is written as one sorted file. A refresh recomputes the buckets wholly inside
-[now - start_offset, now - end_offset) from the metric rows inserted in that
-range, keeps every other row, and replaces only the days it touches, staging
-the new rows before the swap. Repeating a refresh at the same ``now`` writes
-the same rows again.
+"""The stored per-minute rollup and the jobs that keep it current.
+
+The rollup is kept by hour. A change writes new versions of the hours it touches and then one
+commit, a note that names the version of every hour. Readers follow the newest commit, so they
+see a change whole or not at all, and a job that fails leaves the rollup as it was.
+
+Minutes can change long after the scheduled refresh has passed them, when results lost during
+an outage are filled in. Such minutes go to a log, which ``work_off`` recomputes, however old
+they are; the commit says how far the log is done.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from collections.abc import Collection
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
-from ticklake.functions.timecols import utc_date
+from ticklake.functions.timecols import floor_to
+from ticklake.operators.metrics import complete_rows
 from ticklake.operators.rollup import ROLLUP_COLUMNS, refresh_range, refreshed_rollup, rollup_metrics
-from ticklake.plans.table_jobs import replace_days
 from ticklake.schemas import ROLLUP
-from ticklake.session import checkpoint_root
-
-def rollup_order() -> list:
-    return [F.col("day"), F.col("ticker"), F.col("bucket")]
-ROLLUP_TABLE = StructType(ROLLUP.fields + [StructField("day", DateType())])
-
-
-def write_rollup(rollup: DataFrame, table: str) -> None:
-    """Create the rollup table from rows (overwriting whatever was there)."""
-    rows = rollup.select(*ROLLUP_COLUMNS).withColumn("day", utc_date(F.col("bucket")))
-    rows.repartition("day").sortWithinPartitions(*rollup_order()).write.mode(
-        "overwrite"
-    ).partitionBy("day").parquet(table)
-
-
-def read_rollup(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(ROLLUP_TABLE).parquet(table)
-
-
-def _days_between(lo: datetime, hi: datetime) -> list:
-    days, d = [], lo.date()
-    last = (hi - timedelta(microseconds=1)).date() if hi > lo else lo.date()
-    while d <= last:
-        days.append(d)
-        d += timedelta(days=1)
-    return days
-
-
-def refresh_rollup(
-    spark: SparkSession,
-    metrics: DataFrame,
-    table: str,
-    staging_root: str,
-    now: datetime,
-    start_offset: timedelta = timedelta(hours=1),
-    end_offset: timedelta = timedelta(minutes=1),
-    per_bucket: DataFrame | None = None,
-) -> tuple[datetime, datetime]:
-    """One refresh of the stored rollup at ``now``; returns the refreshed [lo, hi).
-
-    ``per_bucket`` may hold the rollup of all visible metric rows computed
-    beforehand (see ``refresh_schedule``); otherwise the refreshed range is
-    aggregated from ``metrics`` here.
-    """
-    lo, hi = refresh_range(now, start_offset, end_offset)
-    if hi <= lo:
-        return lo, hi
-    days = _days_between(lo, hi)
-    current = read_rollup(spark, table).where(F.col("day").isin(days))
-    if per_bucket is None:
-        window_metrics = metrics.where((F.col("time") >= F.lit(lo)) & (F.col("time") < F.lit(hi)))
-        new_rows = refreshed_rollup(window_metrics, current, lo, hi)
-    else:
-        inside = (F.col("bucket") >= F.lit(lo)) & (F.col("bucket") < F.lit(hi))
-        new_rows = current.where(~inside).select(*ROLLUP_COLUMNS).unionByName(per_bucket.where(inside))
-    new_rows = new_rows.withColumn("day", utc_date(F.col("bucket")))
-    replace_days(spark, new_rows, days, table, staging_root, rollup_order())
-    return lo, hi
-
-
-def _merge(intervals: list[tuple[datetime, datetime]]) -> list[tuple[datetime, datetime]]:
-    merged: list[tuple[datetime, datetime]] = []
-    for lo, hi in sorted(intervals):
-        if merged and lo <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(merged[-1][1], hi))
-        else:
-            merged.append((lo, hi))
-    return merged
-
-
-def _within(intervals: list[tuple[datetime, datetime]]):
-    cond = F.lit(False)
-    for lo, hi in intervals:
-        cond = cond | ((F.col("bucket") >= F.lit(lo)) & (F.col("bucket") < F.lit(hi)))
-    return cond
-
-
-def refresh_schedule(
-    spark: SparkSession,
-    metrics: DataFrame,
-    table: str,
-    staging_root: str,
-    times: Iterable[datetime],
-    start_offset: timedelta = timedelta(hours=1),
-    end_offset: timedelta = timedelta(minutes=1),
-) -> None:
-    """Run the refresh at each time in order, persisting the rollup after every one.
-
-    At each ``now`` only metric rows inserted before ``now`` are visible. A
-    refreshed bucket ends at least ``end_offset`` before ``now``, so all its
-    rows are visible by then and its refreshed value is its full recompute,
-    whichever refresh wrote it last. After the k-th refresh the rollup is
-    therefore: the starting rows outside the ranges refreshed so far, and the
-    recomputed buckets inside them. The recomputed buckets (one row per minute
-    and ticker) are aggregated once and cached, the starting rollup is cut
-    from its table with ``checkpoint()`` (reliable, in the shared checkpoint
-    folder), and each refresh overwrites just the days its range touches in
-    one write. A restart can resume from the table, which holds the state
-    after the last finished refresh.
-    """
-    times = sorted(times)
-    if not times:
-        return
-    if end_offset < timedelta(0):
-        for now in times:
-            visible = metrics.where(F.col("time") < F.lit(now))
-            refresh_rollup(spark, visible, table, staging_root, now, start_offset, end_offset)
-        return
-    first_lo, _ = refresh_range(times[0], start_offset, end_offset)
-    visible = metrics.where((F.col("time") < F.lit(times[-1])) & (F.col("time") >= F.lit(first_lo)))
-    per_bucket = rollup_metrics(visible).select(*ROLLUP_COLUMNS).cache()
-    checkpoint_root(spark)  # checkpoints go to the shared folder the session names
-    start = read_rollup(spark, table).select(*ROLLUP_COLUMNS).checkpoint()
-    covered: list[tuple[datetime, datetime]] = []
-    try:
-        for now in times:
-            lo, hi = refresh_range(now, start_offset, end_offset)
-            if hi <= lo:
-                continue
-            covered = _merge(covered + [(lo, hi)])
-            inside = _within(covered)
-            state = start.where(~inside).unionByName(per_bucket.where(inside))
-            days = _days_between(lo, hi)
-            touched = state.withColumn("day", utc_date(F.col("bucket"))).where(F.col("day").isin(days))
-            # At most two days of a bounded table: one task, no shuffle.
-            (
-                touched.coalesce(1)
-                .sortWithinPartitions(*rollup_order())
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("day")
-                .parquet(table)
-            )
-    finally:
-        per_bucket.unpersist()
+from ticklake.session import folder_names, read_note, write_note
+
+LOG = "bucket timestamp, ticker string"
+
+
+def hour_of(time: Column) -> Column:
+    """Hours since the epoch."""
+    return F.floor(F.unix_micros(time) / 3_600_000_000).cast("long")
+
+
+class RollupStore:
+    """A stored rollup under ``folder``. One job changes it at a time."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.folder = spark, folder
+
+    def _commit(self) -> dict:
+        """The newest commit: its number, the version of each hour, and how many log entries are worked off."""
+        numbers = [int(name) for name in folder_names(self.spark, f"{self.folder}/commits") if name.isdigit()]
+        if not numbers:
+            return {"number": 0, "hours": {}, "log": 0}
+        return {"number": max(numbers), **json.loads(read_note(self.spark, f"{self.folder}/commits/{max(numbers)}"))}
+
+    def _rows(self, commit: dict, hours: Collection[int] | None = None) -> DataFrame:
+        wanted = commit["hours"] if hours is None else {str(h) for h in hours} & commit["hours"].keys()
+        paths = [f"{self.folder}/versions/{commit['hours'][h]}/hour={h}" for h in wanted]
+        return self.spark.read.schema(ROLLUP).parquet(*paths) if paths else self.spark.createDataFrame([], ROLLUP)
+
+    def read(self) -> DataFrame:
+        return self._rows(self._commit()).select(*ROLLUP_COLUMNS)
+
+    def _replace(self, commit: dict, hours: Collection[int] | None, rows: DataFrame, log: int | None = None) -> None:
+        """Make ``rows`` all that the given hours hold (None: the whole rollup); hours left without rows go."""
+        version = commit["number"] + 1
+        placed = rows.select(*ROLLUP_COLUMNS, hour_of(F.col("bucket")).alias("hour"))
+        if hours is None or len(hours) > 2:  # else there are few files anyway, without another shuffle
+            placed = placed.repartition("hour")  # a minute has one row for each ticker: an hour fits a task
+        placed.sortWithinPartitions("hour", "ticker", "bucket").write.mode("overwrite").partitionBy("hour").parquet(f"{self.folder}/versions/{version}")
+        filled = [n.removeprefix("hour=") for n in folder_names(self.spark, f"{self.folder}/versions/{version}") if n.startswith("hour=")]
+        gone = set() if hours is None else {str(h) for h in hours}
+        kept = {} if hours is None else {h: v for h, v in commit["hours"].items() if h not in gone}
+        note = {"hours": kept | dict.fromkeys(filled, version), "log": commit["log"] if log is None else log}
+        write_note(self.spark, f"{self.folder}/commits/{version}", json.dumps(note))
+
+    def write(self, rollup: DataFrame) -> None:
+        """Make these rows the whole rollup."""
+        self._replace(self._commit(), None, rollup)
+
+    def refresh(self, metrics: DataFrame, now: datetime, start_offset: timedelta = timedelta(hours=1), end_offset: timedelta = timedelta(minutes=1)) -> None:
+        """Recompute the minutes wholly inside [now - start_offset, now - end_offset) from the metric rows stored before ``now``.
+
+        All other rows stay. A refresh at the same ``now`` again changes nothing.
+        """
+        low, high = refresh_range(now, start_offset, end_offset)
+        if high <= low:
+            return
+        commit = self._commit()
+        hours = range(int(low.timestamp() // 3600), int((high.timestamp() - 1) // 3600) + 1)
+        stored = metrics.where((F.col("time") < F.lit(now)) & (F.col("time") >= F.lit(low)) & (F.col("time") < F.lit(high)))
+        self._replace(commit, hours, refreshed_rollup(stored, self._rows(commit, hours), low, high))
+
+    def invalidate(self, metrics: DataFrame) -> None:
+        """Log the minutes and tickers of metric rows that are about to be added or removed."""
+        entry = len(folder_names(self.spark, f"{self.folder}/log"))
+        changed = metrics.select(floor_to(F.col("time"), 60).alias("bucket"), "ticker").distinct()
+        changed.write.parquet(f"{self.folder}/log/{entry}")
+
+    def work_off(self, metrics: DataFrame) -> int:
+        """Recompute every logged minute and ticker from all metric rows; returns how many log entries were open.
+
+        A minute that has no metric rows any more loses its rollup row.
+        """
+        commit = self._commit()
+        entries = len(folder_names(self.spark, f"{self.folder}/log"))
+        if entries == commit["log"]:
+            return 0
+        open_ = self.spark.read.schema(LOG).parquet(*[f"{self.folder}/log/{k}" for k in range(commit["log"], entries)]).distinct()
+        hours = [r[0] for r in open_.select(hour_of(F.col("bucket"))).distinct().collect()]
+        span = open_.agg(F.min("bucket").alias("low"), F.max("bucket").alias("high")).first()
+        near = complete_rows(metrics)
+        if span["low"] is not None:
+            near = near.where((F.col("time") >= F.lit(span["low"])) & (F.col("time") < F.lit(span["high"] + timedelta(minutes=1))))
+        again = rollup_metrics(near.withColumn("bucket", floor_to(F.col("time"), 60)).join(open_, ["bucket", "ticker"], "left_semi"))
+        kept = self._rows(commit, hours).join(open_, ["bucket", "ticker"], "left_anti")
+        self._replace(commit, hours, kept.select(*ROLLUP_COLUMNS).unionByName(again.select(*ROLLUP_COLUMNS)), entries)
+        return entries - commit["log"]
 
 
 def minutes(start: datetime, end: datetime) -> list[datetime]:
     """Every minute from ``start`` through ``end`` inclusive."""
-    out, t = [], start
-    while t <= end:
-        out.append(t)
-        t += timedelta(minutes=1)
-    return out
+    return [start + timedelta(minutes=k) for k in range(int((end - start).total_seconds() // 60) + 1)]

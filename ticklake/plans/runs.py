@@ -12,17 +12,19 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticklake.operators import decode as D
 from ticklake.operators import metrics as M
-from ticklake.operators import rollup as R
 from ticklake.operators import settings as S
 from ticklake.operators import vwap as V
 from ticklake.operators.producer import encode_ticks, synthetic_ticks
+from ticklake.plans import gap_jobs as GJ
 from ticklake.plans import partials_jobs as PJ
 from ticklake.plans import rollup_jobs as RJ
 from ticklake.plans import table_jobs as TJ
 from ticklake.plans.metric_reports import COMPLETE_ROWS_SQL as COMPLETE_SQL
 from ticklake.plans.metric_reports import METRICS_DEDUP_SQL, busiest
 from ticklake.plans.tick_reports import replay_sql
+from ticklake.plans.topic_reports import TICK_VWAP_SQL
 from ticklake.schemas import METRIC_COLUMNS
 from ticklake.session import run_folder
 from ticklake.sources import topic as TOPIC
@@ -147,23 +149,17 @@ GROUP BY 1, 2
 """
 
 
-def _rollup_run(spark: SparkSession, folder: str, job: str) -> tuple[str, str, DataFrame]:
-    run = run_folder(spark, job)
-    table = f"{run}/rollup"
-    RJ.write_rollup(read_table(spark, folder, "rollup_minutes"), table)
-    metrics = M.complete_rows(read_table(spark, folder, "vwap_metrics"))
-    return run, table, metrics
-
-
-def _rollup_result(spark: SparkSession, table: str) -> DataFrame:
-    return RJ.read_rollup(spark, table).select(*R.ROLLUP_COLUMNS)
+def _rollup_run(spark: SparkSession, folder: str, job: str) -> tuple[RJ.RollupStore, DataFrame]:
+    store = RJ.RollupStore(spark, f"{run_folder(spark, job)}/rollup")
+    store.write(read_table(spark, folder, "rollup_minutes"))
+    return store, read_table(spark, folder, "vwap_metrics")
 
 
 def rollup_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
     """One scheduled refresh at 00:30 (buckets from one hour to one minute before)."""
-    run, table, metrics = _rollup_run(spark, folder, "rollup_refresh")
-    RJ.refresh_rollup(spark, metrics, table, f"{run}/staging", _ts(2026, 3, 3, 0, 30))
-    return _rollup_result(spark, table)
+    store, metrics = _rollup_run(spark, folder, "rollup_refresh")
+    store.refresh(metrics, _ts(2026, 3, 3, 0, 30))
+    return store.read()
 
 
 ROLLUP_REFRESH_SQL = refresh_sql("2026-03-02 23:30:00+00", "2026-03-03 00:29:00+00")
@@ -171,11 +167,9 @@ ROLLUP_REFRESH_SQL = refresh_sql("2026-03-02 23:30:00+00", "2026-03-03 00:29:00+
 
 def rollup_backfill_run(spark: SparkSession, folder: str) -> DataFrame:
     """A refresh with a 24-hour start offset, rebuilding a whole session's buckets."""
-    run, table, metrics = _rollup_run(spark, folder, "rollup_backfill")
-    RJ.refresh_rollup(
-        spark, metrics, table, f"{run}/staging", _ts(2026, 3, 3, 6, 30), start_offset=timedelta(hours=24)
-    )
-    return _rollup_result(spark, table)
+    store, metrics = _rollup_run(spark, folder, "rollup_backfill")
+    store.refresh(metrics, _ts(2026, 3, 3, 6, 30), start_offset=timedelta(hours=24))
+    return store.read()
 
 
 ROLLUP_BACKFILL_SQL = refresh_sql("2026-03-02 06:30:00+00", "2026-03-03 06:29:00+00")
@@ -185,16 +179,35 @@ SEQUENCE_TIMES = (_ts(2026, 3, 2, 19), _ts(2026, 3, 3, 7))
 
 def rollup_refresh_sequence_run(spark: SparkSession, folder: str) -> DataFrame:
     """The refresh run every minute over a session, each on the rollup the previous one left."""
-    run, table, metrics = _rollup_run(spark, folder, "rollup_refresh_sequence")
-    times = RJ.minutes(*SEQUENCE_TIMES)
-    RJ.refresh_schedule(spark, metrics, table, f"{run}/staging", times)
-    return _rollup_result(spark, table)
+    store, metrics = _rollup_run(spark, folder, "rollup_refresh_sequence")
+    for now in RJ.minutes(*SEQUENCE_TIMES):
+        store.refresh(metrics, now)
+    return store.read()
 
 
 # Every bucket from 18:00 through 06:58 ends up recomputed from all its metric rows.
 ROLLUP_REFRESH_SEQUENCE_SQL = refresh_sql("2026-03-02 18:00:00+00", "2026-03-03 06:59:00+00")
 
 
+def metrics_gap_fill_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Window results of the topic that the metrics table lacks, added to it and to the rollup."""
+    run = run_folder(spark, "metrics_gap_fill")
+    store = RJ.RollupStore(spark, f"{run}/rollup")
+    store.write(read_table(spark, folder, "rollup_minutes"))
+    records = D.decoded_records(D.classify_records(D.spread(read_table(spark, folder, "tick_messages"))))
+    return GJ.fill_gaps(spark, records, _stored_metrics(spark, folder, run), store, f"{run}/added")
+
+
+METRICS_GAP_FILL_SQL = f"""
+WITH c AS (
+  SELECT ticker, CASE WHEN window_start = window_end THEN floor(epoch_us(window_start) / 5000000) * 5 - 5 ELSE epoch_us(window_start) / 1e6 END AS start
+  FROM vwap_metrics WHERE {COMPLETE_SQL}
+)
+SELECT window_end AS time, ticker, vwap, total_volume, window_start, window_end FROM ({TICK_VWAP_SQL}) r
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.ticker = r.ticker AND c.start = epoch_us(r.window_start) / 1e6)
+"""
+
+
 def vwap_partials_from_ticks_run(spark: SparkSession, folder: str) -> DataFrame:
     """Per-minute partial sums from ticks, stored partitioned by day of window start."""
     run = run_folder(spark, "vwap_partials_from_ticks")
