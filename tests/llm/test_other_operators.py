@@ -64,12 +64,56 @@ def test_vector_links_equal_brute_force(spark):
     assert vector_duplicates.vector_duplicates(table.limit(0)).count() == 0
 
 
-def test_pipeline_on_odd_tables(spark, odd):
+def test_small_groups_beside_a_large_one(spark):
+    pick = np.random.default_rng(7)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    middle = unit(pick.normal(size=32))
+    large = unit(middle + pick.normal(size=(1500, 32)) * 0.01)
+    pairs = np.repeat(unit(pick.normal(size=(700, 32))), 2, axis=0)
+    vectors = np.concatenate((large, unit(pairs + pick.normal(size=pairs.shape) * 0.03)))
+    rows = [(k, v.tolist(), 1) for k, v in enumerate(vectors)] + [(len(vectors), [1.0, 2.0], 1), (len(vectors) + 1, [2.0, 4.0], 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    want = [int(n) - 1 for n in (vectors @ vectors.T >= 0.93).sum(axis=1)] + [1, 1]
+    for size in (vector_duplicates.SHARD_VECTORS, 1000):
+        got = {r.vec_id: r.n_links for r in vector_duplicates.vector_duplicates(table, shard_vectors=size).collect()}
+        assert [got[k] for k in range(len(rows))] == want
+
+
+def test_pipeline_stages_on_odd_tables(spark, odd):
+    """Each stage takes away what it is for, and only that."""
     import corpus_pipeline
 
+    from ticklake.llm.decontamination import benchmark_overlap
+    from ticklake.llm.staging import Stage
+
     documents = spark.read.parquet(f"{odd}/documents.parquet")
-    step = dict(corpus_pipeline.STAGES)
-    assert step["toxicity"](spark, documents, odd).columns == documents.columns
-    packed = corpus_pipeline.run(spark, odd)
-    ids = {r.doc_id for r in packed.select("doc_id").distinct().collect()}
-    assert 0 < len(ids) <= documents.select("doc_id").distinct().count()
+    benchmark = spark.read.parquet(f"{odd}/benchmark.parquet")
+    stage, left = Stage(spark, "stages"), {"start": documents}
+    for name, step in corpus_pipeline.STAGES:
+        left[name] = stage.keep(step(spark, list(left.values())[-1], odd))
+    counts = {name: table.select("doc_id").distinct().count() for name, table in left.items()}
+    assert list(counts.values()) == sorted(counts.values(), reverse=True) and counts["packing"] > documents.count() / 3
+    assert all(left[name].columns == documents.columns for name, _ in corpus_pipeline.STAGES[:-1])
+    letters = lambda table: table.selectExpr("sum(length(text))").first()[0]
+    assert letters(left["line dedup"]) < letters(left["toxicity"]) < letters(documents)
+    assert left["near dedup"].groupBy("text").count().where("count > 1").isEmpty()
+    assert benchmark_overlap(left["near dedup"], benchmark).where("contaminated").count() > 0
+    assert benchmark_overlap(left["decontamination"], benchmark).where("contaminated").isEmpty()
+    pieces = left["packing"].groupBy("sequence_id").agg({"length": "sum"}).withColumnRenamed("sum(length)", "n")
+    assert pieces.where("n > 1024").isEmpty() and pieces.where("n = 1024").count() >= 0.9 * pieces.count()
+    assert counts["packing"] == counts["decontamination"]
+
+
+def test_pipeline_on_odd_rows(spark, odd):
+    """Null, empty, repeated and tied rows pass through; an empty table stays empty."""
+    import corpus_pipeline
+
+    from ticklake.llm.staging import Stage
+
+    stage = Stage(spark, "odd-rows")
+    rows = [(1, None), (1, None), (2, ""), (None, "A text without an id."), (3, "Same words here."), (3, "Same words here."), (4, "Same words here.")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    for name, step in corpus_pipeline.STAGES:
+        assert step(spark, table.limit(0), odd).count() == 0, name
+        table = stage.keep(step(spark, table, odd))
+    assert {r.doc_id for r in table.collect()} >= {3}

@@ -128,37 +128,63 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("part_a"), part.column("part_b"), pa.array(found, pa.float64())], ["a", "b", "similarity"])
 
 
-def _link_groups(threshold: float, least: float):
-    """Links of components ``a`` and ``b`` among texts in rows sorted by ``group``.
+def _alike(rows: pa.RecordBatch, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the pairs within each ``group`` whose signatures agree in a share of ``least`` or more, the most alike first.
 
-    Texts of different components and different sides of their group are compared, the most
-    alike signatures first, unless links found before have joined them. A pair that shares
+    Texts of one component or one side of their group make no pair, and a pair that shares
     several bands is looked at in the first of them only.
     """
+    group, side, band, part = (rows.column(c).to_numpy() for c in ("group", "side", "band", "component"))
+    signature = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint16).reshape(len(group), -1)
+    bands = rows.column("bands").flatten().to_numpy().reshape(len(group), -1)
+    ends = np.append(np.flatnonzero(group[1:] != group[:-1]) + 1, len(group))
+    after = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(group)) - 1
+    found = []
+    at, step = np.flatnonzero(after), 1
+    while len(at):  # each row with the next one of its group, then with the one after that, and so on
+        x = at[(part[at] != part[at + step]) & (side[at] != side[at + step])]
+        agree = (signature[x] == signature[x + step]).mean(axis=1)
+        x, agree = x[agree >= least], agree[agree >= least]
+        first = bands[x, (bands[x] == bands[x + step]).argmax(axis=1)] == band[x]
+        found.append((x[first], x[first] + step, agree[first]))
+        step += 1
+        at = at[after[at] >= step]
+    x, y, agree = (np.concatenate(c) for c in zip(*found, strict=True)) if found else [np.zeros(0, np.int64)] * 3
+    order = np.argsort(-agree, kind="stable")
+    return x[order], y[order]
+
+
+def _by_group(work):
+    """Hands over whole groups of rows that are sorted by ``group``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []  # the last group so far: more of it may follow
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.concat_batches([*held, batch])
+            group = rows.column("group").to_numpy()
+            last = int(np.argmax(group == group[-1]))
+            if last:
+                yield work(rows.slice(0, last))
+            held = [rows.slice(last)]
+        if held:
+            yield work(held[0])
+
+    return run
+
 
-    def alike(rows: pa.RecordBatch, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        group, side, band = (rows.column(c).to_numpy() for c in ("group", "side", "band"))
-        signature = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint16).reshape(len(group), -1)
-        bands = rows.column("bands").flatten().to_numpy().reshape(len(group), -1)
-        ends = np.append(np.flatnonzero(group[1:] != group[:-1]) + 1, len(group))
-        after = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(group)) - 1
-        found = []
-        at, step = np.flatnonzero(after), 1
-        while len(at):  # each row with the next one of its group, then with the one after that, and so on
-            x = at[(part[at] != part[at + step]) & (side[at] != side[at + step])]
-            agree = (signature[x] == signature[x + step]).mean(axis=1)
-            x, agree = x[agree >= least], agree[agree >= least]
-            first = bands[x, (bands[x] == bands[x + step]).argmax(axis=1)] == band[x]
-            found.append((x[first], x[first] + step, agree[first]))
-            step += 1
-            at = at[after[at] >= step]
-        x, y, agree = (np.concatenate(c) for c in zip(*found, strict=True)) if found else [np.zeros(0, np.int64)] * 3
-        order = np.argsort(-agree, kind="stable")
-        return x[order], y[order]
+def _screen_groups(least: float):
+    """The rows that are alike to another one of their group: only these need their texts."""
+    return _by_group(lambda rows: rows.take(pa.array(np.unique(np.concatenate(_alike(rows, least))))))
+
+
+def _link_groups(threshold: float, least: float):
+    """Links of components ``a`` and ``b`` whose texts are alike, unless links found before have joined them."""
 
     def links(rows: pa.RecordBatch) -> pa.RecordBatch:
         part = rows.column("component").to_numpy()
-        x, y = alike(rows, part)
+        x, y = _alike(rows, least)
         used, at = np.unique(np.concatenate((x, y)), return_inverse=True)
         sets = []
         for _, _, data, offsets in slices(rows.column("text").take(pa.array(used))) if len(used) else ():
@@ -182,21 +208,7 @@ def _link_groups(threshold: float, least: float):
         ends = names[np.array(joined, np.int64).reshape(-1, 2)] if joined else np.zeros((0, 2), np.int64)
         return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []  # the last group so far: more of it may follow
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows = pa.concat_batches([*held, batch])
-            group = rows.column("group").to_numpy()
-            last = int(np.argmax(group == group[-1]))
-            if last:
-                yield links(rows.slice(0, last))
-            held = [rows.slice(last)]
-        if held:
-            yield links(held[0])
-
-    return run
+    return _by_group(links)
 
 
 def _with_first(member: DataFrame) -> DataFrame:
@@ -244,8 +256,10 @@ def link_texts(texts: DataFrame, stage: Stage, threshold: float = SIMILARITY, ba
     near = with_side(with_side(near, "text", "b"), "text", "a")
     checked = near.select("part_a", "part_b", "text_a", "text_b").mapInArrow(_compare, "a long, b long, similarity double")
     member = moved(member, stage.keep(checked.where(F.col("similarity") >= threshold).select("a", "b")))
-    groups = _with_all(member).join(known, "node").select("group", "side", "band", "component", "bands", "signature", "text")
-    links = groups.repartition("group").sortWithinPartitions("group").mapInArrow(_link_groups(threshold, least), "a long, b long")
+    groups = _with_all(member).join(known.select("node", "bands", "signature"), "node").select("group", "side", "band", "component", "node", "bands", "signature")
+    whole = lambda df: df.repartition("group").sortWithinPartitions("group")
+    close = stage.keep(whole(groups).mapInArrow(_screen_groups(least), groups.schema))
+    links = whole(close.join(known.select("node", "text"), "node")).mapInArrow(_link_groups(threshold, least), "a long, b long")
     return moved(member.select("node", "component").distinct(), stage.keep(links))
 
 

@@ -11,6 +11,7 @@ it reads, so nothing is shuffled and a lost task is simply run again.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections import defaultdict
@@ -35,14 +36,17 @@ _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 class Tokens:
     """Byte-level BPE ids as little-endian unsigned 32-bit bytes, remembering words it has seen."""
 
-    def __init__(self, ranks_file: str) -> None:
+    def __init__(self, ranks_file: str, settings_file: str) -> None:
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        with open(settings_file, encoding="utf-8") as settings:
+            self.special = {t["content"]: t["id"] for t in json.load(settings)["added_tokens"]}
+        self.encoding = tiktoken.Encoding("bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=self.special)
         self.seen: dict[str, bytes] = {}
 
     def _plain(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        named = any(token in text for token in self.special)  # a special token's name stands for its one id
+        return np.array(self.encoding.encode(text, allowed_special="all") if named else self.encoding.encode_ordinary(text), "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         if not text:
@@ -69,9 +73,9 @@ _TOKENS: dict[str, Tokens] = {}
 
 def tokens(folder: str | None) -> Tokens:
     """The tokenizer of a folder, or of the one that TOKENIZER_DIR names; loaded once in each worker."""
-    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
     if path not in _TOKENS:
-        _TOKENS[path] = Tokens(path)
+        _TOKENS[path] = Tokens(f"{path}.tiktoken", f"{path}.json")
     return _TOKENS[path]
 
 

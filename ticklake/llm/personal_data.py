@@ -264,10 +264,13 @@ def find_personal_data(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) ->
     searched; only ``doc_id`` and ``text`` are read. The random field is fitted to at most
     ``sample`` documents with digits or ``@``.
     """
-    some = documents.where(F.col("text").rlike("[0-9]{4}|@")).select("text").dropDuplicates().orderBy(F.xxhash64("text"), F.length("text"))
+    some = documents.where(F.col("text").rlike("[0-9]{4}|@")).select("text", F.xxhash64("text").alias("hash"))
+    # The sample are the texts with the smallest hashes. A threshold leaves about four times as many to sort.
+    share = min(1.0, 4 * sample / max(some.count(), 1))
+    few = some.where(F.col("hash") <= F.lit(min(int(share * 2**64), 2**64 - 1) - 2**63))
     # Only the places that matter leave the executors, a bounded number of characters of each document.
-    places = some.limit(sample).select(F.regexp_extract_all("text", F.lit(r"([^\n]{0,60}(?:[0-9]{4}|@)[^\n]{0,60})"), 1).alias("places"))
-    texts = [place for r in places.select(F.slice("places", 1, 4).alias("places")).collect() for place in r["places"]]
+    places = few.select("hash", F.slice(F.regexp_extract_all("text", F.lit(r"([^\n]{0,60}(?:[0-9]{4}|@)[^\n]{0,60})"), 1), 1, 4).alias("places"))
+    texts = [place for r in places.dropDuplicates(["hash"]).orderBy("hash").limit(sample).collect() for place in r["places"]]
     weights = fit(texts)
 
     @F.pandas_udf("struct<n_email:bigint,n_ip:bigint,n_card:bigint,n_phone:bigint,base_sha256:string,spans:string>")

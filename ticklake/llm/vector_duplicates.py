@@ -24,8 +24,10 @@ COSINE = 0.93
 SHARD_VECTORS = 16_384
 FIRST_BEAM = 32
 AUDITED = 256
-#: Share of the sample's links that the search must find.
+#: Share of its links that the search must find, on average over the sampled vectors that have any.
 AUDIT_RECALL = 0.999
+#: Links that a vector has in a shard are listed up to this many, so that each also counts at its other end.
+LISTED = 64
 #: Rounding of single precision that the graph's similarities may have.
 _SLACK = 1e-4
 
@@ -44,9 +46,14 @@ def _build(folder: str, least: float):
         vectors = exact.astype(np.float32)
         graph = SmallWorld(vectors)
         sample = np.linspace(0, len(rows) - 1, min(AUDITED, len(rows))).astype(int)
-        due = int(np.count_nonzero(vectors[sample] @ vectors.T >= least - _SLACK))
+        due = np.count_nonzero(vectors[sample] @ vectors.T >= least - _SLACK, axis=1) - 1  # without the vector itself
+
+        def recall(width: int) -> float:
+            found = np.bincount(graph.within(vectors[sample], least - _SLACK, width)[0], minlength=len(sample)) - 1
+            return float((found[due > 0] / due[due > 0]).mean()) if due.any() else 1.0
+
         width = FIRST_BEAM
-        while width < len(rows) and len(graph.within(vectors[sample], least - _SLACK, width)[0]) < AUDIT_RECALL * due:
+        while width < len(rows) and recall(width) < AUDIT_RECALL:
             width *= 2
         save_array(folder, f"exact-{name}", exact)
         save_array(folder, f"node-{name}", rows["node"].to_numpy(np.int64))
@@ -93,10 +100,13 @@ def _search(folder: str, least: float):
                 good = (cosine >= least) & (node[q] != nodes[found])
                 q, found = q[good], found[good]
                 links = np.bincount(q, copies[found], minlength=len(rows)).astype(np.int64)
-                yield pd.DataFrame({"a": node, "b": node, "links": links})
-                if len(q):
-                    a, b = _forest(node[q], nodes[found])
-                    yield pd.DataFrame({"a": a, "b": b, "links": 0})[a != b]
+                listed = np.bincount(q, minlength=len(rows)) <= LISTED
+                yield pd.DataFrame({"a": node, "b": node, "links": links, "shard": shard, "listed": listed, "copies": 0})
+                few = listed[q]
+                yield pd.DataFrame({"a": node[q[few]], "b": nodes[found[few]], "links": 0, "shard": rows["home"].to_numpy()[q[few]], "listed": True, "copies": rows["copies"].to_numpy()[q[few]]})
+                if not few.all():
+                    a, b = _forest(node[q[~few]], nodes[found[~few]])
+                    yield pd.DataFrame({"a": a, "b": b, "links": 0, "shard": -1, "listed": False, "copies": 0})[a != b]
 
     return run
 
@@ -109,7 +119,7 @@ def vector_duplicates(embeddings: DataFrame, least: float = COSINE, shard_vector
     ``component_id`` is the smallest ``vec_id`` reachable by links, and ``kept`` marks it.
     Null labels, and vectors that are null, empty, zero or hold a null or non-finite
     component, link with nothing. Equal vectors are searched once and counted as often as
-    they occur. Vectors of one label must have one length.
+    they occur. Vectors of different lengths never link.
     """
     spark = embeddings.sparkSession
     stage = Stage(spark, "vector-duplicates")
@@ -119,16 +129,21 @@ def vector_duplicates(embeddings: DataFrame, least: float = COSINE, shard_vector
     usable = F.coalesce(F.col("label").isNotNull() & sound, F.lit(False))
     # -0.0 and 0.0 are equal numbers with different hashes; adding 0.0 makes them one.
     clean = F.transform(vector, lambda v: v + F.lit(0.0))
-    rows = stage.keep(embeddings.select("vec_id", F.when(usable, F.xxhash64("label", clean)).alias("node"), F.when(usable, F.xxhash64("label")).alias("label_id"), F.when(usable, clean).alias("vector")))
+    rows = stage.keep(embeddings.select("vec_id", F.when(usable, F.xxhash64("label", clean)).alias("node"), F.when(usable, F.xxhash64("label", F.size(vector))).alias("label_id"), F.when(usable, clean).alias("vector")))
     nodes = rows.where("node is not null").groupBy("node").agg(F.first("label_id").alias("label_id"), F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("least"))
     nodes = stage.keep(nodes)
     shards = nodes.groupBy("label_id").agg(F.ceil(F.count("*") / shard_vectors).alias("shards"))
     dealt = nodes.join(shards, "label_id").withColumn("shard", F.pmod(F.xxhash64("node"), "shards"))
     built = stage.keep(dealt.select("label_id", "shard", "node", "vector", "copies").groupBy("label_id", "shard").applyInPandas(_build(folder, least), "label_id long, shard long, layers int, width int"))
-    queries = nodes.select("label_id", "node", "vector").join(built, "label_id")
+    queries = dealt.select("label_id", "node", "vector", "copies", F.col("shard").alias("home")).join(built, "label_id")
     block = F.pmod(F.xxhash64("node"), F.lit(16))
-    found = stage.keep(queries.repartition("label_id", "shard", block).mapInPandas(_search(folder, least), "a long, b long, links long"))
-    links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
+    found = stage.keep(queries.repartition("label_id", "shard", block).mapInPandas(_search(folder, least), "a long, b long, links long, shard long, listed boolean, copies long"))
+    # A link that only the search from its other end has found: this end lists its links there, and not that one.
+    pairs = found.where("listed and a <> b")
+    there = found.where("listed and a = b").select(F.col("a").alias("b"), "shard")
+    back = pairs.join(there, ["b", "shard"]).join(pairs.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti")
+    counted = found.select(F.col("a").alias("node"), "links").unionByName(back.select(F.col("b").alias("node"), F.col("copies").alias("links")))
+    links = counted.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found.where("a <> b"), stage)
     member = nodes.select("node", "copies", "least").join(links, "node").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     member = stage.keep(member)
