@@ -9,6 +9,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -294,3 +295,25 @@ def test_toxicity_is_learnt_and_groups_stay_neutral(spark):
 def test_swapped_terms():
     assert toxicity.swapped("The Women spoke") == ["The men spoke"]
     assert toxicity.swapped("Nobody spoke") == []
+
+
+def test_texts_of_a_band_meet_once(spark):
+    """Any two texts of different components meet in one group; a large component's own texts needn't."""
+    parts = [0] * 600 + list(range(1, 301))
+    rows = [(k, part, 7) for k, part in enumerate(parts)] + [(k, 0, 8) for k in range(5)] + [(k, k, 9) for k in range(3)]
+    member = spark.createDataFrame(rows, "node long, component long, band long")
+    groups: dict = {}
+    dealt = near_duplicates._with_all(member).collect()
+    for row in dealt:
+        groups.setdefault((row.band, row.group), []).append(row)
+    met = Counter((band, *sorted((a.node, b.node))) for (band, _), texts in groups.items() for a, b in combinations(texts, 2) if a.side != b.side and a.component != b.component)
+    want = {(band, a, b) for a, one, band in rows for b, other, also in rows if a < b and band == also and one != other}
+    assert met == Counter(dict.fromkeys(want, 1))
+    assert len(dealt) < 4 * len(rows)
+
+
+def test_bits_let_all_wanted_texts_pass(spark):
+    texts = spark.range(20000).select(F.xxhash64("id").alias("node"), F.col("id").cast("string").alias("text"))
+    wanted = texts.where("text like '%7'").select("node")
+    left = near_duplicates._likely_among(texts, wanted)
+    assert left.join(wanted, "node").count() == 2000 and left.count() < 2100 and left.columns == texts.columns

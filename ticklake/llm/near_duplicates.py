@@ -27,6 +27,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 4
 #: Texts of one band that a task compares with each other, or with as many others.
 BLOCK = 256
+#: Bits that tell every task which texts may be needed again.
+FILTER_BITS = 1 << 25
 _ELEMENT_BITS = np.uint64(40)
 _DRAW = np.uint64(0xD1342543DE82EF95)
 
@@ -219,18 +221,37 @@ def _with_first(member: DataFrame) -> DataFrame:
 
 
 def _with_all(member: DataFrame) -> DataFrame:
-    """The texts of each band that still holds several components, so that any two meet in one group.
+    """The texts of each band that still holds several components, so that any two of different ones meet in one group.
 
     A large band is cut into blocks, and every two blocks make a group of which each is a side.
+    A component that fills more than a block has blocks of its own, which needn't meet each other.
     """
-    apart = member.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / BLOCK).alias("blocks")).where("low <> high")
-    dealt = member.join(apart.select("band", "blocks"), "band").withColumn("own", F.pmod("node", "blocks"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    counts = member.groupBy("band", "component").agg(F.count("*").alias("n"))
+    apart = counts.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("texts")).where(F.col("texts") > F.col("main")["n"])
+    alone = F.when(F.col("main")["n"] > BLOCK, F.col("main")["n"]).otherwise(0)
+    blocks = apart.select("band", F.when(alone > 0, F.col("main")["component"]).alias("main"), F.ceil(alone / BLOCK).alias("main_blocks"), F.ceil((F.col("texts") - alone) / BLOCK).alias("blocks"))
+    in_main = F.col("component").eqNullSafe(F.col("main"))
+    own = F.when(in_main, F.col("blocks") + F.pmod("node", "main_blocks")).otherwise(F.pmod("node", "blocks"))
+    meets = F.col("blocks") + F.when(in_main, 0).otherwise(F.col("main_blocks"))
+    dealt = member.join(blocks, "band").select("node", "component", "band", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), meets - 1)).alias("other"))
     group = F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other"))
     side = F.when(F.col("own") == F.col("other"), F.col("node")).otherwise(F.col("own"))
     return dealt.select(group.alias("group"), side.alias("side"), "band", "node", "component")
 
 
+def _likely_among(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The texts whose ``node`` is one of ``nodes``, and some others.
+
+    Every task gets one bit for each remainder of a node, 4 MB in all, so most texts that no
+    one needs are left out before a shuffle. With more nodes more others stay, at worst all.
+    """
+    place = F.pmod("node", F.lit(FILTER_BITS)) + 1
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bits = nodes.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return texts.join(F.broadcast(bits), bucket == F.col("bucket")).where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*texts.columns)
+
+
 def link_texts(texts: DataFrame, stage: Stage, threshold: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """``node`` and ``component`` of all texts (``node``, ``text``) that share a band with a different one.
 
@@ -243,7 +264,7 @@ def link_texts(texts: DataFrame, stage: Stage, threshold: float = SIMILARITY, ba
     shared = member.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
     member = stage.keep(member.join(shared.select("band"), "band").withColumn("component", F.col("node")))
     involved = stage.keep(member.select("node").distinct())
-    known = stage.keep(signed.join(involved, "node").join(texts.join(involved, "node", "left_semi").dropDuplicates(["node"]), "node"))
+    known = stage.keep(signed.join(involved, "node").join(_likely_among(texts, involved).join(involved, "node", "left_semi").dropDuplicates(["node"]), "node"))
     least = threshold - 4 * (threshold * (1 - threshold) / (bands * rows)) ** 0.5
     with_side = lambda df, column, side: df.join(known.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}")), side)
 
