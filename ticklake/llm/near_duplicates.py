@@ -264,7 +264,7 @@ def link_texts(texts: DataFrame, stage: Stage, threshold: float = SIMILARITY, ba
     shared = member.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
     member = stage.keep(member.join(shared.select("band"), "band").withColumn("component", F.col("node")))
     involved = stage.keep(member.select("node").distinct())
-    known = stage.keep(signed.join(involved, "node").join(_likely_among(texts, involved).join(involved, "node", "left_semi").dropDuplicates(["node"]), "node"))
+    known = stage.keep(signed.join(involved, "node").join(_likely_among(texts, involved).dropDuplicates(["node"]), "node"))
     least = threshold - 4 * (threshold * (1 - threshold) / (bands * rows)) ** 0.5
     with_side = lambda df, column, side: df.join(known.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}")), side)
 
