@@ -14,6 +14,7 @@ from ticklake.streaming import runs as SR
 JOBS = [
     SR.live_tick_processor_run,
     SR.processing_time_vwap_run,
+    SR.streaming_minute_rollup_run,
 ]
 
 
