@@ -15,6 +15,7 @@ JOBS = [
     SR.live_tick_processor_run,
     SR.processing_time_vwap_run,
     SR.streaming_minute_rollup_run,
+    SR.tick_replay_vwap_run,
 ]
 
 
