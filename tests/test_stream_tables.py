@@ -16,6 +16,7 @@ JOBS = [
     SR.processing_time_vwap_run,
     SR.streaming_minute_rollup_run,
     SR.tick_replay_vwap_run,
+    SR.tick_stream_vwap_run,
 ]
 
 
