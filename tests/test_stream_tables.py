@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from ticklake.operators import decode as D
 from ticklake.operators import metrics as M
 from ticklake.operators import vwap as V
 from ticklake.operators.producer import encode_ticks
@@ -49,3 +50,8 @@ def tables(spark, tmp_path_factory):
 def test_job_reads_every_file(spark, tables, job):
     # The k-th tick has volume k, and every third one is of the same ticker.
     assert volumes(job(spark, tables)) == {"AAA": 2380, "BBB": 2420, "CCC": 2460}
+
+
+def test_landing_reads_every_file(spark, tables):
+    landed = SR.tick_topic_landing_run(spark, tables)
+    assert volumes(D.decode_ticks(landed).withColumnRenamed("volume", "total_volume")) == {"AAA": 2380, "BBB": 2420, "CCC": 2460}
