@@ -14,6 +14,7 @@ from ticklake.plans import rollup_jobs as RJ
 from ticklake.plans import runs as RUN
 from ticklake.plans import table_jobs as TJ
 from ticklake.plans.metric_reports import ROLLUP_METRICS_SQL
+from ticklake.schemas import METRIC, ROLLUP
 from ticklake.session import run_folder
 from ticklake.sources.tables import read_table
 from ticklake.streaming import runs as SR
@@ -27,6 +28,7 @@ CASES = [
     (RUN.metric_rows_emit_report, RUN.METRIC_ROWS_EMIT_SQL, ["ticker", "time"]),
     (RUN.rollup_refresh_run, RUN.ROLLUP_REFRESH_SQL, ["bucket", "ticker"]),
     (RUN.rollup_backfill_run, RUN.ROLLUP_BACKFILL_SQL, ["bucket", "ticker"]),
+    (RUN.rollup_refresh_sequence_run, RUN.ROLLUP_REFRESH_SEQUENCE_SQL, ["bucket", "ticker"]),
     (RUN.partials_upsert_run, RUN.PARTIALS_UPSERT_SQL, ["ticker", "window_start", "window_end"]),
     (SR.tick_replay_vwap_run, SR.TICK_REPLAY_VWAP_SQL, ["ticker", "window_start"]),
     (SR.tick_topic_landing_run, SR.TICK_TOPIC_LANDING_SQL, None),
@@ -100,6 +102,38 @@ def test_refresh_repeated_changes_nothing_and_sequence_law(spark, odd):
     assert store.read().where((F.col("bucket") >= F.lit(start - timedelta(hours=2))) & (F.col("bucket") < F.lit(start))).isEmpty()
 
 
+def test_series_of_refreshes_commits_each(spark, monkeypatch):
+    start = datetime(2026, 3, 2, 20, 0, tzinfo=UTC)
+    at = lambda minutes: start + timedelta(minutes=minutes)
+    # Made-up rows: the stored rollup is wrong in every minute, and one minute in five has no metric rows.
+    metrics = spark.createDataFrame([(at(m), "AAA", 1.0 * m, m, at(m), at(m)) for m in range(-90, 30) if m % 5], METRIC)
+    rollup = spark.createDataFrame([(at(m), "AAA", -1.0, -1) for m in range(-90, 30)], ROLLUP)
+    series, single = (RJ.RollupStore(spark, run_folder(spark, "series")) for _ in range(2))
+    for store in (series, single):
+        store.write(rollup)
+    times = [at(m) for m in (0, 1, 2, 9)]
+    rows = lambda store: sorted(map(tuple, store.read().collect()))
+    write_note, left = RJ.write_note, [2]
+
+    def fails_at_third(*args):
+        if not left[0]:
+            raise OSError("made up for the test")
+        left[0] -= 1
+        write_note(*args)
+
+    monkeypatch.setattr(RJ, "write_note", fails_at_third)
+    with pytest.raises(OSError):
+        series.refresh_each(metrics, times)
+    monkeypatch.undo()
+    for now in times[:2]:
+        single.refresh(metrics, now)
+    assert rows(series) == rows(single)
+    series.refresh_each(metrics, times[2:])
+    for now in times[2:]:
+        single.refresh(metrics, now)
+    assert rows(series) == rows(single) != sorted(map(tuple, rollup.collect()))
+
+
 def test_gap_fill_updates_old_minutes_and_ends(spark, odd):
     from ticklake.operators import decode as D
     from ticklake.operators.rollup import rollup_metrics
