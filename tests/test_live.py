@@ -68,6 +68,12 @@ def test_restarted_processor_matches(spark, odd):
     assert rows.count() == tick_vwap_report(spark, odd).count()
 
 
+def test_topic_batches_have_a_file_for_every_core(spark, tmp_path):
+    made_up = spark.range(4000).select(F.lit("AAA").alias("key"), F.lit("{}").alias("value"), F.lit("ticks").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"), F.current_timestamp().alias("timestamp"))
+    SR.topic_in_batches(spark, made_up, str(tmp_path / "topic"))
+    assert len(spark.read.parquet(str(tmp_path / "topic")).inputFiles()) == SR.TOPIC_BATCHES * spark.sparkContext.defaultParallelism
+
+
 def test_addresses_and_arguments():
     assert T.kafka_address("kafka://a:1,b:2/market.ticks") == ("a:1,b:2", "market.ticks")
     assert T.kafka_address("/data/topic") is None

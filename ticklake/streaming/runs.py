@@ -46,7 +46,15 @@ def tick_stream_vwap_run(spark: SparkSession, folder: str) -> DataFrame:
     return P.publish_metrics(spark, paths, lines_to=paths.lines)
 
 
-TOPIC_FILES = 6
+#: Micro-batches in which the restart run reads the topic.
+TOPIC_BATCHES = 6
+
+
+def topic_in_batches(spark: SparkSession, messages: DataFrame, folder: str) -> DataFrame:
+    """Store records as a topic in ``folder`` and stream it in a few micro-batches, each with a file for every core."""
+    cores = spark.sparkContext.defaultParallelism
+    messages.repartition(TOPIC_BATCHES * cores).write.parquet(folder)
+    return spark.readStream.schema(MESSAGE).option("maxFilesPerTrigger", cores).parquet(folder)
 
 
 def _stop_after_first_batch(query) -> None:
@@ -59,12 +67,10 @@ def _stop_after_first_batch(query) -> None:
 def tick_stream_vwap_restart_run(spark: SparkSession, folder: str) -> DataFrame:
     """The processor stopped partway through the topic and restarted, beside an uninterrupted run.
 
-    The topic is read as several files, one a micro-batch, so windows and copies of records
-    straddle batches. ``matches`` says that a window is stored once and alike by both runs.
+    The topic is read in several micro-batches, so windows and copies of records straddle them. ``matches`` says that a window is stored once and alike by both runs.
     """
     root = run_folder(spark, "tick_stream_vwap_restart")
-    read_table(spark, folder, "tick_messages").repartition(TOPIC_FILES).write.parquet(f"{root}/topic")
-    topic = spark.readStream.schema(MESSAGE).option("maxFilesPerTrigger", 1).parquet(f"{root}/topic")
+    topic = topic_in_batches(spark, read_table(spark, folder, "tick_messages"), f"{root}/topic")
     whole, stopped = P.JobPaths(f"{root}/whole"), P.JobPaths(f"{root}/stopped")
     _stop_after_first_batch(P.start_decoder(spark, topic, stopped, {"processingTime": "0 seconds"})[0])
     _stop_after_first_batch(P.start_windowing(spark, stopped, {"processingTime": "0 seconds"})[0])
