@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ticklake.operators import decode as D
 from ticklake.operators import metrics as M
 from ticklake.operators import vwap as V
 from ticklake.operators.producer import encode_ticks
+from ticklake.schemas import TABLE_SCHEMAS
+from ticklake.sources.tables import stream_table
 from ticklake.sources.topic import landed_records
 from ticklake.streaming import runs as SR
 
@@ -55,3 +58,31 @@ def test_job_reads_every_file(spark, tables, job):
 def test_landing_reads_every_file(spark, tables):
     landed = SR.tick_topic_landing_run(spark, tables)
     assert volumes(D.decode_ticks(landed).withColumnRenamed("volume", "total_volume")) == {"AAA": 2380, "BBB": 2420, "CCC": 2460}
+
+
+@pytest.fixture(scope="module")
+def without_rows(spark, tmp_path_factory):
+    """Tables whose files hold no rows."""
+    folder = str(tmp_path_factory.mktemp("without_rows"))
+    for name in ("tick_history", "tick_messages", "vwap_metrics"):
+        spark.createDataFrame([], TABLE_SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.fixture(scope="module")
+def without_files(tmp_path_factory):
+    """Tables to which nothing was written yet."""
+    folder = tmp_path_factory.mktemp("without_files")
+    for name in ("tick_history", "tick_messages", "vwap_metrics"):
+        (folder / f"{name}.parquet").mkdir()
+    return str(folder)
+
+
+def test_absent_table_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        stream_table(spark, str(tmp_path), "tick_history")
+
+
+def test_wall_clock_windows_end_without_ticks(spark, without_rows, without_files):
+    for folder in (without_rows, without_files):
+        assert SR.processing_time_vwap_run(spark, folder).count() == 0

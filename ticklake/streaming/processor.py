@@ -43,6 +43,8 @@ from ticklake.streaming.ledger import OffsetLedger
 
 #: Result lines printed at once where no folder is named for them.
 CONSOLE_LINES = 1000
+#: Columns of ``keyed_window_vwap``.
+WINDOW_RESULTS = "ticker string, vwap double, total_volume long, window_start timestamp, window_end timestamp"
 
 
 @dataclass(frozen=True)

@@ -133,7 +133,7 @@ def event_time_vwap_stream_run(spark: SparkSession, folder: str) -> DataFrame:
         return P.start_event_time_vwap(spark, stream_table(spark, folder, "tick_messages", FILES_PER_BATCH), paths, trigger)
 
     P.close_and_drain(spark, start, paths.control, EVENT_TICK, "event_time")
-    return spark.read.parquet(paths.results)
+    return spark.read.schema(P.WINDOW_RESULTS).parquet(paths.results)
 
 
 def _iso_micros(text: str) -> int:
@@ -149,6 +149,7 @@ def wait_for_closed_windows(query, seconds: int, idle: float = 300.0, poll: floa
     adding rows, so this follows the query's progress instead: once the tick
     source reports no new rows, it waits for the watermark to pass the end
     of the last data batch's window and for one further batch, which emits it.
+    The first micro-batch takes all ticks there are; if it had none, no window will come.
     It gives up only when no micro-batch has ended for ``idle`` seconds.
     """
     moved, batch = time.time(), None
@@ -158,13 +159,16 @@ def wait_for_closed_windows(query, seconds: int, idle: float = 300.0, poll: floa
             moved, batch = time.time(), query.lastProgress["batchId"]
         if query.exception() is not None:
             raise query.exception()
-        for p in query.recentProgress:
+        recent = query.recentProgress
+        for p in recent:
             ticks_in = p["sources"][0]["numInputRows"]
             if ticks_in > 0:
                 data_seen = p["batchId"]
                 batch_time = _iso_micros(p["eventTime"]["max"])
                 width = seconds * 1_000_000
                 last_window_end = (batch_time // width + 1) * width
+        if recent and data_seen is None:
+            return
         progress = query.lastProgress
         if data_seen is not None and progress and progress["batchId"] > data_seen:
             wm = progress.get("eventTime", {}).get("watermark")
@@ -185,4 +189,4 @@ def processing_time_vwap_run(spark: SparkSession, folder: str, seconds: int = 5)
         wait_for_closed_windows(query, seconds)
     finally:
         query.stop()
-    return spark.read.parquet(paths.results)
+    return spark.read.schema(P.WINDOW_RESULTS).parquet(paths.results)
