@@ -86,3 +86,9 @@ def test_absent_table_is_an_error(spark, tmp_path):
 def test_wall_clock_windows_end_without_ticks(spark, without_rows, without_files):
     for folder in (without_rows, without_files):
         assert SR.processing_time_vwap_run(spark, folder).count() == 0
+
+
+@pytest.mark.parametrize("job", [SR.tick_stream_vwap_run, SR.live_tick_processor_run], ids=lambda job: job.__name__)
+def test_processor_ends_without_records(spark, without_rows, without_files, job):
+    for folder in (without_rows, without_files):
+        assert job(spark, folder).count() == 0

@@ -77,7 +77,7 @@ class LiveProcessor:
 
     def results(self) -> DataFrame:
         """The metric rows stored so far, one for each ticker and window."""
-        return self.spark.read.schema(batches.with_batch(METRIC_TABLE)).parquet(self.paths.metrics).select(*METRIC_COLUMNS)
+        return batches.read_batches(self.spark, self.paths.metrics, batches.with_batch(METRIC_TABLE)).select(*METRIC_COLUMNS)
 
     def quarantined(self) -> DataFrame:
         """The records that didn't decode, each with its raw text and the reason."""

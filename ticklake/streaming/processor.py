@@ -43,6 +43,8 @@ from ticklake.streaming.ledger import OffsetLedger
 
 #: Result lines printed at once where no folder is named for them.
 CONSOLE_LINES = 1000
+#: Columns of the sums that the processor and the replay store for each micro-batch.
+WINDOW_SUMS = "ticker string, window_start timestamp, window_end timestamp, notional double, total_volume long"
 #: Columns of ``keyed_window_vwap``.
 WINDOW_RESULTS = "ticker string, vwap double, total_volume long, window_start timestamp, window_end timestamp"
 
@@ -195,7 +197,7 @@ def publish_metrics(
     ``lines_to`` or on the console. ``extra_sinks`` receive the rows too, for example
     ``sources.jdbc.jdbc_sink``. More ticks may follow: publishing again replaces the days' rows.
     """
-    sums = V.merge_vwap_partials(spark.read.parquet(paths.partials), ["ticker", "window_start", "window_end"])
+    sums = V.merge_vwap_partials(batches.read_batches(spark, paths.partials, WINDOW_SUMS), ["ticker", "window_start", "window_end"])
     rows = M.null_columns(M.metric_rows(sums, F.current_timestamp())).persist()
     try:
         good = M.with_day(rows.where(F.col("error").isNull()).drop("error"))
