@@ -92,3 +92,8 @@ def test_wall_clock_windows_end_without_ticks(spark, without_rows, without_files
 def test_processor_ends_without_records(spark, without_rows, without_files, job):
     for folder in (without_rows, without_files):
         assert job(spark, folder).count() == 0
+
+
+def test_landing_ends_without_records(spark, without_rows, without_files):
+    for folder in (without_rows, without_files):
+        assert SR.tick_topic_landing_run(spark, folder).count() == 0

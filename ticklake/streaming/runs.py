@@ -20,7 +20,7 @@ from ticklake.session import run_folder
 from ticklake.sources.tables import read_table, stream_table
 from ticklake.streaming import processor as P
 from ticklake.streaming.live import LiveProcessor
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 EVENT_TICK = StructType(
     [
@@ -115,7 +115,7 @@ def tick_topic_landing_run(spark: SparkSession, folder: str) -> DataFrame:
     """Raw topic records landed by day; returns the landed rows."""
     paths = P.JobPaths(run_folder(spark, "tick_topic_landing"))
     P.await_all(P.start_landing(stream_table(spark, folder, "tick_messages"), paths, {"availableNow": True}))
-    return spark.read.parquet(paths.landed).select(*[f.name for f in MESSAGE.fields], "day")
+    return spark.read.schema(StructType([*MESSAGE.fields, StructField("day", DateType())])).parquet(paths.landed)
 
 
 def streaming_minute_rollup_run(spark: SparkSession, folder: str) -> DataFrame:
