@@ -97,3 +97,8 @@ def test_processor_ends_without_records(spark, without_rows, without_files, job)
 def test_landing_ends_without_records(spark, without_rows, without_files):
     for folder in (without_rows, without_files):
         assert SR.tick_topic_landing_run(spark, folder).count() == 0
+
+
+def test_replay_ends_without_ticks(spark, without_rows, without_files):
+    for folder in (without_rows, without_files):
+        assert SR.tick_replay_vwap_run(spark, folder).count() == 0
