@@ -102,3 +102,8 @@ def test_landing_ends_without_records(spark, without_rows, without_files):
 def test_replay_ends_without_ticks(spark, without_rows, without_files):
     for folder in (without_rows, without_files):
         assert SR.tick_replay_vwap_run(spark, folder).count() == 0
+
+
+def test_minute_rollup_ends_without_metrics(spark, without_rows, without_files):
+    for folder in (without_rows, without_files):
+        assert SR.streaming_minute_rollup_run(spark, folder).count() == 0

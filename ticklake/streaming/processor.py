@@ -45,6 +45,8 @@ from ticklake.streaming.ledger import OffsetLedger
 CONSOLE_LINES = 1000
 #: Columns of the sums that the processor and the replay store for each micro-batch.
 WINDOW_SUMS = "ticker string, window_start timestamp, window_end timestamp, notional double, total_volume long"
+#: Columns of the sums that the per-minute rollup stores for each micro-batch.
+MINUTE_SUMS = "bucket timestamp, ticker string, vwaps double, n long, total_volume long"
 #: Columns of ``keyed_window_vwap``.
 WINDOW_RESULTS = "ticker string, vwap double, total_volume long, window_start timestamp, window_end timestamp"
 
@@ -314,7 +316,7 @@ def start_minute_rollup(spark: SparkSession, metrics: DataFrame, paths: JobPaths
 
 def publish_minute_rollup(spark: SparkSession, paths: JobPaths) -> DataFrame:
     """Store the rollup of all metric rows streamed so far and return it; later rows can still join their bucket."""
-    sums = spark.read.parquet(paths.partials).groupBy("bucket", "ticker")
+    sums = batches.read_batches(spark, paths.partials, MINUTE_SUMS).groupBy("bucket", "ticker")
     rollup = sums.agg((F.sum("vwaps") / F.sum("n")).alias("avg_vwap"), F.sum("total_volume").alias("total_volume"))
     rows = rollup.select(*ROLLUP_COLUMNS).withColumn("day", utc_date(F.col("bucket")))
     days = [r["day"] for r in rows.select("day").distinct().collect()]
