@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
+import re
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -19,6 +22,45 @@ def test_retry_duplicates_any_chunk(spark, odd, chunk):
     assert_frames_match(got, duckdb_frame(odd, PRODUCER_RETRY_DUPLICATES_SQL), ["partition", "offset"])
 
 
+def retries_one_by_one(rows):
+    """The records that follow one of their own partition, key and body within a second."""
+    found, latest = set(), {}
+    for key, value, _, partition, offset, time in sorted(set(rows), key=lambda r: r[4]):
+        before, latest[partition, key, value] = latest.get((partition, key, value)), (offset, time)
+        if value is not None and before and time and before[1] and abs(time - before[1]) <= timedelta(seconds=1):
+            found.add((partition, offset, before[0], key, time))
+    return found
+
+
+@pytest.mark.parametrize("chunk", [1, 4, 25, 1000])
+@pytest.mark.parametrize("jitter", [0, 3, 40])
+def test_retry_duplicates_with_nulls_copies_and_times_out_of_order(spark, chunk, jitter):
+    draw = random.Random(chunk + jitter)
+    start = datetime(2026, 3, 3)
+    rows = [
+        (
+            draw.choice(["A", "B", None]),
+            draw.choice(["x", "y", "", None]),
+            "ticks",
+            draw.choice([0, 0, None]),
+            offset,
+            draw.choice([start + timedelta(seconds=offset // 3 + draw.randint(0, jitter))] * 9 + [None]),
+        )
+        for offset in range(300)
+    ]
+    rows += draw.sample(rows, 60)  # delivered again
+    got = T.retry_duplicates(spark.createDataFrame(rows, MESSAGE), chunk_offsets=chunk).collect()
+    assert len(got) == len(set(got)) and {tuple(r) for r in got} == retries_one_by_one(rows)
+
+
+def test_retry_duplicates_shuffles_all_records_once(spark, odd):
+    msgs = spark.read.schema(MESSAGE).parquet(os.path.join(odd, "tick_messages.parquet"))
+    plan = T.retry_duplicates(msgs)._jdf.queryExecution().executedPlan().toString()
+    # Of the two exchanges by body, the upper one gets what was kept in the join with the chunks' times.
+    upper, lower = [at.start() for at in re.finditer(r"Exchange hashpartitioning\([^)]*digest", plan)]
+    assert upper < plan.index("BroadcastHashJoin") < lower
+
+
 @pytest.mark.parametrize("chunk", [1, 7, 3600])
 def test_chunked_tick_reports_any_chunk(spark, odd, chunk):
     from ticklake.operators import quality as Q

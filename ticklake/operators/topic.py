producer_retry_duplicates: shuffle the records once

Symptom: the query wrote 818 MB of shuffle data for 3,000,000 topic records that take 0.06 GB as Parquet.
Evidence: removing copies, linking records within a chunk of offsets, summing up the chunks and joining the two each dealt out all records again, on other columns each time; the plan had 8 exchanges, and five of them carried every record with its digest.
Fix: one sort by key, body and offset now drops copies and links records. Only records whose time comes within a second of another chunk of offsets go through a second exchange, which finds retries across chunks. The times of the chunks are broadcast, one row for a million offsets of a partition.
Effect: at 1 GB of input CPU 791 -> 335 s, shuffle 8.66 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.85 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 436 -> 201 MB; at 6 GB of input CPU 3805 -> 1126 s, shuffle 53.36 -> 10.83 GB, spill 0.00 -> 0.00 GB, read 7.72 -> 5.12 GB, longest task 29 -> 13 s, peak JVM execution memory of a task 537 -> 168 MB; with hot keys, at 1 GB of input CPU 872 -> 337 s, shuffle 8.61 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.85 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 436 -> 201 MB.

@@ -27,53 +27,45 @@ def retry_duplicates(messages: DataFrame, within_seconds: float = 1.0, chunk_off
     Bodies are compared through their SHA-256 digest, so the shuffle carries
     32 bytes per record instead of the body text. Each record's predecessor
     in its (partition, key, body) group is found within chunks of
-    ``chunk_offsets`` offsets; the first record of a chunk takes the last
-    record of the nearest earlier chunk of its group, from one summary row
-    per chunk. A group of many retries thus never lands in one task.
+    ``chunk_offsets`` offsets, so a group of many retries never lands in one
+    task. The first record of a chunk takes the last record of the nearest
+    earlier chunk of its group. Only records whose time comes near that of
+    another chunk are looked at again for this, few where time rises with the
+    offset.
     """
-    recs = (
-        messages.where(F.col("value").isNotNull())
-        .select(
-            "partition",
-            "offset",
-            "timestamp",
-            "key",
-            F.unhex(F.sha2("value", 256)).alias("digest"),
-            F.floor(F.col("offset") / F.lit(chunk_offsets)).alias("chunk"),
-        )
-        .distinct()
-    )
+    chunk = F.floor(F.col("offset") / F.lit(chunk_offsets)).alias("chunk")
+    digest = F.unhex(F.sha2("value", 256)).alias("digest")
+    recs = messages.where(F.col("value").isNotNull()).select("partition", "offset", "timestamp", "key", digest, chunk)
     group = ["partition", "key", "digest"]
     inner = Window.partitionBy(*group, "chunk").orderBy("offset")
-    linked = recs.select(
-        *group,
-        "chunk",
-        "offset",
-        "timestamp",
-        F.lag("offset").over(inner).alias("prev_offset"),
-        F.lag("timestamp").over(inner).alias("prev_time"),
-    )
-    last = F.max(F.struct("offset", "timestamp"))
-    chunks = recs.groupBy(*group, "chunk").agg(last.alias("last"))
-    across = Window.partitionBy(*group).orderBy("chunk")
-    carry = chunks.select(
-        *group,
-        "chunk",
-        F.lag(F.col("last.offset")).over(across).alias("carry_offset"),
-        F.lag(F.col("last.timestamp")).over(across).alias("carry_time"),
-    )
-    firsts = linked.where(F.col("prev_offset").isNull()).alias("f")
-    carry = carry.alias("c")
-    # Null keys are equal to each other here, as in the windows above.
-    same = [F.col(f"f.{c}").eqNullSafe(F.col(f"c.{c}")) for c in (*group, "chunk")]
-    firsts = firsts.join(carry, same, "left").select(
-        *[F.col(f"f.{c}") for c in group], "offset", "timestamp", F.col("carry_offset").alias("prev_offset"), F.col("carry_time").alias("prev_time")
+    whole = inner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    linked = recs.withColumns(
+        {
+            "prev_offset": F.lag("offset").over(inner),
+            "prev_time": F.lag("timestamp").over(inner),
+            "last": F.col("offset") == F.max("offset").over(whole),
+        }
     )
-    rest = linked.where(F.col("prev_offset").isNotNull()).select(
-        *group, "offset", "timestamp", "prev_offset", "prev_time"
-    )
-    pairs = rest.unionByName(firsts)
+    first = F.col("prev_offset").isNull()
+    linked = linked.where(first | (F.col("prev_offset") < F.col("offset")))  # copies of a record follow it
     close = F.abs(seconds_between(F.col("timestamp"), F.col("prev_time"))) <= within_seconds
+    times = _times_around(messages.select("partition", "timestamp", chunk)).alias("t")
+    # Null partitions are equal to each other here, as in the windows.
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"t.{c}")) for c in ("partition", "chunk")]
+    after = F.col("earlier").isNull() | (seconds_between(F.col("timestamp"), F.col("earlier")) > within_seconds)
+    before = F.col("later").isNull() | (seconds_between(F.col("later"), F.col("timestamp")) > within_seconds)
+    # A record apart from all other chunks has no retry there, nor does it stand between two records that are close.
+    apart = F.coalesce(after & before, F.lit(False))
+    edge = first | F.col("last")
+    # One row for each chunk of a partition, a millionth of the topic.
+    kept = linked.alias("r").join(F.broadcast(times), same).where(close | (edge & ~apart)).select("r.*")
+    across = Window.partitionBy(*group, F.when(~edge, F.col("chunk"))).orderBy("offset")
+    pairs = kept.withColumns(
+        {
+            "prev_offset": F.coalesce("prev_offset", F.lag(F.when(F.col("last"), F.col("offset"))).over(across)),
+            "prev_time": F.coalesce("prev_time", F.lag(F.when(F.col("last"), F.col("timestamp"))).over(across)),
+        }
+    )
     return pairs.where(F.col("prev_offset").isNotNull() & close).select(
         "partition",
         "offset",
@@ -83,6 +75,18 @@ def retry_duplicates(messages: DataFrame, within_seconds: float = 1.0, chunk_off
     )
 
 
+def _times_around(records: DataFrame) -> DataFrame:
+    """For each chunk of a partition, the latest time of all earlier chunks and the earliest time of all later ones."""
+    spans = records.groupBy("partition", "chunk").agg(F.min("timestamp").alias("low"), F.max("timestamp").alias("high"))
+    order = Window.partitionBy("partition").orderBy("chunk")
+    return spans.select(
+        "partition",
+        "chunk",
+        F.max("high").over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"),
+        F.min("low").over(order.rowsBetween(1, Window.unboundedFollowing)).alias("later"),
+    )
+
+
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """Per partition: offset range, distinct records, offsets missing inside the range, time span."""
     recs = messages.select("partition", "offset", "timestamp").distinct()
