@@ -78,6 +78,31 @@ def test_processor_restart_loses_nothing(spark, odd, tmp_path):
     assert spark.read.text(paths.lines).count() == stored.count()
 
 
+def test_publishing_computes_the_results_once_for_all_sinks(spark, tmp_path):
+    from datetime import datetime, timedelta
+
+    from ticklake.streaming import processor as P
+    from ticklake.streaming.batches import put_batch
+
+    start, paths = datetime(2026, 3, 3), P.JobPaths(str(tmp_path))
+    end = start + timedelta(seconds=5)
+    put_batch(spark.createDataFrame([("AA", start, end, 10.0, 5), ("BB", start, end, 7.0, -7)], P.WINDOW_SUMS), paths.partials, 0)
+    put_batch(spark.createDataFrame([("AA", start, end, 20.0, 5), ("CC", None, None, 9.0, 3)], P.WINDOW_SUMS), paths.partials, 1)
+    sent = []
+
+    def sink(rows, _):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        sent.append((rows.columns, "InMemoryTableScan" in plan, {tuple(r)[1:] for r in rows.collect()}))
+
+    want = {("AA", 3.0, 10, start, end), ("BB", 0.0, -7, start, end)}
+    for _ in range(2):  # publishing again replaces the rows
+        stored = P.publish_metrics(spark, paths, lines_to=paths.lines, extra_sinks=[sink])
+        assert sorted(tuple(r)[1:] for r in stored.collect()) == sorted(want)
+        assert spark.read.text(paths.lines).count() == 2
+        assert [(r.ticker, r.error) for r in spark.read.parquet(paths.metrics_quarantine).collect()] == [("CC", "window_start,window_end")]
+    assert sent == [(stored.columns, True, want)] * 2
+
+
 def quarantined_count(spark, folder):
     from ticklake.operators import decode as D
     from ticklake.schemas import MESSAGE

@@ -9,7 +9,7 @@ swap leaves the old days intact and untouched days are never rewritten.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,17 +69,22 @@ def read_metrics_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def replace_days(
-    spark: SparkSession, rows: DataFrame, days: Iterable[date], table: str, staging_root: str, order=None, layout: str = "range"
+    spark: SparkSession, rows: DataFrame, days: Collection[date], table: str, staging_root: str | None, order=None, layout: str = "range"
 ) -> None:
-    """Make ``rows`` the whole content of the given day partitions; a day without rows is left empty.
+    """Make ``rows`` the whole content of its days and of the given ones; a given day without rows is left empty.
 
     ``rows`` is written to a fresh staging folder first; only then are the
     partitions overwritten from the staged copy, ordered as ``ordered_for_reads``
     does for ``layout``, and the staging folder (created here) is removed.
+    Without a ``staging_root`` the partitions are overwritten from ``rows``
+    itself: persist it, since ordering reads it twice, and don't read it from
+    ``table``.
     """
-    staging = f"{staging_root}/stage-{uuid.uuid4().hex}"
-    rows.write.partitionBy("day").parquet(staging)
-    staged = spark.read.schema(rows.schema).parquet(staging)
+    staged = rows
+    if staging_root is not None:
+        staging = f"{staging_root}/stage-{uuid.uuid4().hex}"
+        rows.write.partitionBy("day").parquet(staging)
+        staged = spark.read.schema(rows.schema).parquet(staging)
     (
         ordered_for_reads(staged, order, layout)
         .write.mode("overwrite")
@@ -87,11 +92,13 @@ def replace_days(
         .partitionBy("day")
         .parquet(table)
     )
-    filled = {r["day"] for r in staged.select("day").distinct().collect()}
-    empty = spark.createDataFrame([], StructType([f for f in rows.schema.fields if f.name != "day"]))
-    for day in set(days) - filled:
-        empty.write.mode("overwrite").parquet(f"{table}/day={day.isoformat()}")
-    remove_own_folder(spark, staging)
+    if days:
+        filled = {r["day"] for r in staged.select("day").distinct().collect()}
+        empty = spark.createDataFrame([], StructType([f for f in rows.schema.fields if f.name != "day"]))
+        for day in set(days) - filled:
+            empty.write.mode("overwrite").parquet(f"{table}/day={day.isoformat()}")
+    if staging_root is not None:
+        remove_own_folder(spark, staging)
 
 
 def compact_metrics(spark: SparkSession, table: str, staging_root: str) -> None:

@@ -197,20 +197,19 @@ def publish_metrics(
 
     Rows with a null are kept apart. Each result becomes one line of text, in the folder
     ``lines_to`` or on the console. ``extra_sinks`` receive the rows too, for example
-    ``sources.jdbc.jdbc_sink``. More ticks may follow: publishing again replaces the days' rows.
+    ``sources.jdbc.jdbc_sink``. The results are computed once and persisted for the table and
+    all sinks. More ticks may follow: publishing again replaces the days' rows.
     """
     sums = V.merge_vwap_partials(batches.read_batches(spark, paths.partials, WINDOW_SUMS), ["ticker", "window_start", "window_end"])
     rows = M.null_columns(M.metric_rows(sums, F.current_timestamp())).persist()
     try:
-        good = M.with_day(rows.where(F.col("error").isNull()).drop("error"))
-        days = [r["day"] for r in good.select("day").distinct().collect()]
-        replace_days(spark, good, days, paths.metrics, paths.root)
+        good = rows.where(F.col("error").isNull()).drop("error")
+        replace_days(spark, M.with_day(good), [], paths.metrics, staging_root=None)
         rows.where(F.col("error").isNotNull()).write.mode("overwrite").parquet(paths.metrics_quarantine)
+        send_results(good, 0, lines_to, extra_sinks)
     finally:
         rows.unpersist()
-    stored = read_metrics_table(spark, paths.metrics).select(*METRIC_COLUMNS)
-    send_results(stored, 0, lines_to, extra_sinks)
-    return stored
+    return read_metrics_table(spark, paths.metrics).select(*METRIC_COLUMNS)
 
 
 def send_results(rows: DataFrame, batch_id: int, lines_to: str | None, extra_sinks: list[Callable[[DataFrame, int], None]] | None) -> None:
