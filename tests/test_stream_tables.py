@@ -13,6 +13,7 @@ from ticklake.operators.producer import encode_ticks
 from ticklake.schemas import TABLE_SCHEMAS
 from ticklake.sources.tables import stream_table
 from ticklake.sources.topic import landed_records
+from ticklake.streaming import processor as P
 from ticklake.streaming import runs as SR
 
 JOBS = [
@@ -55,6 +56,23 @@ def test_job_reads_every_file(spark, tables, job):
     assert volumes(job(spark, tables)) == {"AAA": 2380, "BBB": 2420, "CCC": 2460}
 
 
+def test_topic_in_enough_files_is_decoded_where_it_is_read(spark, tables, tmp_path, monkeypatch):
+    """Message bodies are shuffled only if a table has fewer files than there are cores."""
+    cores, decoded = spark.sparkContext.defaultParallelism, []
+    start = P.D.classify_records
+    monkeypatch.setattr(P.D, "classify_records", lambda records: decoded.append(records) or start(records))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")  # a task for each file
+    try:
+        for files in (2, 2 * cores):
+            folder = str(tmp_path / str(files))
+            spark.read.parquet(f"{tables}/tick_messages.parquet").repartition(files).write.parquet(f"{folder}/tick_messages.parquet")
+            assert volumes(SR.tick_stream_vwap_run(spark, folder)) == {"AAA": 2380, "BBB": 2420, "CCC": 2460}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    few, many = ["Repartition" in d._jdf.queryExecution().analyzed().toString() for d in decoded]
+    assert few and not many
+
+
 def test_landing_reads_every_file(spark, tables):
     landed = SR.tick_topic_landing_run(spark, tables)
     assert volumes(D.decode_ticks(landed).withColumnRenamed("volume", "total_volume")) == {"AAA": 2380, "BBB": 2420, "CCC": 2460}

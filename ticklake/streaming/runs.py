@@ -37,12 +37,21 @@ EVENT_TICK = StructType(
 FILES_PER_BATCH = 64
 
 
+def missing_tasks(table: DataFrame) -> int | None:
+    """The number of cores if the table's files make fewer tasks than that; None if they keep all cores busy."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return cores if table.rdd.getNumPartitions() < cores else None
+
+
 def tick_stream_vwap_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The processor over all topic records; returns its metric rows."""
+    """The processor over all topic records; returns its metric rows.
+
+    Only a topic in few files is dealt out before decoding: it takes a shuffle of all message bodies.
+    """
     paths = P.JobPaths(run_folder(spark, "tick_stream_vwap"))
     messages = stream_table(spark, folder, "tick_messages", FILES_PER_BATCH)
-    cores = spark.sparkContext.defaultParallelism
-    P.await_all(P.start_tick_processor(spark, messages, paths, {"availableNow": True}, spread_to=cores))
+    spread_to = missing_tasks(read_table(spark, folder, "tick_messages"))
+    P.await_all(P.start_tick_processor(spark, messages, paths, {"availableNow": True}, spread_to=spread_to))
     return P.publish_metrics(spark, paths, lines_to=paths.lines)
 
 
